@@ -63,6 +63,7 @@ DOC_ATTRIBUTE_FIELDS = (
     ("equipment_id", S), ("author", S), ("doc_date", D), ("severity", S), ("part_number", S))
 MAINTENANCE_DOCS = _struct(*DOC_BASE_FIELDS, *DOC_ATTRIBUTE_FIELDS)
 MAINTENANCE_DOCS_BASE = _struct(*DOC_BASE_FIELDS)
+DOC_ATTRIBUTE_FIELDS_STRUCT = _struct(*DOC_ATTRIBUTE_FIELDS)
 
 DOC_VECTORS = _struct(("doc_id", S), ("model", S), ("embedding", T.ArrayType(T.FloatType())))
 
