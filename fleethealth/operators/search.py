@@ -69,7 +69,8 @@ def index_documents(docs: DataFrame, partitions: int | None = None) -> DataFrame
     d = docs.filter(F.col("content").isNotNull()).select("doc_id", "content", *attrs)
     d = d.repartition(partitions, "doc_id") if partitions else d.repartition("doc_id")
     d = d.select("doc_id", tokenize("content").alias("terms"), *DOC_ATTRIBUTES)
-    return d.withColumn("doc_len", F.size("terms")).filter(F.col("doc_len") > 0)
+    # A document without terms explodes to no rows, so it never enters the index.
+    return d.withColumn("doc_len", F.size("terms"))
 
 
 def build_index(docs: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -82,6 +83,17 @@ def build_index(docs: DataFrame, partitions: int | None = None) -> DataFrame:
                     *DOC_ATTRIBUTES)
 
 
+def store_index(index: DataFrame) -> DataFrame:
+    """Materialise the index in the shared checkpoint folder for reuse by searches.
+
+    A reliable checkpoint cuts the lineage and keeps the doc_id partitioning,
+    so searches over the stored index still score without a shuffle.
+    """
+    from fleethealth.session import checkpoint_root
+    checkpoint_root(index.sparkSession)
+    return index.checkpoint(eager=True)
+
+
 def query_terms(queries: DataFrame, text: str = "query_text") -> DataFrame:
     """Distinct terms per query, with the query's filter columns."""
     cols = [c for c in ("category_filter", "equipment_type_filter") if c in queries.columns]

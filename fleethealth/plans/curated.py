@@ -60,11 +60,43 @@ def refresh_curated_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def health_stream_job(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the realtime table through the current-health job, then read current health."""
-    src = f"{root.rstrip('/')}/sensor_readings_realtime.parquet"
-    stream = spark.readStream.schema(schemas.SENSOR_READINGS_REALTIME).parquet(src)
+    """Run the current-health stream over the realtime table's files, then read health.
+
+    The table folder is read as a file stream restricted to the realtime
+    table's files; the run processes everything present and stops.
+    """
+    stream = (spark.readStream.schema(schemas.SENSOR_READINGS_REALTIME)
+              .option("pathGlobFilter", "sensor_readings_realtime*.parquet")
+              .option("maxFilesPerTrigger", "1").parquet(root))
     state_path = scratch_path(spark, "health-state")
     q = HS.health_stream(stream, state_path, scratch_path(spark, "health-checkpoint"),
                          available_now=True)
     q.awaitTermination()
     return HS.current_health(spark, state_path, Tables(spark, root).equipment)
+
+
+def alert_outbox_job(spark: SparkSession, root: str, triggers: int = 1,
+                     timeout_s: float = 300.0) -> DataFrame:
+    """Run the five-minute alert evaluation for ``triggers`` ticks and read the outbox."""
+    import time
+
+    from fleethealth.streaming import alerts as AL
+    outbox = scratch_path(spark, "alert-outbox")
+    q = AL.alert_outbox_stream(spark, lambda: FL.fleet_health(spark, root), outbox,
+                               scratch_path(spark, "alert-checkpoint"))
+    deadline = time.time() + timeout_s
+    try:
+        while time.time() < deadline:
+            done = [p for p in q.recentProgress if p.get("batchId") is not None]
+            if len(done) >= triggers or q.exception() is not None:
+                break
+            time.sleep(0.2)
+    finally:
+        q.stop()
+    if q.exception() is not None:
+        raise q.exception()
+    try:
+        return AL.read_outbox(spark, outbox)
+    except Exception:
+        return spark.createDataFrame([], "evaluated_at timestamp_ntz, subject string, "
+                                         "message string, n_assets bigint, batch_id int")

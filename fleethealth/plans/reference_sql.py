@@ -514,3 +514,54 @@ SELECT asset_id,
     || ' / threshold ' || coalesce(CAST(round(CAST(threshold AS DECIMAL(16,4)), 2) AS VARCHAR),
                                    'n/a') AS context
 FROM pick""")
+
+
+# Query name -> reference SQL, for every job that has one.
+REFERENCE_SQL: dict[str, str] = {
+    "equipment_health": EQUIPMENT_HEALTH,
+    "sensor_state": SENSOR_STATE,
+    "fleet_health": FLEET_HEALTH,
+    "breach_alerts": BREACH_ALERTS,
+    "maintenance_schedule": MAINTENANCE_SCHEDULE,
+    "nearest_breaches": NEAREST_BREACHES,
+    "alert_kpis": ALERT_KPIS,
+    "overview_kpis": OVERVIEW_KPIS,
+    "fleet_headline": FLEET_HEADLINE,
+    "alert_listing": ALERT_LISTING,
+    "critical_equipment": CRITICAL_EQUIPMENT,
+    "critical_alert": CRITICAL_ALERT,
+    "watchlist_alerts": WATCHLIST_ALERTS,
+    "asset_status_distribution": ASSET_STATUS_DISTRIBUTION,
+    "worst_assets": WORST_ASSETS,
+    "dispatch_candidates": DISPATCH_CANDIDATES,
+    "health_by_type": HEALTH_BY_TYPE,
+    "fleet_kpi_tiles": FLEET_KPI_TILES,
+    "fleet_status_donut": FLEET_STATUS_DONUT,
+    "fleet_score_bars": FLEET_SCORE_BARS,
+    "lowest_health_equipment": LOWEST_HEALTH_EQUIPMENT,
+    "overdue_order_count": OVERDUE_ORDER_COUNT,
+    "active_alert_count": ACTIVE_ALERT_COUNT,
+    "most_overdue_orders": MOST_OVERDUE_ORDERS,
+    "backlog_kpis": BACKLOG_KPIS,
+    "order_status_distribution": ORDER_STATUS_DISTRIBUTION,
+    "priority_distribution": PRIORITY_DISTRIBUTION,
+    "backlog_by_line": BACKLOG_BY_LINE,
+    "sensor_pivot_max": SENSOR_PIVOT_MAX,
+    "sensor_pivot_latest": SENSOR_PIVOT_LATEST,
+    "failure_stats": FAILURE_STATS,
+    "rul_features": RUL_FEATURES,
+    "rul_predictions": RUL_PREDICTIONS,
+    "rul_kpis": RUL_KPIS,
+    "risk_distribution": RISK_DISTRIBUTION,
+    "prediction_listing": PREDICTION_LISTING,
+    "rul_kpi_tiles": RUL_KPI_TILES,
+    "rul_risk_donut": RUL_RISK_DONUT,
+    "rul_days_bars": RUL_DAYS_BARS,
+    "asset_health_by_line": ASSET_HEALTH_BY_LINE,
+    "hierarchy_counts": HIERARCHY_COUNTS,
+    "latest_ingested": LATEST_INGESTED,
+    "hierarchy_kpis": HIERARCHY_KPIS,
+    "asset_listing_by_plant": ASSET_LISTING_BY_PLANT,
+    "sensor_rollup": SENSOR_ROLLUP,
+    "work_order_context": WORK_ORDER_CONTEXT,
+}

@@ -14,9 +14,13 @@ def build_search_index(spark: SparkSession, root: str) -> DataFrame:
     return S.build_index(Tables(spark, root).maintenance_docs)
 
 
+def stored_index(spark: SparkSession, root: str) -> DataFrame:
+    """The document index, built once and stored for the searches that follow."""
+    return S.store_index(S.build_index(Tables(spark, root).maintenance_docs))
+
+
 def search_documents(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return S.bm25_search(S.build_index(t.maintenance_docs), t.search_queries, k=10)
+    return S.bm25_search(stored_index(spark, root), Tables(spark, root).search_queries, k=10)
 
 
 def vector_search(spark: SparkSession, root: str) -> DataFrame:
@@ -31,7 +35,7 @@ def hybrid_search(spark: SparkSession, root: str) -> DataFrame:
 def agent_document_search(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     q = spark.createDataFrame([("agent", AGENT_QUESTION)], "query_id string, query_text string")
-    hits = S.bm25_search(S.build_index(t.maintenance_docs), q, k=5)
+    hits = S.bm25_search(stored_index(spark, root), q, k=5)
     titles = t.maintenance_docs.select("doc_id", "title")
     return hits.join(titles, "doc_id").select("rank", "doc_id", "title", "score") \
         .orderBy("rank")
