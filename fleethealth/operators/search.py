@@ -152,6 +152,15 @@ _VEC_OUT = T.StructType([
     T.StructField("cosine", T.DoubleType())])
 
 
+def _sig_round(x: np.ndarray, digits: int = 9) -> np.ndarray:
+    """NumPy twin of :func:`_sig_key`: round to ``digits`` significant digits."""
+    out = np.zeros_like(x)
+    nz = x != 0
+    scale = np.power(10.0, (digits - 1) - np.floor(np.log10(np.abs(x[nz]))))
+    out[nz] = np.rint(x[nz] * scale) / scale
+    return out
+
+
 def _unit_rows(vectors) -> tuple[np.ndarray, np.ndarray]:
     m = np.array([np.asarray(v, dtype=np.float64) for v in vectors], dtype=np.float64)
     if m.ndim != 2:
@@ -191,7 +200,7 @@ def _block_top_k(k: int):
             idx = np.nonzero(mask)[0]
             if idx.size == 0:
                 continue
-            sk = np.round(s[idx], 9)
+            sk = _sig_round(s[idx])
             if idx.size > k:
                 kth = np.partition(sk, idx.size - k)[idx.size - k]
                 sel = sk >= kth

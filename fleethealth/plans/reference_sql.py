@@ -516,6 +516,158 @@ SELECT asset_id,
 FROM pick""")
 
 
+# ---- telemetry ----------------------------------------------------------------------------
+
+READINGS_LONG_FROM_WIDE = """WITH r AS (SELECT DISTINCT * FROM sensor_readings)
+SELECT reading_id, equipment_id, sensor_type, value, reading_ts FROM (
+  SELECT reading_id, equipment_id, 'vibration_mm_s' AS sensor_type,
+         CAST(vibration_mm_s AS DECIMAL(12,4)) AS value, "timestamp" AS reading_ts FROM r
+  UNION ALL SELECT reading_id, equipment_id, 'temperature_c', CAST(temperature_c AS DECIMAL(12,4)),
+         "timestamp" FROM r
+  UNION ALL SELECT reading_id, equipment_id, 'pressure_bar', CAST(pressure_bar AS DECIMAL(12,4)),
+         "timestamp" FROM r
+  UNION ALL SELECT reading_id, equipment_id, 'current_a', CAST(current_a AS DECIMAL(12,4)),
+         "timestamp" FROM r)
+WHERE value IS NOT NULL"""
+
+ALL_READINGS = """WITH u AS (
+  SELECT *, 0 AS src, CAST(NULL AS TIMESTAMP) AS loaded FROM sensor_readings
+  UNION ALL
+  SELECT reading_id, equipment_id, "timestamp", vibration_mm_s, temperature_c, pressure_bar,
+         current_a, operational_hours, 1, ingested_at FROM sensor_readings_realtime)
+SELECT reading_id, equipment_id, "timestamp", vibration_mm_s, temperature_c, pressure_bar,
+  current_a, operational_hours, CASE WHEN src = 0 THEN 'history' ELSE 'realtime' END AS source
+FROM u WHERE equipment_id IS NOT NULL AND "timestamp" IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY equipment_id, reading_id, "timestamp"
+  ORDER BY src, loaded NULLS FIRST, vibration_mm_s NULLS FIRST, temperature_c NULLS FIRST,
+           pressure_bar NULLS FIRST, current_a NULLS FIRST, operational_hours NULLS FIRST) = 1"""
+
+HOURLY_CTE = """hourly AS (
+  SELECT equipment_id AS series, date_trunc('hour', "timestamp") AS ds,
+         avg(CAST(vibration_mm_s AS DOUBLE)) AS y
+  FROM (SELECT DISTINCT * FROM sensor_readings)
+  WHERE equipment_id IS NOT NULL AND "timestamp" IS NOT NULL
+  GROUP BY 1, 2)"""
+
+MODELS_CTE = HOURLY_CTE + """,
+pts AS (
+  SELECT series, ds, y, max(ds) OVER (PARTITION BY series) AS last_ds,
+         (epoch_us(ds) - epoch_us(max(ds) OVER (PARTITION BY series))) / 3.6e9 AS x
+  FROM hourly WHERE y IS NOT NULL),
+models AS (
+  SELECT series, count(*) AS n, regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept,
+         sqrt(greatest(0.0, regr_syy(y, x) - regr_sxy(y, x) * regr_sxy(y, x) / regr_sxx(y, x))
+              / (count(*) - 2)) AS resid_sd,
+         max(last_ds) AS last_ds
+  FROM pts GROUP BY series HAVING count(*) >= 3)"""
+
+HOURLY_SERIES = f"WITH {HOURLY_CTE}\nSELECT series, ds, y FROM hourly"
+
+FIT_ANOMALY_MODELS = f"WITH {MODELS_CTE}\nSELECT * FROM models"
+
+DETECT_ANOMALIES = f"""WITH {MODELS_CTE},
+fc AS (
+  SELECT h.series, h.ds, h.y,
+         m.intercept + m.slope * (epoch_us(h.ds) - epoch_us(m.last_ds)) / 3.6e9 AS forecast,
+         m.resid_sd
+  FROM hourly h JOIN models m USING (series) WHERE h.y IS NOT NULL)
+SELECT series, ds, y, forecast, forecast - 2.576 * resid_sd AS lower_bound,
+  forecast + 2.576 * resid_sd AS upper_bound,
+  (y < forecast - 2.576 * resid_sd OR y > forecast + 2.576 * resid_sd) AS is_anomaly
+FROM fc"""
+
+# ---- documents and search -----------------------------------------------------------------
+
+UPGRADE_DOC_SCHEMA = """SELECT doc_id, title, category, equipment_type, content, last_updated,
+  equipment_id, author, doc_date, severity, part_number FROM maintenance_docs"""
+
+INDEX_CTE = """toks AS (
+  SELECT doc_id, category, equipment_type, equipment_id, author, severity,
+         regexp_extract_all(lower(content), '[\\p{L}\\p{N}]+') AS terms
+  FROM maintenance_docs WHERE content IS NOT NULL),
+idx AS (
+  SELECT doc_id, term, CAST(count(*) AS INTEGER) AS tf,
+         CAST(any_value(len(terms)) AS INTEGER) AS doc_len,
+         any_value(category) AS category, any_value(equipment_type) AS equipment_type,
+         any_value(equipment_id) AS equipment_id, any_value(author) AS author,
+         any_value(severity) AS severity
+  FROM (SELECT *, unnest(terms) AS term FROM toks) GROUP BY doc_id, term),
+docstats AS (
+  SELECT count(*) AS n_docs, avg(doc_len) AS avgdl
+  FROM (SELECT DISTINCT doc_id, doc_len FROM idx)),
+dfreq AS (SELECT term, count(*) AS df FROM idx GROUP BY term)"""
+
+BUILD_SEARCH_INDEX = f"WITH {INDEX_CTE}\nSELECT * FROM idx"
+
+BM25_SCORES = """qt AS (
+  SELECT DISTINCT query_id, category_filter, equipment_type_filter, term
+  FROM (SELECT *, unnest(regexp_extract_all(lower(query_text), '[\\p{{L}}\\p{{N}}]+')) AS term
+        FROM {queries})),
+scored AS (
+  SELECT q.query_id, i.doc_id,
+         sum(ln(1 + (s.n_docs - f.df + 0.5) / (f.df + 0.5)) * i.tf * 2.2
+             / (i.tf + 1.2 * (0.25 + 0.75 * i.doc_len / s.avgdl))) AS score
+  FROM qt q JOIN idx i USING (term) JOIN dfreq f USING (term), docstats s
+  WHERE (q.category_filter IS NULL OR i.category = q.category_filter)
+    AND (q.equipment_type_filter IS NULL OR i.equipment_type = q.equipment_type_filter)
+  GROUP BY q.query_id, i.doc_id),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY
+    round(score, 8 - CAST(floor(log10(abs(score))) AS INTEGER)) DESC, doc_id) AS rank
+  FROM scored WHERE score <> 0)"""
+
+SEARCH_DOCUMENTS = f"""WITH {INDEX_CTE},
+{BM25_SCORES.format(queries="search_queries")}
+SELECT query_id, CAST(rank AS INTEGER) AS rank, doc_id, score FROM ranked WHERE rank <= 10"""
+
+AGENT_DOCUMENT_SEARCH = f"""WITH {INDEX_CTE},
+{BM25_SCORES.format(queries="(SELECT 'agent' AS query_id, 'What is the vibration troubleshooting "
+                            "procedure for cranes?' AS query_text, CAST(NULL AS VARCHAR) AS "
+                            "category_filter, CAST(NULL AS VARCHAR) AS equipment_type_filter)")}
+SELECT CAST(r.rank AS INTEGER) AS rank, r.doc_id, d.title, r.score
+FROM ranked r JOIN maintenance_docs d USING (doc_id) WHERE r.rank <= 5"""
+
+VECTOR_CTE = """dv AS (
+  SELECT v.doc_id, d.category, d.equipment_type, CAST(v.embedding AS DOUBLE[]) AS e
+  FROM doc_vectors v JOIN maintenance_docs d USING (doc_id)
+  WHERE list_dot_product(CAST(v.embedding AS DOUBLE[]), CAST(v.embedding AS DOUBLE[])) > 0),
+qv AS (
+  SELECT query_id, category_filter, equipment_type_filter, CAST(embedding AS DOUBLE[]) AS e
+  FROM search_queries
+  WHERE embedding IS NOT NULL AND len(embedding) > 0
+    AND list_dot_product(CAST(embedding AS DOUBLE[]), CAST(embedding AS DOUBLE[])) > 0),
+cos AS (
+  SELECT q.query_id, d.doc_id,
+         list_dot_product(q.e, d.e) / (sqrt(list_dot_product(q.e, q.e))
+                                       * sqrt(list_dot_product(d.e, d.e))) AS cosine
+  FROM qv q, dv d
+  WHERE (q.category_filter IS NULL OR d.category = q.category_filter)
+    AND (q.equipment_type_filter IS NULL OR d.equipment_type = q.equipment_type_filter)),
+vranked AS (
+  SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY
+    CASE WHEN cosine = 0 THEN 0
+         ELSE round(cosine, 8 - CAST(floor(log10(abs(cosine))) AS INTEGER)) END DESC, doc_id)
+    AS rank FROM cos)"""
+
+VECTOR_SEARCH = f"""WITH {VECTOR_CTE}
+SELECT query_id, CAST(rank AS INTEGER) AS rank, doc_id, cosine FROM vranked WHERE rank <= 10"""
+
+HYBRID_SEARCH = f"""WITH {INDEX_CTE},
+{BM25_SCORES.format(queries="search_queries")},
+{VECTOR_CTE},
+lists AS (
+  SELECT query_id, doc_id, rank FROM ranked WHERE rank <= 10
+  UNION ALL SELECT query_id, doc_id, rank FROM vranked WHERE rank <= 10),
+fused AS (SELECT query_id, doc_id, sum(1.0 / (60 + rank)) AS fused_score
+          FROM lists GROUP BY query_id, doc_id),
+franked AS (
+  SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY
+    round(fused_score, 8 - CAST(floor(log10(abs(fused_score))) AS INTEGER)) DESC, doc_id) AS rank
+  FROM fused)
+SELECT query_id, CAST(rank AS INTEGER) AS rank, doc_id, fused_score FROM franked
+WHERE rank <= 10"""
+
+
 # Query name -> reference SQL, for every job that has one.
 REFERENCE_SQL: dict[str, str] = {
     "equipment_health": EQUIPMENT_HEALTH,
@@ -564,4 +716,15 @@ REFERENCE_SQL: dict[str, str] = {
     "asset_listing_by_plant": ASSET_LISTING_BY_PLANT,
     "sensor_rollup": SENSOR_ROLLUP,
     "work_order_context": WORK_ORDER_CONTEXT,
+    "readings_long_from_wide": READINGS_LONG_FROM_WIDE,
+    "all_readings": ALL_READINGS,
+    "hourly_series": HOURLY_SERIES,
+    "fit_anomaly_models": FIT_ANOMALY_MODELS,
+    "detect_anomalies": DETECT_ANOMALIES,
+    "upgrade_doc_schema": UPGRADE_DOC_SCHEMA,
+    "build_search_index": BUILD_SEARCH_INDEX,
+    "search_documents": SEARCH_DOCUMENTS,
+    "agent_document_search": AGENT_DOCUMENT_SEARCH,
+    "vector_search": VECTOR_SEARCH,
+    "hybrid_search": HYBRID_SEARCH,
 }

@@ -4,7 +4,8 @@ import os
 
 import pytest
 
-from fleethealth.plans import fleet as jobs
+from fleethealth.plans import documents, search, telemetry
+from fleethealth.plans import fleet as fleet_jobs
 from fleethealth.plans import reference_sql as ref
 from tests.compare import assert_same, duck_connection
 
@@ -20,8 +21,20 @@ CASES = [
     "prediction_listing", "rul_kpi_tiles", "rul_risk_donut", "rul_days_bars",
     "asset_health_by_line", "hierarchy_counts", "latest_ingested", "hierarchy_kpis",
     "asset_listing_by_plant", "sensor_rollup", "work_order_context",
+    "readings_long_from_wide", "all_readings", "hourly_series", "fit_anomaly_models",
+    "detect_anomalies", "upgrade_doc_schema", "build_search_index", "search_documents",
+    "agent_document_search", "vector_search", "hybrid_search",
 ]
 
+MODULES = (fleet_jobs, telemetry, search, documents)
+
+
+def job(name):
+    for m in MODULES:
+        if hasattr(m, name):
+            return getattr(m, name)
+    raise KeyError(name)
+
 FOLDERS = ["sf0.01", "odd"]
 
 
@@ -33,5 +46,5 @@ def connections(data_dir):
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", CASES)
 def test_job_matches_reference(spark, data_dir, connections, name, folder):
-    df = getattr(jobs, name)(spark, os.path.join(data_dir, folder))
-    assert_same(df, connections[folder], getattr(ref, name.upper()))
+    df = job(name)(spark, os.path.join(data_dir, folder))
+    assert_same(df, connections[folder], ref.REFERENCE_SQL[name], rel=1e-7, abs_=1e-7)
