@@ -8,6 +8,7 @@ the table folder they were trained on.
 from __future__ import annotations
 
 import hashlib
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from fleethealth.session import checkpoint_root
 
 MODEL_NAME = "rul_gbt"
 MODEL_VERSION = "1"
+ROWS_PER_TRAINING_PARTITION = 100_000
 
 
 def model_root(spark: SparkSession, root: str) -> str:
@@ -36,6 +38,10 @@ def train_rul_model(spark: SparkSession, root: str) -> DataFrame:
     data = FL.rul_training_data(spark, root).join(rul_train_split(spark, root), "equipment_id")
     checkpoint_root(spark)
     data = data.checkpoint(eager=True)  # one snapshot feeds split, fit and metrics
+    # One row per asset: size partitions to the row count, not to the cluster, so the
+    # 200 boosting rounds do not pay for hundreds of near-empty tasks.
+    parts = max(1, math.ceil(data.count() / ROWS_PER_TRAINING_PARTITION))
+    data = data.repartition(parts, "equipment_id").checkpoint(eager=True)
     train, test = data.filter("split = 'train'"), data.filter("split = 'test'")
     model = M.train_rul(train)
     metrics = M.regression_metrics(M.predict(model, test)).first().asDict()
