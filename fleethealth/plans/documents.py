@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleethealth import schemas
 from fleethealth.operators import documents as D
-from fleethealth.operators import reports as R
 from fleethealth.plans import fleet as FL
 from fleethealth.sources.sinks import add_missing_columns
 from fleethealth.sources.tables import Tables
@@ -24,12 +24,18 @@ def generate_documents(spark: SparkSession, root: str) -> DataFrame:
     return D.generate_documents(Tables(spark, root).equipment, FL.AS_OF)
 
 
+NEEDS_WORK = ("CRITICAL", "WARNING", "OFFLINE")
+
+
 def generate_work_orders(spark: SparkSession, root: str) -> DataFrame:
-    """Work orders for the dispatch pick list (CRITICAL, WARNING and OFFLINE assets)."""
-    picks = R.dispatch_candidates(FL.fleet_health(spark, root),
-                                  ("CRITICAL", "WARNING", "OFFLINE"), 30)
+    """Work orders for every hierarchy asset whose status calls for work.
+
+    The chosen assets are all those with status CRITICAL, WARNING or OFFLINE
+    (the statuses the dispatch pick list offers), drafted as one fleet job.
+    """
+    need = FL.fleet_health(spark, root).filter(F.col("status").isin(*NEEDS_WORK))
     ctx = FL.work_order_context(spark, root)
-    chosen = ctx.join(picks.selectExpr("equipment_id AS asset_id"), "asset_id", "left_semi")
+    chosen = ctx.join(need.selectExpr("equipment_id AS asset_id"), "asset_id", "left_semi")
     return D.generate_work_orders(chosen)
 
 

@@ -516,6 +516,70 @@ SELECT asset_id,
 FROM pick""")
 
 
+# ---- seeded draws: integer = lo + (first 15 hex digits of md5('salt:seed:key')) mod span ----
+
+def _draw(salt: str, key: str) -> str:
+    return f"CAST(('0x' || substr(md5('{salt}:42:' || {key}), 1, 15)) AS BIGINT)"
+
+
+TRAINING_CTE = f"""{PREDICTIONS_CTE},
+label AS (
+  SELECT x.*, CAST(least(greatest(
+           (CASE WHEN x.failure_count > 0 THEN x.days_since_last_failure ELSE 200 END)
+           - CASE h.status WHEN 'CRITICAL' THEN 150 WHEN 'OFFLINE' THEN 170
+                           WHEN 'WARNING' THEN 80 ELSE 0 END
+           + (-30 + {_draw('rul_label', 'x.equipment_id')} % 61), 5), 365) AS INTEGER)
+           AS days_to_failure
+  FROM feats x LEFT JOIN fh h USING (equipment_id))"""
+
+RUL_TRAINING_DATA = _with(TRAINING_CTE, "SELECT * FROM label")
+
+RUL_TRAIN_SPLIT = _with(TRAINING_CTE, f""",
+d AS (SELECT DISTINCT equipment_id,
+             CAST({_draw('split', 'equipment_id')} AS DOUBLE) / 1152921504606846976.0 AS u
+      FROM label),
+b AS (SELECT count(*) FILTER (WHERE u < 0.2) AS nt, count(*) AS n, min(u) AS lo, max(u) AS hi
+      FROM d)
+SELECT equipment_id,
+  CASE WHEN nt = n AND n >= 2 AND u = hi THEN 'train'
+       WHEN u < 0.2 OR (nt = 0 AND n >= 2 AND u = lo) THEN 'test'
+       ELSE 'train' END AS split
+FROM d, b""")
+
+RUL_RULE_METRICS = _with(TRAINING_CTE, """,
+j AS (SELECT CAST(p.predicted_days_to_failure AS DOUBLE) AS p,
+             CAST(l.days_to_failure AS DOUBLE) AS y
+      FROM preds p JOIN label l USING (equipment_id))
+SELECT count(*) AS n, avg(abs(p - y)) AS mae, sqrt(avg((p - y) * (p - y))) AS rmse,
+  CASE WHEN var_pop(y) * count(*) > 0
+       THEN 1 - sum((p - y) * (p - y)) / (var_pop(y) * count(*)) END AS r2
+FROM j""")
+
+ASSIGN_CTE = f"""ids AS (SELECT equipment_id, any_value(equipment_type) AS equipment_type
+        FROM equipment GROUP BY equipment_id),
+num AS (SELECT *, row_number() OVER (ORDER BY equipment_id) - 1 AS idx FROM ids),
+lines AS (
+  SELECT plant_name, production_line,
+         row_number() OVER (ORDER BY production_line, plant_name) - 1 AS li
+  FROM (SELECT DISTINCT plant_name, production_line FROM plant_hierarchy)),
+assigned AS (
+  SELECT l.plant_name, l.production_line, n.equipment_id, n.equipment_type,
+         n.equipment_id || '-' || replace(n.equipment_type, '_', '-') AS asset_name,
+         CAST(CAST({AS_OF} AS DATE)
+              - CAST(365 + {_draw('installed', 'n.equipment_id')} % 1461 AS INTEGER) AS DATE)
+           AS installed_date
+  FROM num n JOIN lines l ON n.idx % (SELECT count(*) FROM lines) = l.li)"""
+
+ASSIGN_LINES = _with(ASSIGN_CTE, "SELECT * FROM assigned")
+
+NEW_ASSETS = _with(ASSIGN_CTE, """SELECT asset_name, equipment_id, plant_name, production_line,
+  concat_ws(' ', equipment_type, equipment_id, 'on', production_line, 'at', plant_name)
+    AS description
+FROM assigned
+WHERE asset_name IS NOT NULL
+  AND asset_name NOT IN (SELECT asset_name FROM plant_hierarchy WHERE asset_name IS NOT NULL)""")
+
+
 # ---- telemetry ----------------------------------------------------------------------------
 
 READINGS_LONG_FROM_WIDE = """WITH r AS (SELECT DISTINCT * FROM sensor_readings)
@@ -727,4 +791,9 @@ REFERENCE_SQL: dict[str, str] = {
     "agent_document_search": AGENT_DOCUMENT_SEARCH,
     "vector_search": VECTOR_SEARCH,
     "hybrid_search": HYBRID_SEARCH,
+    "rul_training_data": RUL_TRAINING_DATA,
+    "rul_train_split": RUL_TRAIN_SPLIT,
+    "rul_rule_metrics": RUL_RULE_METRICS,
+    "assign_lines": ASSIGN_LINES,
+    "new_assets": NEW_ASSETS,
 }

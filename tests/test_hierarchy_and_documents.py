@@ -91,3 +91,17 @@ def test_generator_runs_on_executors(spark):
     df = spark.createDataFrame([("a", "p1"), ("b", None)], "k string, prompt string")
     out = D.generate_text(df, "prompt", lambda s: s.str.upper()).collect()
     assert {r.k: r.generated for r in out} == {"a": "P1", "b": None}
+
+
+def test_work_orders_have_all_sections(spark, data_dir):
+    from fleethealth.operators.documents import WORK_ORDER_SECTIONS
+    from fleethealth.plans import documents as jobs
+    rows = jobs.generate_work_orders(spark, os.path.join(data_dir, "sf0.01")).collect()
+    need = fleet.fleet_health(spark, os.path.join(data_dir, "sf0.01")).filter(
+        F.col("status").isin("CRITICAL", "WARNING", "OFFLINE")).select("equipment_id")
+    placed = fleet.work_order_context(spark, os.path.join(data_dir, "sf0.01")).filter(
+        "context IS NOT NULL").select(F.col("asset_id").alias("equipment_id"))
+    assert len(rows) == need.join(placed, "equipment_id").count() > 0
+    for r in rows:
+        assert all(f"## {s}" in r.work_order for s in WORK_ORDER_SECTIONS)
+        assert "<context>" in r.prompt

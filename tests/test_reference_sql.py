@@ -5,6 +5,7 @@ import os
 import pytest
 
 from fleethealth.plans import documents, search, telemetry
+from fleethealth.plans import model as model_jobs
 from fleethealth.plans import fleet as fleet_jobs
 from fleethealth.plans import reference_sql as ref
 from tests.compare import assert_same, duck_connection
@@ -23,10 +24,11 @@ CASES = [
     "asset_listing_by_plant", "sensor_rollup", "work_order_context",
     "readings_long_from_wide", "all_readings", "hourly_series", "fit_anomaly_models",
     "detect_anomalies", "upgrade_doc_schema", "build_search_index", "search_documents",
-    "agent_document_search", "vector_search", "hybrid_search",
+    "agent_document_search", "vector_search", "hybrid_search", "rul_training_data",
+    "rul_train_split", "rul_rule_metrics", "assign_lines", "new_assets",
 ]
 
-MODULES = (fleet_jobs, telemetry, search, documents)
+MODULES = (fleet_jobs, telemetry, search, documents, model_jobs)
 
 
 def job(name):
