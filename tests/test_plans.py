@@ -53,3 +53,13 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir):
     e2 = {tuple(r) for r in H.equipment_health(t.equipment.repartition(5),
                                                t.sensor_readings.repartition(13)).collect()}
     assert e1 == e2
+
+
+def test_hot_keys_are_combined_before_the_shuffle(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    latest = _plan(fleet.equipment_health(spark, root))
+    assert "partial_max(struct(timestamp" in latest
+    state = fleet.sensor_state(spark, root)
+    state.collect()
+    final = state._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in final and "Partial" in final
