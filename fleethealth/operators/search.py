@@ -52,11 +52,6 @@ def _sig_key(c: Column, digits: int = 9) -> Column:
     return F.when(c == 0, F.lit(0.0)).otherwise(F.rint(c * scale) / scale)
 
 
-def _sized_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only when a count proves it small; otherwise leave it to the planner."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def index_documents(docs: DataFrame, partitions: int | None = None) -> DataFrame:
     """Per indexed document: doc_id, terms, doc_len and the filter attributes.
 
@@ -130,7 +125,9 @@ def bm25_search(index: DataFrame, queries: DataFrame, k: int = 10,
         "term", "avgdl",
         F.log(F.lit(1.0) + (F.col("n_docs") - F.col("df") + F.lit(0.5))
               / (F.col("df") + F.lit(0.5))).alias("idf"))
-    qside = _sized_broadcast(qt.join(idf, "term"), MAX_BROADCAST_QUERY_TERMS)
+    qside = qt.join(idf, "term")  # one idf row per term: as many rows as ``qt``
+    if qt.count() <= MAX_BROADCAST_QUERY_TERMS:
+        qside = F.broadcast(qside)
     j = index.join(qside, "term")
     j = j.filter((F.col("category_filter").isNull() | (F.col("category") == F.col("category_filter")))
                  & (F.col("equipment_type_filter").isNull()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,15 +30,26 @@ def refresh_curated(spark: SparkSession, raw_root: str, target: str, as_of) -> d
     """
     t = Tables(spark, raw_root)
     out = {n: f"{target.rstrip('/')}/{n}" for n in CURATED_TABLES}
-    write_table(H.equipment_health(t.equipment, t.sensor_readings), out["equipment_health"])
-    write_table(H.sensor_state(t.readings_long, t.sensor_limits), out["sensor_state"])
+
+    def run_all(jobs: dict) -> None:
+        # Independent tables are written as concurrent Spark jobs.
+        with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+            for f in [pool.submit(write_table, make(), out[name]) for name, make in jobs.items()]:
+                f.result()
+
+    run_all({
+        "equipment_health": lambda: H.equipment_health(t.equipment, t.sensor_readings),
+        "sensor_state": lambda: H.sensor_state(t.readings_long, t.sensor_limits),
+        "maintenance_schedule": lambda: SCH.maintenance_schedule(t.work_orders, t.equipment,
+                                                                 as_of),
+        "rul_features": lambda: RUL.rul_features(t.equipment, t.readings_long,
+                                                 t.failure_history, as_of),
+    })
     state = spark.read.parquet(out["sensor_state"])
-    write_table(H.fleet_health(t.equipment, state), out["fleet_health"])
-    write_table(H.breach_alerts(t.equipment, state), out["breach_alerts"])
-    write_table(SCH.maintenance_schedule(t.work_orders, t.equipment, as_of),
-                out["maintenance_schedule"])
-    write_table(RUL.rul_features(t.equipment, t.readings_long, t.failure_history, as_of),
-                out["rul_features"])
+    run_all({
+        "fleet_health": lambda: H.fleet_health(t.equipment, state),
+        "breach_alerts": lambda: H.breach_alerts(t.equipment, state),
+    })
     fleet = spark.read.parquet(out["fleet_health"])
     feats = spark.read.parquet(out["rul_features"])
     write_table(RUL.rul_predictions(feats, fleet, as_of), out["rul_predictions"])
