@@ -81,11 +81,12 @@ def health_stream_job(spark: SparkSession, root: str) -> DataFrame:
     stream = (spark.readStream.schema(schemas.SENSOR_READINGS_REALTIME)
               .option("pathGlobFilter", "sensor_readings_realtime*.parquet")
               .option("maxFilesPerTrigger", "1").parquet(root))
-    state_path = scratch_path(spark, "health-state")
+    state_path, health_path = scratch_path(spark, "health-state"), scratch_path(spark, "health")
+    equipment = Tables(spark, root).equipment
     q = HS.health_stream(stream, state_path, scratch_path(spark, "health-checkpoint"),
-                         available_now=True)
+                         available_now=True, equipment=equipment, health_path=health_path)
     q.awaitTermination()
-    return HS.current_health(spark, state_path, Tables(spark, root).equipment)
+    return HS.written_health(spark, health_path)
 
 
 def alert_outbox_job(spark: SparkSession, root: str, triggers: int = 1,

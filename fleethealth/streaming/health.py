@@ -30,13 +30,23 @@ def newest_readings(readings: DataFrame) -> DataFrame:
 
 
 def health_stream(readings_stream: DataFrame, state_path: str, checkpoint: str,
-                  interval: str | None = "1 minute", available_now: bool = False
+                  interval: str | None = "1 minute", available_now: bool = False,
+                  equipment: DataFrame | None = None, health_path: str | None = None
                   ) -> StreamingQuery:
-    """Maintain the newest-reading table at ``state_path`` from a readings stream."""
+    """Maintain the newest-reading table at ``state_path`` from a readings stream.
+
+    With ``equipment`` and ``health_path`` each trigger also writes the current
+    health table, joined with the registry as it is at that trigger.
+    """
     state = newest_readings(readings_stream)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{state_path}/batch_id={batch_id}")
+        target = f"{state_path}/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(target)
+        if equipment is not None and health_path is not None:
+            stored = batch.sparkSession.read.parquet(target)
+            equipment_health(equipment, stored).write.mode("overwrite").parquet(
+                f"{health_path}/batch_id={batch_id}")
 
     w = state.writeStream.outputMode("complete").foreachBatch(write) \
         .option("checkpointLocation", checkpoint)
@@ -44,11 +54,21 @@ def health_stream(readings_stream: DataFrame, state_path: str, checkpoint: str,
     return w.start()
 
 
+def latest_batch(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of the highest batch folder below ``path``."""
+    s = spark.read.parquet(path)
+    last = s.agg(F.max("batch_id").alias("_last"))  # one-row aggregate
+    return s.join(F.broadcast(last), s["batch_id"] == last["_last"]).drop("batch_id", "_last")
+
+
 def current_state(spark: SparkSession, state_path: str) -> DataFrame:
     """The newest-reading table of the last completed trigger."""
-    s = spark.read.parquet(state_path)
-    last = s.agg(F.max("batch_id").alias("_last"))
-    return s.join(F.broadcast(last), s["batch_id"] == last["_last"]).drop("batch_id", "_last")
+    return latest_batch(spark, state_path)
+
+
+def written_health(spark: SparkSession, health_path: str) -> DataFrame:
+    """The health table written by the last completed trigger."""
+    return latest_batch(spark, health_path)
 
 
 def current_health(spark: SparkSession, state_path: str, equipment: DataFrame) -> DataFrame:

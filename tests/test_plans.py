@@ -63,3 +63,16 @@ def test_hot_keys_are_combined_before_the_shuffle(spark, data_dir):
     state.collect()
     final = state._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in final and "Partial" in final
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, data_dir):
+    root = os.path.join(data_dir, "odd")
+    utc = {tuple(r) for r in telemetry.hourly_series(spark, root).collect()}
+    sched_utc = {tuple(r) for r in fleet.maintenance_schedule(spark, root).collect()}
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        ny = {tuple(r) for r in telemetry.hourly_series(spark, root).collect()}
+        sched_ny = {tuple(r) for r in fleet.maintenance_schedule(spark, root).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert utc == ny and sched_utc == sched_ny
