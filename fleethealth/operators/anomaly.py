@@ -49,3 +49,16 @@ def detect_anomalies(series: DataFrame, models: DataFrame, z: float = Z_99) -> D
     return j.select("series", "ds", "y", "forecast", lower.alias("lower_bound"),
                     upper.alias("upper_bound"),
                     ((F.col("y") < lower) | (F.col("y") > upper)).alias("is_anomaly"))
+
+
+def anomaly_counts(anomalies: DataFrame, as_of) -> DataFrame:
+    """Per series: scored points, anomalies overall, in the last day and week, and the last one."""
+    now = X.as_of_literal(as_of)
+    flag = F.col("is_anomaly")
+    age = X.hours_between("ds", now)
+    return anomalies.groupBy("series").agg(
+        F.count(F.lit(1)).alias("points"),
+        F.count_if(flag).alias("anomalies"),
+        F.count_if(flag & (age <= 24)).alias("anomalies_last_24h"),
+        F.count_if(flag & (age <= 24 * 7)).alias("anomalies_last_7d"),
+        F.max(F.when(flag, F.col("ds"))).alias("last_anomaly_ds"))

@@ -252,3 +252,7 @@ def new_assets(spark: SparkSession, root: str) -> DataFrame:
 
 def work_order_context(spark: SparkSession, root: str) -> DataFrame:
     return HI.work_order_context(sensor_rollup(spark, root))
+
+
+def line_health_rollup(spark: SparkSession, root: str) -> DataFrame:
+    return HI.line_health_rollup(asset_health_by_line(spark, root))

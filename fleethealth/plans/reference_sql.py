@@ -496,6 +496,14 @@ rollup AS (
 
 SENSOR_ROLLUP = _with(SENSOR_ROLLUP_CTE, "SELECT * FROM rollup")
 
+LINE_HEALTH_ROLLUP = _with(BY_LINE_CTE, """SELECT plant_name, production_line, count(*) AS n_assets,
+  avg(CAST(health_score AS DOUBLE)) AS avg_health_score,
+  count(*) FILTER (WHERE status = 'CRITICAL') AS critical_assets,
+  count(*) FILTER (WHERE critical_sensors > 0) AS assets_with_critical_sensors,
+  CAST(sum(critical_sensors) AS BIGINT) AS critical_sensors,
+  CAST(sum(warning_sensors) AS BIGINT) AS warning_sensors
+FROM by_line GROUP BY plant_name, production_line""")
+
 WORK_ORDER_CONTEXT = _with(SENSOR_ROLLUP_CTE, """, pick AS (
   SELECT * FROM rollup QUALIFY row_number() OVER (
     PARTITION BY asset_id ORDER BY hours_to_breach NULLS LAST, anomaly_type) = 1)
@@ -640,6 +648,24 @@ SELECT series, ds, y, forecast, forecast - 2.576 * resid_sd AS lower_bound,
   (y < forecast - 2.576 * resid_sd OR y > forecast + 2.576 * resid_sd) AS is_anomaly
 FROM fc"""
 
+ANOMALY_COUNTS = f"""WITH {MODELS_CTE},
+fc AS (
+  SELECT h.series, h.ds, h.y,
+         m.intercept + m.slope * (epoch_us(h.ds) - epoch_us(m.last_ds)) / 3.6e9 AS forecast,
+         m.resid_sd
+  FROM hourly h JOIN models m USING (series) WHERE h.y IS NOT NULL),
+flags AS (
+  SELECT series, ds,
+         (y < forecast - 2.576 * resid_sd OR y > forecast + 2.576 * resid_sd) AS a,
+         (epoch_us({AS_OF}) - epoch_us(ds)) / 3.6e9 AS age
+  FROM fc)
+SELECT series, count(*) AS points, count(*) FILTER (WHERE a) AS anomalies,
+  count(*) FILTER (WHERE a AND age <= 24) AS anomalies_last_24h,
+  count(*) FILTER (WHERE a AND age <= 168) AS anomalies_last_7d,
+  max(ds) FILTER (WHERE a) AS last_anomaly_ds
+FROM flags GROUP BY series"""
+
+
 # ---- documents and search -----------------------------------------------------------------
 
 UPGRADE_DOC_SCHEMA = """SELECT doc_id, title, category, equipment_type, content, last_updated,
@@ -796,4 +822,6 @@ REFERENCE_SQL: dict[str, str] = {
     "rul_rule_metrics": RUL_RULE_METRICS,
     "assign_lines": ASSIGN_LINES,
     "new_assets": NEW_ASSETS,
+    "anomaly_counts": ANOMALY_COUNTS,
+    "line_health_rollup": LINE_HEALTH_ROLLUP,
 }

@@ -40,3 +40,8 @@ def load_sensor_files(spark: SparkSession, root: str) -> DataFrame:
 def sensor_file_quarantine(spark: SparkSession, root: str) -> DataFrame:
     _, bad = load_sensor_lines(Tables(spark, root).sensor_landing)
     return bad
+
+
+def anomaly_counts(spark: SparkSession, root: str) -> DataFrame:
+    from fleethealth.plans.fleet import AS_OF
+    return A.anomaly_counts(detect_anomalies(spark, root), AS_OF)

@@ -25,7 +25,8 @@ CASES = [
     "readings_long_from_wide", "all_readings", "hourly_series", "fit_anomaly_models",
     "detect_anomalies", "upgrade_doc_schema", "build_search_index", "search_documents",
     "agent_document_search", "vector_search", "hybrid_search", "rul_training_data",
-    "rul_train_split", "rul_rule_metrics", "assign_lines", "new_assets",
+    "rul_train_split", "rul_rule_metrics", "assign_lines", "new_assets", "anomaly_counts",
+    "line_health_rollup",
 ]
 
 MODULES = (fleet_jobs, telemetry, search, documents, model_jobs)
