@@ -31,23 +31,27 @@ def build_session(master: str | None = None, app_name: str = "fleethealth",
     return builder.getOrCreate()
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
+    """The shared checkpoint folder, from the session setting ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or keep streaming progress write below this folder.
-    It must be set by the deployment; the library never invents a local one.
+    On a cluster the setting must name storage shared by all executors. A
+    single-machine session without it (a notebook, a test) gets one temporary
+    folder for the life of its application.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or _LOCAL_ROOTS.get(sc.applicationId)
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder "
                                "shared by all executors")
-        # A single-machine session (tests, notebooks) has no shared storage to name.
         root = tempfile.mkdtemp(prefix="fleethealth-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        _LOCAL_ROOTS[sc.applicationId] = root
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 

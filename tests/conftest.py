@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
@@ -7,12 +6,10 @@ from pyspark.sql import SparkSession
 
 @pytest.fixture(scope="session")
 def spark():
-    checkpoints = tempfile.mkdtemp(prefix="fleethealth-test-checkpoints-")
     s = (SparkSession.builder.master("local[*]").appName("fleethealth-tests")
          .config("spark.sql.shuffle.partitions", "8")
          .config("spark.sql.session.timeZone", "UTC")
          .config("spark.ui.enabled", "false")
-         .config("spark.checkpoint.dir", checkpoints)
          .getOrCreate())
     s.sparkContext.setLogLevel("ERROR")
     yield s
