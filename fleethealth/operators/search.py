@@ -166,47 +166,56 @@ def _unit_rows(vectors) -> tuple[np.ndarray, np.ndarray]:
     return m, norms
 
 
+QUERY_CHUNK = 256  # queries scored per matrix product inside a cell
+
+
 def _block_top_k(k: int):
+    """Cell kernel: top-k documents of this block for each query of this block."""
     def kernel(docs: pd.DataFrame, qs: pd.DataFrame) -> pd.DataFrame:
+        empty = pd.DataFrame({"query_id": [], "doc_id": [], "cosine": []})
         if docs.empty or qs.empty:
-            return pd.DataFrame({"query_id": [], "doc_id": [], "cosine": []})
+            return empty
         dm, dn = _unit_rows(docs["embedding"].tolist())
         keep = dn > 0
         docs, dm, dn = docs[keep].reset_index(drop=True), dm[keep], dn[keep]
-        if docs.empty:
-            return pd.DataFrame({"query_id": [], "doc_id": [], "cosine": []})
-        du = dm / dn[:, None]
+        qm, qn = _unit_rows(qs["embedding"].tolist())
+        qkeep = qn > 0
+        qs, qm, qn = qs[qkeep].reset_index(drop=True), qm[qkeep], qn[qkeep]
+        if docs.empty or qs.empty:
+            return empty
+        du, qu = dm / dn[:, None], qm / qn[:, None]
         doc_ids = docs["doc_id"].to_numpy()
-        order_ids = np.argsort(doc_ids, kind="stable")
         rank_of_id = np.empty(len(doc_ids), dtype=np.int64)
-        rank_of_id[order_ids] = np.arange(len(doc_ids))
+        rank_of_id[np.argsort(doc_ids, kind="stable")] = np.arange(len(doc_ids))
         cat = docs["category"].to_numpy(dtype=object)
         typ = docs["equipment_type"].to_numpy(dtype=object)
+        masks: dict = {}
         out_q, out_d, out_s = [], [], []
-        qm, qn = _unit_rows(qs["embedding"].tolist())
-        for i in range(len(qs)):
-            if not qn[i] > 0:
-                continue
-            s = du @ (qm[i] / qn[i])
-            mask = np.ones(len(s), dtype=bool)
-            cf, tf = qs["category_filter"].iat[i], qs["equipment_type_filter"].iat[i]
-            if cf is not None:
-                mask &= cat == cf
-            if tf is not None:
-                mask &= typ == tf
-            idx = np.nonzero(mask)[0]
-            if idx.size == 0:
-                continue
-            sk = _sig_round(s[idx])
-            if idx.size > k:
-                kth = np.partition(sk, idx.size - k)[idx.size - k]
-                sel = sk >= kth
-                idx, sk = idx[sel], sk[sel]
-            order = np.lexsort((rank_of_id[idx], -sk))[:k]
-            for j in order:
-                out_q.append(qs["query_id"].iat[i])
-                out_d.append(doc_ids[idx[j]])
-                out_s.append(float(s[idx[j]]))
+        for start in range(0, len(qs), QUERY_CHUNK):
+            scores = du @ qu[start:start + QUERY_CHUNK].T  # (docs, queries in chunk)
+            for j in range(scores.shape[1]):
+                i = start + j
+                filt = (qs["category_filter"].iat[i], qs["equipment_type_filter"].iat[i])
+                if filt not in masks:
+                    m = np.ones(len(doc_ids), dtype=bool)
+                    if filt[0] is not None:
+                        m &= cat == filt[0]
+                    if filt[1] is not None:
+                        m &= typ == filt[1]
+                    masks[filt] = np.nonzero(m)[0]
+                idx = masks[filt]
+                if idx.size == 0:
+                    continue
+                s = scores[idx, j]
+                sk = _sig_round(s)
+                sel = np.arange(idx.size)
+                if idx.size > k:
+                    kth = np.partition(sk, idx.size - k)[idx.size - k]
+                    sel = np.nonzero(sk >= kth)[0]
+                order = sel[np.lexsort((rank_of_id[idx[sel]], -sk[sel]))][:k]
+                out_q.extend([qs["query_id"].iat[i]] * len(order))
+                out_d.extend(doc_ids[idx[order]].tolist())
+                out_s.extend(s[order].tolist())
         return pd.DataFrame({"query_id": out_q, "doc_id": out_d, "cosine": out_s})
     return kernel
 
