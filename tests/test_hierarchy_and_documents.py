@@ -105,3 +105,13 @@ def test_work_orders_have_all_sections(spark, data_dir):
     for r in rows:
         assert all(f"## {s}" in r.work_order for s in WORK_ORDER_SECTIONS)
         assert "<context>" in r.prompt
+
+
+def test_dashboard_spec_builds_every_visual(spark, data_dir):
+    from fleethealth.operators import dashboards as dash
+    fh = fleet.fleet_health(spark, os.path.join(data_dir, "sf0.01"))
+    out = dash.dashboard(fh, dash.FLEET_SPEC, value_name="avg_health_score")
+    assert set(out) == {"dataset", "tiles", "donut", "bar"}
+    assert [r.tile for r in out["tiles"].collect()] == ["Assets", "Critical", "Warning", "Avg health"]
+    assert abs(sum(r.pct for r in out["donut"].collect()) - 100.0) < 1e-9
+    assert out["bar"].select("equipment_type").distinct().count() <= 20
