@@ -91,23 +91,26 @@ def fleet_headline(fleet: DataFrame, alerts: DataFrame, schedule: DataFrame) ->
                             F.col("h.equipment_name").alias("equipment_name"),
                             F.col("h.health_score").alias("health_score"))
     hrs = F.col("hours_to_breach_estimate")
-    hero_alerts = alerts.join(F.broadcast(hero.select("equipment_id")), "equipment_id")
-    worst = hero_alerts.groupBy("equipment_id").agg(F.min(F.struct(
-        hrs.isNull().alias("_n"), hrs.alias("hours"), F.col("sensor_type"),
-        F.col("current_value"), F.col("threshold_high"))).alias("a"))
-    picked = hero.join(worst, "equipment_id").select(
+    # One pass over the alerts: the hero's most urgent alert and the fleet totals together.
+    tagged = alerts.crossJoin(F.broadcast(hero.select(F.col("equipment_id").alias("_hero"))))
+    mine = F.col("equipment_id") == F.col("_hero")
+    agg = tagged.agg(
+        F.min(F.when(mine, F.struct(hrs.isNull().alias("_n"), hrs.alias("hours"),
+                                    F.col("sensor_type"), F.col("current_value"),
+                                    F.col("threshold_high")))).alias("a"),
+        F.count_if(hrs < 0).alias("breached_total"),
+        F.count_if((F.col("trend_direction") == "INCREASING") & (hrs > 0) & (hrs < 6))
+         .alias("within_6h"))
+    picked = hero.crossJoin(agg).filter(F.col("a").isNotNull()).select(
         "equipment_id", "equipment_name", "health_score",
         F.col("a.sensor_type").alias("sensor_type"),
         F.col("a.current_value").alias("current_value"),
         F.col("a.threshold_high").alias("threshold_high"),
         F.when(F.col("a.hours") < 0, "EXCEEDED").otherwise("APPROACHING").alias("kind"),
-        F.coalesce(F.col("a.hours"), F.lit(6.0)).alias("hours"))
-    totals = alerts.agg(
-        F.count_if(hrs < 0).alias("breached_total"),
-        F.count_if((F.col("trend_direction") == "INCREASING") & (hrs > 0) & (hrs < 6))
-         .alias("within_6h"))
+        F.coalesce(F.col("a.hours"), F.lit(6.0)).alias("hours"),
+        "breached_total", "within_6h")
     cost = schedule.agg(F.sum("cost_usd").cast("decimal(20,2)").alias("backlog_cost"))
-    return picked.crossJoin(totals).crossJoin(cost)  # one row x two one-row aggregates
+    return picked.crossJoin(cost)  # one row x a one-row aggregate
 
 
 def alert_listing(alerts: DataFrame) -> DataFrame:
