@@ -31,22 +31,29 @@ def newest_readings(readings: DataFrame) -> DataFrame:
 
 def health_stream(readings_stream: DataFrame, state_path: str, checkpoint: str,
                   interval: str | None = "1 minute", available_now: bool = False,
-                  equipment: DataFrame | None = None, health_path: str | None = None
-                  ) -> StreamingQuery:
+                  equipment: DataFrame | None = None, health_path: str | None = None,
+                  keep_batches: int = 2) -> StreamingQuery:
     """Maintain the newest-reading table at ``state_path`` from a readings stream.
 
     With ``equipment`` and ``health_path`` each trigger also writes the current
     health table, joined with the registry as it is at that trigger.
     """
     state = newest_readings(readings_stream)
+    written: list[list[str]] = []  # folders this query wrote in this run, oldest first
 
     def write(batch: DataFrame, batch_id: int) -> None:
         target = f"{state_path}/batch_id={batch_id}"
         batch.write.mode("overwrite").parquet(target)
+        folders = [target]
         if equipment is not None and health_path is not None:
             stored = batch.sparkSession.read.parquet(target)
-            equipment_health(equipment, stored).write.mode("overwrite").parquet(
-                f"{health_path}/batch_id={batch_id}")
+            folders.append(f"{health_path}/batch_id={batch_id}")
+            equipment_health(equipment, stored).write.mode("overwrite").parquet(folders[-1])
+        written.append(folders)
+        # Readers take the newest batch; folders older than the last two are dropped.
+        while len(written) > keep_batches:
+            for old in written.pop(0):
+                _delete(batch.sparkSession, old)
 
     w = state.writeStream.outputMode("complete").foreachBatch(write) \
         .option("checkpointLocation", checkpoint)
@@ -61,6 +68,13 @@ def latest_batch(spark: SparkSession, path: str) -> DataFrame:
     return s.join(F.broadcast(last), s["batch_id"] == last["_last"]).drop("batch_id", "_last")
 
 
+def _delete(spark: SparkSession, path: str) -> None:
+    """Remove a folder this job wrote earlier in the same run."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
 def current_state(spark: SparkSession, state_path: str) -> DataFrame:
     """The newest-reading table of the last completed trigger."""
     return latest_batch(spark, state_path)

@@ -110,3 +110,20 @@ def test_batch_parse_of_landing_counts(spark, data_dir):
     data_lines = t.sensor_landing.filter((F.col("line_no") > 1)
                                          & (F.trim(F.regexp_replace("line", "\\r$", "")) != ""))
     assert good.count() + bad.count() == data_lines.count()
+
+
+def test_health_stream_keeps_only_recent_batches(spark):
+    base = tempfile.mkdtemp(prefix="health-prune-")
+    src, state, ckpt = (os.path.join(base, p) for p in ("src", "state", "ck"))
+    t = dt.datetime(2024, 3, 1, 8, 0)
+    for i in range(4):
+        # Made-up readings for the test, one file per trigger.
+        spark.createDataFrame([_reading(f"r{i}", "A", t + dt.timedelta(hours=i), "1.000")],
+                              SENSOR_READINGS_REALTIME).coalesce(1).write.parquet(f"{src}/p{i}")
+    stream = (spark.readStream.schema(SENSOR_READINGS_REALTIME)
+              .option("recursiveFileLookup", "true").option("maxFilesPerTrigger", "1")
+              .parquet(src))
+    health.health_stream(stream, state, ckpt, available_now=True).awaitTermination()
+    kept = sorted(d for d in os.listdir(state) if d.startswith("batch_id="))
+    assert len(kept) == 2
+    assert health.current_state(spark, state).first().reading_id == "r3"
