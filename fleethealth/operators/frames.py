@@ -1,10 +1,10 @@
-"""Frame utilities: unions of differently shaped tables and numeric coercion."""
+"""Frame utilities: unions of differently shaped tables, numeric coercion and scalar aggregates."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,3 +37,19 @@ def coerce_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
     convert = set(numeric) | {c for c in text if fails[c] == 0}
     return df.select(*[F.col(c).try_cast("double").alias(c) if c in convert else F.col(c)
                        for c in df.columns])
+
+
+def scalar_fields(one_row: DataFrame) -> dict[str, Column]:
+    """The columns of a global aggregate as scalar-subquery expressions.
+
+    ``one_row`` must return exactly one row (a global ``agg``). Spark runs it
+    once as a subquery and uses the values as constants, so attaching them to
+    a large frame needs neither a join nor a shuffle.
+    """
+    s = one_row.select(F.struct(*one_row.columns).alias("_s")).scalar()
+    return {c: s.getField(c) for c in one_row.columns}
+
+
+def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """``df`` with every column of the global aggregate ``one_row`` added."""
+    return df.withColumns(scalar_fields(one_row))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleethealth.functions import expressions as X
+from fleethealth.operators.frames import scalar_fields
 from fleethealth.operators.rul import FEATURES
 
 LABEL = "days_to_failure"
@@ -35,12 +36,13 @@ def train_test_split(df: DataFrame, key: str = "equipment_id", test_fraction: fl
     bounds = drawn.agg(F.count_if(F.col("_u") < test_fraction).alias("_nt"),
                        F.count(F.lit(1)).alias("_n"), F.min("_u").alias("_lo"),
                        F.max("_u").alias("_hi"))
-    j = drawn.crossJoin(F.broadcast(bounds))  # one-row aggregate
+    b = scalar_fields(bounds)
+    n_test, n = b["_nt"], b["_n"]
     natural_test = F.col("_u") < test_fraction
-    force_test = (F.col("_nt") == 0) & (F.col("_n") >= 2) & (F.col("_u") == F.col("_lo"))
-    force_train = (F.col("_nt") == F.col("_n")) & (F.col("_n") >= 2) & (F.col("_u") == F.col("_hi"))
+    force_test = (n_test == 0) & (n >= 2) & (F.col("_u") == b["_lo"])
+    force_train = (n_test == n) & (n >= 2) & (F.col("_u") == b["_hi"])
     split = F.when(force_train, "train").when(natural_test | force_test, "test").otherwise("train")
-    return j.select(key, split.alias("split"))
+    return drawn.select(key, split.alias("split"))
 
 
 def rul_pipeline(max_iter: int = 200, max_depth: int = 5, step_size: float = 0.1,

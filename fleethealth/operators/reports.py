@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleethealth.operators.frames import scalar_fields, with_scalars
 from fleethealth.operators.keys import with_ordinal
 
 
@@ -74,7 +75,7 @@ def overview_kpis(fleet: DataFrame, alerts: DataFrame) -> DataFrame:
         F.count_if(h < 0).alias("breached"),
         F.count_if((F.col("trend_direction") == "INCREASING") & (h > 0) & (h < 6))
          .alias("within_6h"))
-    return f.crossJoin(a)  # two one-row aggregates
+    return with_scalars(f, a)
 
 
 def fleet_headline(fleet: DataFrame, alerts: DataFrame, schedule: DataFrame) -> DataFrame:
@@ -87,22 +88,21 @@ def fleet_headline(fleet: DataFrame, alerts: DataFrame, schedule: DataFrame) ->
     hero_pick = fleet.filter(F.col("status").isin("CRITICAL", "OFFLINE")).agg(
         F.min(F.struct(F.col("health_score").isNull().alias("_n"), "health_score",
                        "equipment_id", "equipment_name")).alias("h"))
-    hero = hero_pick.select(F.col("h.equipment_id").alias("equipment_id"),
-                            F.col("h.equipment_name").alias("equipment_name"),
-                            F.col("h.health_score").alias("health_score"))
+    hero = hero_pick.scalar()
     hrs = F.col("hours_to_breach_estimate")
     # One pass over the alerts: the hero's most urgent alert and the fleet totals together.
-    tagged = alerts.crossJoin(F.broadcast(hero.select(F.col("equipment_id").alias("_hero"))))
-    mine = F.col("equipment_id") == F.col("_hero")
-    agg = tagged.agg(
+    mine = F.col("equipment_id") == hero.getField("equipment_id")
+    agg = alerts.agg(
         F.min(F.when(mine, F.struct(hrs.isNull().alias("_n"), hrs.alias("hours"),
                                     F.col("sensor_type"), F.col("current_value"),
                                     F.col("threshold_high")))).alias("a"),
         F.count_if(hrs < 0).alias("breached_total"),
         F.count_if((F.col("trend_direction") == "INCREASING") & (hrs > 0) & (hrs < 6))
          .alias("within_6h"))
-    picked = hero.crossJoin(agg).filter(F.col("a").isNotNull()).select(
-        "equipment_id", "equipment_name", "health_score",
+    picked = agg.filter(F.col("a").isNotNull()).select(
+        hero.getField("equipment_id").alias("equipment_id"),
+        hero.getField("equipment_name").alias("equipment_name"),
+        hero.getField("health_score").alias("health_score"),
         F.col("a.sensor_type").alias("sensor_type"),
         F.col("a.current_value").alias("current_value"),
         F.col("a.threshold_high").alias("threshold_high"),
@@ -110,7 +110,7 @@ def fleet_headline(fleet: DataFrame, alerts: DataFrame, schedule: DataFrame) ->
         F.coalesce(F.col("a.hours"), F.lit(6.0)).alias("hours"),
         "breached_total", "within_6h")
     cost = schedule.agg(F.sum("cost_usd").cast("decimal(20,2)").alias("backlog_cost"))
-    return picked.crossJoin(cost)  # one row x a one-row aggregate
+    return with_scalars(picked, cost)
 
 
 def alert_listing(alerts: DataFrame) -> DataFrame:

@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleethealth.operators.frames import scalar_fields
+
 # Functions of this module run inside Python workers; ship them by value so
 # executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -121,9 +123,10 @@ def bm25_search(index: DataFrame, queries: DataFrame, k: int = 10,
         F.count(F.lit(1)).alias("n_docs"), F.avg("doc_len").alias("avgdl"))
     dfreq = (index.join(terms, "term", "left_semi")
              .groupBy("term").agg(F.count(F.lit(1)).alias("df")))
-    idf = dfreq.crossJoin(F.broadcast(stats)).select(  # one-row aggregate
-        "term", "avgdl",
-        F.log(F.lit(1.0) + (F.col("n_docs") - F.col("df") + F.lit(0.5))
+    st = scalar_fields(stats)
+    idf = dfreq.select(
+        "term", st["avgdl"].alias("avgdl"),
+        F.log(F.lit(1.0) + (st["n_docs"] - F.col("df") + F.lit(0.5))
               / (F.col("df") + F.lit(0.5))).alias("idf"))
     qside = qt.join(idf, "term")  # one idf row per term: as many rows as ``qt``
     if qt.count() <= MAX_BROADCAST_QUERY_TERMS:

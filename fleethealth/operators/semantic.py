@@ -89,8 +89,8 @@ def lowest_health(health: DataFrame) -> DataFrame:
     """'Which equipment has the lowest health score?': every asset tied at the minimum."""
     view = business_view(health, "equipment")
     low = metric_query(health, "equipment", measures=[("_min", "min", "health_score")])
-    # A one-row aggregate: broadcasting it is size-safe.
-    return view.join(F.broadcast(low), view["health_score"] == low["_min"]).select(
+    # The minimum is a scalar subquery, so the view is filtered without a join.
+    return view.filter(F.col("health_score") == low.scalar()).select(
         "equipment_id", "equipment_name", "equipment_type", "criticality", "health_status",
         "health_score", "vibration", "temperature")
 

@@ -64,8 +64,9 @@ def health_stream(readings_stream: DataFrame, state_path: str, checkpoint: str,
 def latest_batch(spark: SparkSession, path: str) -> DataFrame:
     """Rows of the highest batch folder below ``path``."""
     s = spark.read.parquet(path)
-    last = s.agg(F.max("batch_id").alias("_last"))  # one-row aggregate
-    return s.join(F.broadcast(last), s["batch_id"] == last["_last"]).drop("batch_id", "_last")
+    # A scalar subquery on the partition column: only the newest folder's files are read.
+    last = s.agg(F.max("batch_id")).scalar()
+    return s.filter(F.col("batch_id") == last).drop("batch_id")
 
 
 def _delete(spark: SparkSession, path: str) -> None:
