@@ -8,33 +8,39 @@ are independent, so fitting is one grouped aggregate and detection one join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleethealth.functions import expressions as X
 
 Z_99 = 2.576  # two-sided 99 % normal quantile
+FIT_ORIGIN = "2000-01-01 00:00:00"  # x origin of the fit; any fixed time gives the same model
 
 
 def fit_anomaly(series: DataFrame, min_points: int = 3) -> DataFrame:
     """One trend model per series with at least ``min_points`` non-NULL points.
 
     Columns: series, n, slope, intercept, resid_sd = sqrt(SSR / (n - 2)), last_ds.
-    A series holds one point per hour, so its rows are bounded by its time span.
+
+    The line is fitted on hours from a fixed origin and its intercept moved to
+    the series' last point afterwards (slope and residuals do not depend on the
+    origin), so the fit is a single aggregate with map-side partial sums: no
+    task ever holds a whole series, however long.
     """
     pts = series.filter(F.col("y").isNotNull())
-    last = F.max("ds").over(Window.partitionBy("series"))
-    pts = pts.withColumn("last_ds", last).withColumn("x", X.hours_between("last_ds", "ds"))
+    origin = F.lit(FIT_ORIGIN).cast(series.schema["ds"].dataType)
+    pts = pts.withColumn("x", X.hours_between(origin, "ds"))
     g = pts.groupBy("series").agg(
         F.count(F.lit(1)).alias("n"),
         F.regr_slope("y", "x").alias("slope"),
-        F.regr_intercept("y", "x").alias("intercept"),
+        F.regr_intercept("y", "x").alias("_a"),
         F.regr_sxx("y", "x").alias("_sxx"), F.regr_sxy("y", "x").alias("_sxy"),
         F.regr_syy("y", "x").alias("_syy"),
-        F.max("last_ds").alias("last_ds"))
+        F.max("x").alias("_x_last"), F.max("ds").alias("last_ds"))
     ssr = F.greatest(F.lit(0.0), F.col("_syy") - F.col("_sxy") * F.col("_sxy") / F.col("_sxx"))
+    intercept = F.col("_a") + F.col("slope") * F.col("_x_last")
     return g.filter(F.col("n") >= min_points).select(
-        "series", "n", "slope", "intercept",
+        "series", "n", "slope", intercept.alias("intercept"),
         F.sqrt(ssr / (F.col("n") - F.lit(2))).alias("resid_sd"), "last_ds")
 
 
