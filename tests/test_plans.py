@@ -76,3 +76,20 @@ def test_results_do_not_depend_on_session_time_zone(spark, data_dir):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert utc == ny and sched_utc == sched_ny
+
+
+WITH_GLOBAL_AGGREGATES = [fleet.overview_kpis, fleet.fleet_headline, fleet.hierarchy_kpis,
+                          fleet.assign_lines, search.search_documents, telemetry.fit_anomaly_models]
+
+
+@pytest.mark.parametrize("job", WITH_GLOBAL_AGGREGATES, ids=lambda f: f.__name__)
+def test_global_aggregates_attach_without_pair_joins(spark, data_dir, job):
+    df = job(spark, os.path.join(data_dir, "sf0.01"))
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString()
+    assert "NestedLoopJoin" not in final and "CartesianProduct" not in final
+
+
+def test_anomaly_fit_needs_no_per_series_window(spark, data_dir):
+    plan = _plan(telemetry.fit_anomaly_models(spark, os.path.join(data_dir, "sf0.01")))
+    assert "Window" not in plan
