@@ -127,3 +127,14 @@ def test_health_stream_keeps_only_recent_batches(spark):
     kept = sorted(d for d in os.listdir(state) if d.startswith("batch_id="))
     assert len(kept) == 2
     assert health.current_state(spark, state).first().reading_id == "r3"
+
+
+def test_latest_batch_reads_only_the_newest_folder(spark, tmp_path):
+    root = str(tmp_path / "state")
+    for b in (0, 3, 11):
+        spark.range(4).withColumn("batch", F.lit(b)).write.parquet(f"{root}/batch_id={b}")
+    df = health.latest_batch(spark, root)
+    assert sorted(r.batch for r in df.collect()) == [11, 11, 11, 11]
+    assert "batch_id" not in df.columns
+    scan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(batch_id" in scan and "Subquery" in scan
