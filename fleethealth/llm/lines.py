@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleethealth.llm.joins import spread_join
 from fleethealth.session import scratch_path
 
 
@@ -62,9 +63,8 @@ def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
     place = F.struct("doc_id", "text_id", "place")
     first = (found.groupBy("name", "length").agg(F.min(place).alias("first"), F.max(place).alias("last"))
              .where(~F.col("first").eqNullSafe(F.col("last"))).drop("last"))
-    # Joined by a key that neither side is dealt by yet, so Spark can split a passage that very many texts share.
     key = F.xxhash64("name", "length").alias("key")
-    later = (found.select("*", key).join(first.select(key, "first"), "key")
+    later = (spread_join(found.select("*", key), first.select(key, "first"), "key")
              .where(~place.eqNullSafe(F.col("first")))
              # A passage that overlaps its first place leaves that one whole.
              .withColumn("from", F.when(F.col("first.text_id") == F.col("text_id"), F.greatest(

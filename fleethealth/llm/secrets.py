@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleethealth.llm.joins import spread_join
+
 #: Kind, pattern, and the group and least length that a match needs. Kinds are in order of report.
 RULES = (
     ("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
@@ -81,7 +83,7 @@ def scan_versions(versions: DataFrame, ledger: str, batch: str, rules=RULES,
      .write.mode("overwrite").parquet(f"{ledger}/rules={rules_version}/batch={batch}"))
     found = (_ledger(spark, ledger).where(F.col("rules") == rules_version)
              .groupBy("blob").agg(F.first("spans").alias("spans")))
-    return placed.select("doc_id", "blob").join(found, "blob", "left").select("doc_id", "blob", "spans")
+    return spread_join(placed.select("doc_id", "blob"), found, "blob", "left").select("doc_id", "blob", "spans")
 
 
 def span_text(spans: Column) -> Column:
