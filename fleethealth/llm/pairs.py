@@ -57,23 +57,12 @@ def decode_tree(ids: list[int], decode, leaf: int = LEAF) -> bytes:
     return decode_tree(ids[:half], decode, leaf) + decode_tree(ids[half:], decode, leaf)
 
 
-_encodings: dict[int, object] = {}
-
-
-def _encoding(content: bytes):
-    key = hash(content)
-    if key not in _encodings:
-        _encodings.clear()
-        _encodings[key] = rank_encoding(content)
-    return _encodings[key]
-
-
 def encode(text: Column, content) -> Column:
     """Token ids of whole texts; null counts as empty. ``content`` broadcasts a rank file."""
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        encoder = _encoding(content.value).encode_ordinary
+        encoder = rank_encoding(content.value).encode_ordinary
         return pa.array([encode_tree(t.as_py() or "", encoder) for t in texts], pa.list_(pa.int32()))
 
     return ids(text)
@@ -84,7 +73,7 @@ def decode(ids: Column, content) -> Column:
 
     @F.arrow_udf("binary")
     def data(rows: pa.Array) -> pa.Array:
-        decoder = _encoding(content.value).decode_bytes
+        decoder = rank_encoding(content.value).decode_bytes
         return pa.array([decode_tree(r.as_py() or [], decoder) for r in rows], pa.binary())
 
     return data(ids)

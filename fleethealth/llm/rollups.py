@@ -24,24 +24,12 @@ def token_counter(content):
 
     @F.arrow_udf("bigint")
     def count(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(content.value)
+        encoder = rank_encoder(content.value)
         return pa.array([len(encoder(t.as_py() or "")) for t in texts], pa.int64())
 
     return count
 
 
-_encoders: dict[int, object] = {}
-
-
-def _encoder(content: bytes):
-    """One encoder per process, so words met before need no second encoding."""
-    key = hash(content)
-    if key not in _encoders:
-        _encoders.clear()
-        _encoders[key] = rank_encoder(content)
-    return _encoders[key]
-
-
 class TokenTotals:
     """Totals in the folder ``path``, which all executors must share."""
 

@@ -6,6 +6,7 @@ import base64
 import os
 import re
 from collections.abc import Callable
+from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import SparkSession
@@ -41,7 +42,7 @@ class WordwiseEncoder:
     of blanks, where a split may fall inside the run, are encoded directly.
     """
 
-    def __init__(self, encode: Callable[[str], bytes], limit: int = 500_000):
+    def __init__(self, encode: Callable[[str], bytes], limit: int = 800_000):
         self.encode = encode
         self.known = _Known(lambda word: encode(" " + word), limit)
 
@@ -62,8 +63,12 @@ def vocabulary(spark: SparkSession, name: str, folder: str | None = None):
     return spark.sparkContext.broadcast(read_bytes(os.path.join(folder or os.environ["TOKENIZER_DIR"], name)))
 
 
+@lru_cache(maxsize=1)
 def json_encoder(content: bytes) -> WordwiseEncoder:
-    """Encoder of a byte-level BPE model in a tokenizers JSON file; special strings are ordinary text."""
+    """Encoder of a byte-level BPE model in a tokenizers JSON file; special strings are ordinary text.
+
+    Kept for the life of the process, so later tasks find the words that earlier ones met.
+    """
     import regex
     from tokenizers import Tokenizer
     from tokenizers.pre_tokenizers import ByteLevel
@@ -79,10 +84,11 @@ def json_encoder(content: bytes) -> WordwiseEncoder:
         named = text.encode().decode("latin-1").translate(names)
         return np.array([token.id for token in model.tokenize(named)], "<u4").tobytes()
 
-    pieces = _Known(piece, 600_000)
+    pieces = _Known(piece, 800_000)
     return WordwiseEncoder(lambda text: b"".join(map(pieces.__getitem__, split(text))))
 
 
+@lru_cache(maxsize=1)
 def rank_encoding(content: bytes, pattern: str = SPLIT_PATTERN):
     """tiktoken encoding of a rank file, without special tokens."""
     import tiktoken
@@ -91,6 +97,7 @@ def rank_encoding(content: bytes, pattern: str = SPLIT_PATTERN):
     return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
+@lru_cache(maxsize=1)
 def rank_encoder(content: bytes) -> WordwiseEncoder:
     """Encoder of a rank file."""
     encode = rank_encoding(content).encode_ordinary
