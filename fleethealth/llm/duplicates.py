@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleethealth.llm.joins import spread_join
 from fleethealth.llm.words import BLANK_SEPARATED, mix, word_hashes
 from fleethealth.session import checkpoint_root, scratch_path
 
@@ -48,29 +49,28 @@ def shingle_sets(texts: pa.Array, width: int = 3) -> Iterator[np.ndarray]:
                 yield whole
 
 
-def shingle_counts(docs: DataFrame, bits: int = 20) -> np.ndarray:
-    """How many shingles of all documents fall into each of ``2 ** bits`` buckets of their hash.
+def bucket_counts(rows: DataFrame, hashes: Callable[[pa.Array], Iterator[np.ndarray]], bits: int = 20) -> np.ndarray:
+    """How many of the 64-bit ``hashes`` of a column fall into each of ``2 ** bits`` buckets.
 
     Tasks add up their own counts, then those of a share of the buckets; the result has a fixed size.
     """
     parts, size = 64, (1 << bits) // 64
     schema = pa.schema([("part", pa.int32()), ("counts", pa.binary())])
 
-    def rows(counts: dict[int, np.ndarray]) -> pa.RecordBatch:
+    def table(counts: dict[int, np.ndarray]) -> pa.RecordBatch:
         return pa.RecordBatch.from_pydict({"part": list(counts), "counts": [c.tobytes() for c in counts.values()]}, schema)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, waiting, held = np.zeros(1 << bits, np.int64), [], 0
+        total, waiting, held = np.zeros(1 << bits, np.int64), [np.zeros(0, np.int64)], 0
         for batch in batches:
-            for shingles in shingle_sets(batch.column(0)):
-                waiting.append(shingles >> np.uint64(64 - bits))
-                held += len(shingles)
+            for found in hashes(batch.column(0)):
+                waiting.append((found >> np.uint64(64 - bits)).astype(np.int64))
+                held += len(found)
                 if held > 1 << 22:
-                    total += np.bincount(np.concatenate(waiting).astype(np.int64), minlength=1 << bits)
-                    waiting, held = [], 0
-        if waiting:
-            total += np.bincount(np.concatenate(waiting).astype(np.int64), minlength=1 << bits)
-        yield rows({k: total[k * size:(k + 1) * size] for k in range(parts)})
+                    total += np.bincount(np.concatenate(waiting), minlength=1 << bits)
+                    waiting, held = [np.zeros(0, np.int64)], 0
+        total += np.bincount(np.concatenate(waiting), minlength=1 << bits)
+        yield table({k: total[k * size:(k + 1) * size] for k in range(parts)})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[int, np.ndarray] = {}
@@ -78,13 +78,17 @@ def shingle_counts(docs: DataFrame, bits: int = 20) -> np.ndarray:
             for part, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
                 total[part] = total.get(part, 0) + np.frombuffer(counts.as_buffer(), np.int64)
         if total:
-            yield rows(total)
+            yield table(total)
 
     kind = "part int, counts binary"
     found = np.zeros((parts, size), np.int64)
-    for row in docs.select("text").mapInArrow(count, kind).repartition("part").mapInArrow(add, kind).toLocalIterator():
+    for row in rows.mapInArrow(count, kind).repartition("part").mapInArrow(add, kind).toLocalIterator():
         found[row.part] += np.frombuffer(row.counts, np.int64)
-    return found.ravel().astype(np.uint32)
+    return found.ravel()
+
+
+def _key_hashes(keys: pa.Array) -> Iterator[np.ndarray]:
+    yield np.array([int.from_bytes(k.as_py()[:8], "little") for k in keys], np.uint64)
 
 
 def _sketch(shingles: np.ndarray) -> bytes:
@@ -139,10 +143,10 @@ class Links:
         return out
 
 
-def _in_cells(members: DataFrame, group: str, block: int) -> DataFrame:
-    """``members`` with ``cell``: groups of over ``block`` rows are cut into blocks of about that size,
-    and each two blocks share a cell. Rows come to a task by cell."""
-    sizes = members.groupBy(group).agg(F.ceil(F.count("*") / block).cast("int").alias("blocks")).where("blocks > 0")
+def _in_cells(members: DataFrame, sizes: DataFrame, group: str, block: int) -> DataFrame:
+    """``members`` with ``cell``: groups of over ``block`` rows (``n`` in ``sizes``) are cut into blocks of
+    about that size, and each two blocks share a cell."""
+    sizes = sizes.select(group, F.ceil(F.col("n") / block).cast("int").alias("blocks"))
     mine = F.pmod(F.xxhash64("key", F.lit(1)), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     return (spread_join(members, sizes, group).withColumn("mine", mine).withColumn("other", other)
@@ -150,13 +154,6 @@ def _in_cells(members: DataFrame, group: str, block: int) -> DataFrame:
             .drop("mine", "other", "blocks"))
 
 
-def spread_join(left: DataFrame, right: DataFrame, column: str) -> DataFrame:
-    """Inner join by a key and its hash. Neither side is dealt by both yet, so Spark deals them anew
-    and can split a key that very many rows have."""
-    deal = F.xxhash64(column).alias("__deal")
-    return left.select("*", deal).join(right.select("*", deal), ["__deal", column]).drop("__deal")
-
-
 def _cell_links(cells: DataFrame, order: list, columns: list[str],
                 find: Callable[[pa.Table], Iterator[tuple[np.ndarray, np.ndarray]]]) -> DataFrame:
     """Links that ``find`` sees between rows of a cell, as ``a, b`` (keys), without those that add nothing."""
@@ -263,34 +260,39 @@ def near_duplicates(docs: DataFrame, list_block: int = 256, family_block: int =
     """
     spark: SparkSession = docs.sparkSession
     docs = docs.select("doc_id", "text")
-    counts = spark.sparkContext.broadcast(shingle_counts(docs))
+    counts = bucket_counts(docs.select("text"), shingle_sets).astype(np.uint32)
     path = scratch_path(spark, "shingles")
-    profiles(docs, counts).write.parquet(path)
+    profiles(docs, spark.sparkContext.broadcast(counts)).write.parquet(path)
     rows = spark.read.parquet(path)
-    classes = (rows.where("size > 0").groupBy("key", "size", "sketch")
-               .agg(F.min("doc_id").alias("doc_id"), F.first("rare").alias("rare")))
-    classes.write.parquet(f"{path}-classes")
+    (rows.where("size > 0").groupBy("key", "size", "sketch")
+     .agg(F.min("doc_id").alias("doc_id"), F.first("rare").alias("rare")).write.parquet(f"{path}-classes"))
     classes = spark.read.parquet(f"{path}-classes")
 
-    places = classes.select("key", "size", F.posexplode("rare").alias("place", "shingle"))
-    shared = places.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select("shingle")
-    lists = spread_join(places, shared, "shingle").withColumn(
-        "left", OF * F.col("size") - (SHARE + OF) * F.col("place"))
-    lists = lists.where(f"left >= {SHARE} * ceil(size * {SHARE} / {OF})")
-    lists = lists.join(classes.select("key", "sketch"), "key")
-    families = components(_cell_links(_in_cells(lists, "shingle", list_block), [F.desc("left"), "key"],
-                                      ["size", "left", "sketch"], _likely))
-
-    @F.arrow_udf("key binary, shingles binary")
-    def whole_sets(texts: pa.Array) -> pa.Array:
-        return pa.array([{"key": _key(s), "shingles": s.tobytes()} for s in shingle_sets(texts)],
-                        pa.struct([("key", pa.binary()), ("shingles", pa.binary())]))
-
-    picked = families.join(classes.select("key", "doc_id"), "key").select(F.col("doc_id").alias("picked")).distinct()
-    sets = (docs.join(picked, docs["doc_id"].eqNullSafe(picked["picked"]), "left_semi")
-            .select(whole_sets("text").alias("s")).select("s.*").dropDuplicates(["key"]))
-    members = families.join(sets, "key")
-    linked = components(_cell_links(_in_cells(members, "component", family_block), ["key"], ["shingles"], _similar))
+    places = classes.select("key", F.posexplode("rare").alias("place", "shingle"))
+    shared = places.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    lists = (_in_cells(places, shared, "shingle", list_block).join(classes.select("key", "size", "sketch"), "key")
+             .withColumn("left", OF * F.col("size") - (SHARE + OF) * F.col("place")))
+    families = components(_cell_links(lists, [F.desc("left"), "key"], ["size", "left", "sketch"], _likely))
+
+    # Only members of families need their whole sets again. Buckets of their keys tell most others apart
+    # where the texts are, so neither the texts nor all sets are moved.
+    wanted = spark.sparkContext.broadcast(bucket_counts(families.select("key"), _key_hashes) > 0)
+
+    def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shift = np.uint64(64 - int(len(wanted.value)).bit_length() + 1)
+        for batch in batches:
+            found = {}
+            for shingles in shingle_sets(batch.column(0)):
+                key = _key(shingles)
+                if key not in found and wanted.value[np.frombuffer(key[:8], np.uint64)[0] >> shift]:
+                    found[key] = shingles.tobytes()
+            yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.binary())],
+                                             ["key", "shingles"])
+
+    sets = docs.select("text").mapInArrow(whole_sets, "key binary, shingles binary").dropDuplicates(["key"])
+    sizes = families.groupBy("component").agg(F.count("*").alias("n"))
+    cells = _in_cells(families, sizes, "component", family_block).join(sets, "key")
+    linked = components(_cell_links(cells, ["key"], ["shingles"], _similar))
 
     least = (linked.join(classes.select("key", "doc_id"), "key").groupBy("component").agg(F.min("doc_id").alias("least")))
     of_class = (classes.select("key", "doc_id").join(spread_join(linked, least, "component").select("key", "least"), "key", "left")
