@@ -25,7 +25,7 @@ from fleethealth.llm.words import BLANK_SEPARATED, mix, word_hashes
 from fleethealth.session import checkpoint_root, scratch_path
 
 _TURN = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
-_SKETCH_BITS = 512
+_SKETCH_BITS = 1024
 #: Sets link from a similarity of 9/10 on: they share at least 9/19 of the sum of their sizes.
 SHARE, OF = 9, 10
 
@@ -49,7 +49,7 @@ def shingle_sets(texts: pa.Array, width: int = 3) -> Iterator[np.ndarray]:
                 yield whole
 
 
-def bucket_counts(rows: DataFrame, hashes: Callable[[pa.Array], Iterator[np.ndarray]], bits: int = 20) -> np.ndarray:
+def bucket_counts(rows: DataFrame, hashes: Callable[[pa.Array], Iterator[np.ndarray]], bits: int = 22) -> np.ndarray:
     """How many of the 64-bit ``hashes`` of a column fall into each of ``2 ** bits`` buckets.
 
     Tasks add up their own counts, then those of a share of the buckets; the result has a fixed size.
@@ -58,7 +58,7 @@ def bucket_counts(rows: DataFrame, hashes: Callable[[pa.Array], Iterator[np.ndar
     schema = pa.schema([("part", pa.int32()), ("counts", pa.binary())])
 
     def table(counts: dict[int, np.ndarray]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pydict({"part": list(counts), "counts": [c.tobytes() for c in counts.values()]}, schema)
+        return pa.RecordBatch.from_pydict({"part": list(counts), "counts": [c.astype(np.uint32).tobytes() for c in counts.values()]}, schema)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, waiting, held = np.zeros(1 << bits, np.int64), [np.zeros(0, np.int64)], 0
@@ -76,14 +76,14 @@ def bucket_counts(rows: DataFrame, hashes: Callable[[pa.Array], Iterator[np.ndar
         total: dict[int, np.ndarray] = {}
         for batch in batches:
             for part, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
-                total[part] = total.get(part, 0) + np.frombuffer(counts.as_buffer(), np.int64)
+                total[part] = total.get(part, np.zeros(size, np.int64)) + np.frombuffer(counts.as_buffer(), np.uint32)
         if total:
             yield table(total)
 
     kind = "part int, counts binary"
     found = np.zeros((parts, size), np.int64)
     for row in rows.mapInArrow(count, kind).repartition("part").mapInArrow(add, kind).toLocalIterator():
-        found[row.part] += np.frombuffer(row.counts, np.int64)
+        found[row.part] += np.frombuffer(row.counts, np.uint32)
     return found.ravel()
 
 
@@ -92,9 +92,9 @@ def _key_hashes(keys: pa.Array) -> Iterator[np.ndarray]:
 
 
 def _sketch(shingles: np.ndarray) -> bytes:
-    """Parity of the number of shingles in each of 512 buckets: two sketches differ in no more bits
+    """Parity of the number of shingles in each of 1024 buckets: two sketches differ in no more bits
     than their sets differ in shingles."""
-    counts = np.bincount((mix(shingles) >> np.uint64(55)).astype(np.int64), minlength=_SKETCH_BITS)
+    counts = np.bincount((mix(shingles) >> np.uint64(54)).astype(np.int64), minlength=_SKETCH_BITS)
     return np.packbits(counts & 1).tobytes()
 
 

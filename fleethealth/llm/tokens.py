@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+from array import array
 from collections.abc import Callable
 from functools import lru_cache
 
@@ -82,10 +83,16 @@ def json_encoder(content: bytes) -> WordwiseEncoder:
 
     def piece(text: str) -> bytes:
         named = text.encode().decode("latin-1").translate(names)
-        return np.array([token.id for token in model.tokenize(named)], "<u4").tobytes()
+        return array("I", [token.id for token in model.tokenize(named)]).tobytes()
 
     pieces = _Known(piece, 800_000)
-    return WordwiseEncoder(lambda text: b"".join(map(pieces.__getitem__, split(text))))
+
+    def encode(text: str) -> bytes:
+        if text[1:].isalpha() and text[0] == " ":
+            return pieces[text]  # a space and letters are one piece
+        return b"".join(map(pieces.__getitem__, split(text)))
+
+    return WordwiseEncoder(encode)
 
 
 @lru_cache(maxsize=1)
