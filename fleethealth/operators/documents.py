@@ -10,7 +10,9 @@ the pipeline runs end to end and a model can be plugged in later.
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -28,60 +30,33 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Generator = Callable[[pd.Series], pd.Series]
 
-# Machine manual sections: (manual type, title).
-MANUAL_TEMPLATES = (
-    ("Installation", "Installation & Commissioning Guide"),
-    ("Operation", "Operating Manual & Procedures"),
-    ("Troubleshooting", "Troubleshooting & Diagnostics Guide"),
-    ("Preventive_Maintenance", "Preventive Maintenance Schedule"),
-    ("Parts_Diagram", "Parts List & Bill of Materials"),
-    ("Calibration", "Sensor Calibration Procedures"),
-    ("Lubrication", "Lubrication Chart & Schedule"),
-    ("Electrical", "Electrical Schematics & Wiring"),
-    ("Decommission", "Decommissioning & Disposal Procedure"),
-    ("Warranty", "Warranty Terms & Service Intervals"),
-)
-
-# Technician field-note kinds, in their numbering order.
-NOTE_TYPES = (
-    "Repair Log", "Inspection Report", "Shift Handover Note", "Vibration Analysis",
-    "Oil Sample Results", "Thermal Scan Report", "Bearing Replacement Log", "Alignment Check",
-    "Pressure Test Results", "Emergency Repair Log",
-)
+@dataclass(frozen=True)
+class DocumentSet:
+    """One kind of document: a request is made for every subject and topic.
 
-# Safety bulletin topics: (topic, severity).
-SAFETY_TOPICS = (
-    ("Lockout/Tagout (LOTO) Procedure", "CRITICAL"),
-    ("Confined Space Entry Protocol", "CRITICAL"),
-    ("Hot Work Permit Requirements", "WARNING"),
-    ("Electrical Safety & Arc Flash", "CRITICAL"),
-    ("Fall Protection Requirements", "WARNING"),
-    ("Chemical Handling & MSDS", "INFO"),
-)
+    Subjects are equipment types, or sampled assets if ``per_asset``. Topics are (name, severity).
+    """
 
-# Spare-part catalogue categories: (category, part-number prefix).
-PART_CATEGORIES = (
-    ("Bearings & Seals", "SKF"), ("Belts & Chains", "GATES"),
-    ("Filters & Elements", "DONALDSON"), ("Hydraulic Components", "PARKER"),
-    ("Electrical Components", "ABB"), ("Gaskets & O-Rings", "GARLOCK"),
-    ("Fasteners & Hardware", "HILTI"), ("Lubricants & Fluids", "SHELL"),
-    ("Sensors & Instruments", "FLUKE"), ("Motor & Drive Parts", "SIEMENS"),
-    ("Valves & Fittings", "SWAGELOK"), ("Cooling System Parts", "GRUNDFOS"),
-    ("Pneumatic Components", "FESTO"), ("Coupling & Alignment", "REXNORD"),
-    ("Safety Devices", "HONEYWELL"), ("Wear Parts & Liners", "METSO"),
-    ("Vibration Dampeners", "LORD"), ("Control System Parts", "SCHNEIDER"),
-    ("Thermal Management", "WATLOW"), ("Structural Components", "TIMKEN"),
+    prefix: str
+    category: str
+    topics: tuple[tuple[str, str | None], ...]
+    task: str
+    author: str | None = None
+    per_asset: bool = False
+
+
+#: A small set to start with; pass your own to cover what your plant documents.
+DOCUMENT_SETS = (
+    DocumentSet("MAN", "Machine_Manual", (("Daily checks", None), ("Finding faults", None), ("Removal and refitting", None)),
+                "Explain this task to a mechanic who is new to the machine, one step at a time.", "Documentation"),
+    DocumentSet("FN", "Field_Note", (("Visit record", "INFO"), ("Open defects", "WARNING")),
+                "Record what was seen, what was done and what is left to do.", per_asset=True),
+    DocumentSet("SAF", "Safety_Bulletin", (("Safe isolation", "CRITICAL"), ("Working nearby", "WARNING")),
+                "Say what can hurt people here and how they stay safe.", "Safety"),
+    DocumentSet("SP", "Spare_Parts", (("Wearing parts", None), ("Sensors", None)),
+                "List the parts to keep in stock and when to order more.", "Stores"),
 )
 
-# Authors recorded on generated documents, per category.
-CATEGORY_AUTHORS = {
-    "Machine_Manual": "OEM Technical Publications",
-    "Safety_Bulletin": "EHS Department",
-    "Spare_Parts": "Procurement Department",
-}
-
-DASH = " — "  # separator between subject and template in titles
-
 
 def doc_id(prefix: str, n: Column) -> Column:
     """``PREFIX-0001``: zero-padded to four digits, wider numbers kept whole."""
@@ -89,41 +64,6 @@ def doc_id(prefix: str, n: Column) -> Column:
     return F.concat(F.lit(f"{prefix}-"), F.when(F.length(s) >= 4, s).otherwise(F.lpad(s, 4, "0")))
 
 
-def _templates(rows: tuple, names: tuple[str, ...]) -> Column:
-    """A literal array of template structs, with its position as ``t_idx``."""
-    return F.array(*[F.struct(F.lit(i).alias("t_idx"),
-                              *[F.lit(v).alias(n) for v, n in zip(r, names)])
-                     for i, r in enumerate(rows)])
-
-
-def _expand(subjects: DataFrame, templates: Column, order: list[Column], prefix: str,
-            category: str) -> DataFrame:
-    """Each subject row times each template, numbered 1.. by ``order`` into doc ids."""
-    ex = subjects.withColumn("t", F.explode(templates)).select("*", "t.*").drop("t")
-    numbered = with_ordinal(ex, order, name="n", start=1)
-    return numbered.withColumn("doc_id", doc_id(prefix, F.col("n"))).withColumn(
-        "category", F.lit(category))
-
-
-def manual_requests(equipment: DataFrame) -> DataFrame:
-    types = registry(equipment).filter(F.col("equipment_type").isNotNull()) \
-        .select("equipment_type").distinct()
-    r = _expand(types, _templates(MANUAL_TEMPLATES, ("manual_type", "manual_title")),
-                [F.asc("equipment_type"), F.asc("manual_type")], "MAN", "Machine_Manual")
-    prompt = F.concat(
-        F.lit("Write a "), F.col("manual_type"), F.lit(" manual section for industrial "),
-        F.col("equipment_type"),
-        F.lit(" equipment with measurements, tolerances, part numbers, safety warnings, tools "
-              "and step-by-step procedures. Alarm limits: vibration under 6.0 mm/s, "
-              "temperature under 85 C, pressure 2 to 12 bar, current under 50 A. "
-              "800 to 1500 characters of plain text."))
-    return r.select("doc_id", F.concat(F.col("equipment_type"), F.lit(DASH), F.col("manual_title"))
-                    .alias("title"), "category", "equipment_type",
-                    F.lit(None).cast("string").alias("equipment_id"), prompt.alias("prompt"),
-                    F.lit(None).cast("string").alias("severity"),
-                    F.lit(None).cast("string").alias("part_prefix"))
-
-
 def sample_field_note_assets(equipment: DataFrame, n: int = 20, seed: int = 42) -> DataFrame:
     """``n`` distinct registered assets in a random order fixed by the ids and seed."""
     ids = registry(equipment).select("equipment_id", "equipment_type")
@@ -132,67 +72,39 @@ def sample_field_note_assets(equipment: DataFrame, n: int = 20, seed: int = 42)
                     "equipment_type")
 
 
-def field_note_requests(equipment: DataFrame, n_assets: int = 20, seed: int = 42) -> DataFrame:
-    picked = sample_field_note_assets(equipment, n_assets, seed)
-    names = registry(equipment).select("equipment_id", "equipment_name")
-    subj = picked.join(names, "equipment_id")
-    r = _expand(subj, _templates(tuple((t,) for t in NOTE_TYPES), ("note_type",)),
-                [F.asc("ordinal"), F.asc("t_idx")], "FN", "Field_Note")
-    prompt = F.concat(
-        F.lit("Write a technician field note ("), F.col("note_type"), F.lit(") for "),
-        F.col("equipment_name"), F.lit(" (id "), F.col("equipment_id"), F.lit(", type "),
-        F.col("equipment_type"),
-        F.lit(") in informal shop language with sensor readings, part numbers, date, initials "
-              "and observations. 400 to 900 characters of plain text."))
-    return r.select("doc_id", F.concat(F.col("equipment_name"), F.lit(DASH), F.col("note_type"))
-                    .alias("title"), "category", "equipment_type", "equipment_id",
-                    prompt.alias("prompt"), F.lit(None).cast("string").alias("severity"),
-                    F.lit(None).cast("string").alias("part_prefix"))
-
-
-def safety_requests(equipment: DataFrame) -> DataFrame:
-    types = registry(equipment).filter(F.col("equipment_type").isNotNull()) \
-        .select("equipment_type").distinct()
-    r = _expand(types, _templates(SAFETY_TOPICS, ("topic", "sev")),
-                [F.asc("equipment_type"), F.asc("topic")], "SAF", "Safety_Bulletin")
-    prompt = F.concat(
-        F.lit("Write an industrial safety bulletin on "), F.col("topic"), F.lit(" for "),
-        F.col("equipment_type"),
-        F.lit(" equipment: regulatory references, hazards, protective equipment, procedure, "
-              "emergency contacts and consequences, with WARNING/CAUTION/DANGER markers. "
-              "600 to 1200 characters of plain text."))
-    return r.select("doc_id", F.concat(F.col("equipment_type"), F.lit(DASH), F.col("topic"))
-                    .alias("title"), "category", "equipment_type",
-                    F.lit(None).cast("string").alias("equipment_id"), prompt.alias("prompt"),
-                    F.col("sev").alias("severity"),
-                    F.lit(None).cast("string").alias("part_prefix"))
-
-
-def parts_requests(equipment: DataFrame) -> DataFrame:
-    types = registry(equipment).filter(F.col("equipment_type").isNotNull()) \
-        .select("equipment_type").distinct()
-    r = _expand(types, _templates(PART_CATEGORIES, ("part_cat", "part_prefix")),
-                [F.asc("equipment_type"), F.asc("part_cat")], "SP", "Spare_Parts")
-    prompt = F.concat(
-        F.lit("Write a spare-parts catalogue entry for "), F.col("part_cat"),
-        F.lit(" used in industrial "), F.col("equipment_type"), F.lit(": 3 to 5 part numbers ("),
-        F.col("part_prefix"),
-        F.lit("-XXXXX), descriptions, compatible models, cost, lead time, minimum stock, "
-              "supplier and alternatives. 500 to 1000 characters of plain text."))
-    return r.select("doc_id", F.concat(F.col("equipment_type"), F.lit(DASH), F.col("part_cat"))
-                    .alias("title"), "category", "equipment_type",
-                    F.lit(None).cast("string").alias("equipment_id"), prompt.alias("prompt"),
-                    F.lit(None).cast("string").alias("severity"), "part_prefix")
-
-
-def document_requests(equipment: DataFrame, n_field_assets: int = 20, seed: int = 42) -> DataFrame:
-    """All four request sets: manuals, field notes, safety bulletins and parts entries."""
-    parts = [manual_requests(equipment), field_note_requests(equipment, n_field_assets, seed),
-             safety_requests(equipment), parts_requests(equipment)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def alarm_limits(sensor_limits: DataFrame) -> Column:
+    """The alarm bands as one line of text, for prompts; the table has a row for each property."""
+    band = F.concat_ws(" ", "property_name", F.col("alarm_low").cast("string"), F.lit("to"),
+                       F.col("alarm_high").cast("string"), "unit")
+    return sensor_limits.agg(F.array_join(F.sort_array(F.collect_list(band)), "; ")).scalar()
+
+
+def _requests(equipment: DataFrame, kind: DocumentSet, limits: Column, n_assets: int, seed: int) -> DataFrame:
+    if kind.per_asset:
+        names = registry(equipment).select("equipment_id", "equipment_name")
+        subjects = (sample_field_note_assets(equipment, n_assets, seed).join(names, "equipment_id")
+                    .withColumn("subject", F.coalesce("equipment_name", "equipment_id")))
+    else:
+        subjects = (registry(equipment).filter(F.col("equipment_type").isNotNull()).select("equipment_type").distinct()
+                    .select(F.lit(0).alias("ordinal"), F.lit(None).cast("string").alias("equipment_id"),
+                            "equipment_type", F.col("equipment_type").alias("subject")))
+    topics = F.array(*[F.struct(F.lit(k).alias("k"), F.lit(name).alias("topic"),
+                                F.lit(severity).cast("string").alias("severity"))
+                       for k, (name, severity) in enumerate(kind.topics)])
+    rows = with_ordinal(subjects.select("*", F.inline(topics)), [F.asc("ordinal"), F.asc("subject"), F.asc("k")],
+                        name="n", start=1)
+    title = F.concat_ws(": ", "subject", "topic")
+    return rows.select(doc_id(kind.prefix, F.col("n")).alias("doc_id"), title.alias("title"),
+                       F.lit(kind.category).alias("category"), "equipment_type", "equipment_id",
+                       F.concat_ws("\n", title, F.lit(kind.task), F.concat(F.lit("Alarm limits: "), limits)).alias("prompt"),
+                       "severity", F.lit(kind.author).cast("string").alias("author"))
+
+
+def document_requests(equipment: DataFrame, sensor_limits: DataFrame, sets: Sequence[DocumentSet] = DOCUMENT_SETS,
+                      n_field_assets: int = 20, seed: int = 42) -> DataFrame:
+    """A numbered request for every subject and topic of each document set."""
+    limits = alarm_limits(sensor_limits)
+    return reduce(DataFrame.unionByName, [_requests(equipment, kind, limits, n_field_assets, seed) for kind in sets])
 
 
 def draft_generator(prompts: pd.Series) -> pd.Series:
@@ -214,36 +126,21 @@ def generate_text(df: DataFrame, prompt_col: str, generator: Generator | None =
     return df.mapInPandas(run, schema)
 
 
-def generate_documents(equipment: DataFrame, as_of, generator: Generator | None = None,
-                       n_field_assets: int = 20, seed: int = 42) -> DataFrame:
+def generate_documents(requests: DataFrame, as_of, generator: Generator | None = None) -> DataFrame:
     """Generated documents in the documents-table layout, ready to append."""
-    req = document_requests(equipment, n_field_assets, seed)
-    gen = generate_text(req, "prompt", generator, "content")
-    author = F.col("category")
-    for cat, name in CATEGORY_AUTHORS.items():
-        author = F.when(F.col("category") == cat, F.lit(name)).otherwise(author)
-    author = F.when(F.col("category").isin(*CATEGORY_AUTHORS), author)
-    part = F.when(F.col("part_prefix").isNotNull(), F.concat(
-        F.col("part_prefix"), F.lit("-"),
-        X.seeded_int(F.col("doc_id"), seed, 10000, 99999, "part").cast("string")))
-    return gen.select(
+    return generate_text(requests, "prompt", generator, "content").select(
         "doc_id", "title", "category", "equipment_type", "content",
-        X.as_of_literal(as_of).alias("last_updated"), "equipment_id", author.alias("author"),
-        X.as_of_date(as_of).alias("doc_date"), "severity", part.alias("part_number"))
-
+        X.as_of_literal(as_of).alias("last_updated"), "equipment_id", "author",
+        X.as_of_date(as_of).alias("doc_date"), "severity", F.lit(None).cast("string").alias("part_number"))
 
-WORK_ORDER_INSTRUCTION = (
-    "You are a maintenance dispatcher. From the equipment context below, write a concise "
-    "Markdown work order with the sections Summary, Recommended Action, Parts List (with rough "
-    "quantities), Required Skills, Estimated Time and Safety Notes, in under 200 words.")
 
 WORK_ORDER_SECTIONS = ("Summary", "Recommended Action", "Parts List", "Required Skills",
                        "Estimated Time", "Safety Notes")
 
 
 def work_order_prompt(context: Column) -> Column:
-    return F.concat(F.lit(WORK_ORDER_INSTRUCTION + "\n\n<context>\n"), context,
-                    F.lit("\n</context>"))
+    """Asks for one Markdown section after the other, on the asset described below."""
+    return F.concat(F.lit("Headings: " + ", ".join(WORK_ORDER_SECTIONS) + ". Fill them in for this asset.\n\n"), context)
 
 
 def draft_work_order(context: Column) -> Column:

@@ -198,7 +198,7 @@ def critical_equipment(fleet: DataFrame, below: int = 20) -> DataFrame:
         "equipment_id", "equipment_name", "status", "health_score")
 
 
-DEFAULT_ALERT_SUBJECT = "CRITICAL: Equipment Health Alert - Predictive Maintenance"
+DEFAULT_ALERT_SUBJECT = "CRITICAL: Equipment Health Alert"
 
 
 def critical_alert(critical: DataFrame, subject: str = DEFAULT_ALERT_SUBJECT) -> DataFrame:

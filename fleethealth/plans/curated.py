@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,18 +76,20 @@ def refresh_curated_job(spark: SparkSession, root: str) -> DataFrame:
 def health_stream_job(spark: SparkSession, root: str) -> DataFrame:
     """Run the current-health stream over the realtime table's files, then read health.
 
-    The table folder is read as a file stream restricted to the realtime
-    table's files; the run processes everything present and stops.
+    The run processes everything present and stops. Health is worked out with
+    the registry as it is when read.
     """
-    stream = (spark.readStream.schema(schemas.SENSOR_READINGS_REALTIME)
-              .option("pathGlobFilter", "sensor_readings_realtime*.parquet")
-              .option("maxFilesPerTrigger", "1").parquet(root))
-    state_path, health_path = scratch_path(spark, "health-state"), scratch_path(spark, "health")
-    equipment = Tables(spark, root).equipment
-    q = HS.health_stream(stream, state_path, scratch_path(spark, "health-checkpoint"),
-                         available_now=True, equipment=equipment, health_path=health_path)
+    table = f"{root.rstrip('/')}/sensor_readings_realtime.parquet"
+    files = spark.readStream.schema(schemas.SENSOR_READINGS_REALTIME).option("maxFilesPerTrigger", "1")
+    path = spark._jvm.org.apache.hadoop.fs.Path(table)
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        stream = files.parquet(table)
+    else:  # a stream reads folders only, so a table of one file is picked from the folder around it
+        stream = files.option("pathGlobFilter", "sensor_readings_realtime.parquet").parquet(root)
+    state_path = scratch_path(spark, "health-state")
+    q = HS.health_stream(stream, state_path, scratch_path(spark, "health-checkpoint"), available_now=True)
     q.awaitTermination()
-    return HS.written_health(spark, health_path)
+    return HS.current_health(spark, state_path, Tables(spark, root).equipment)
 
 
 def alert_outbox_job(spark: SparkSession, root: str, triggers: int = 1,
@@ -111,6 +114,8 @@ def alert_outbox_job(spark: SparkSession, root: str, triggers: int = 1,
         raise q.exception()
     try:
         return AL.read_outbox(spark, outbox)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":  # no alert has been written yet
+            raise
         return spark.createDataFrame([], "evaluated_at timestamp_ntz, subject string, "
                                          "message string, n_assets bigint, batch_id int")

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from fleethealth import schemas
 from fleethealth.operators import documents as D
 from fleethealth.plans import fleet as FL
+from fleethealth.session import scratch_path
 from fleethealth.sources.sinks import add_missing_columns
 from fleethealth.sources.tables import Tables
 
 
 def document_requests(spark: SparkSession, root: str) -> DataFrame:
-    return D.document_requests(Tables(spark, root).equipment)
+    tables = Tables(spark, root)
+    return D.document_requests(tables.equipment, tables.sensor_limits)
 
 
 def sample_field_note_assets(spark: SparkSession, root: str) -> DataFrame:
@@ -21,7 +23,11 @@ def sample_field_note_assets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def generate_documents(spark: SparkSession, root: str) -> DataFrame:
-    return D.generate_documents(Tables(spark, root).equipment, FL.AS_OF)
+    """The documents table with the generated sets appended, in a new folder below the checkpoint root."""
+    target = scratch_path(spark, "documents")
+    upgrade_doc_schema(spark, root).write.parquet(target)
+    D.generate_documents(document_requests(spark, root), FL.AS_OF).write.mode("append").parquet(target)
+    return spark.read.parquet(target)
 
 
 NEEDS_WORK = ("CRITICAL", "WARNING", "OFFLINE")

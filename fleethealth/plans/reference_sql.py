@@ -287,7 +287,7 @@ WHERE health_score < 20 AND status IN ('CRITICAL', 'OFFLINE')""")
 
 CRITICAL_ALERT = _with(FLEET_CTE, """, crit AS (
   SELECT * FROM fh WHERE health_score < 20 AND status IN ('CRITICAL', 'OFFLINE'))
-SELECT 'CRITICAL: Equipment Health Alert - Predictive Maintenance' AS subject,
+SELECT 'CRITICAL: Equipment Health Alert' AS subject,
   coalesce(string_agg(equipment_name || ' (health ' || CAST(health_score AS INTEGER) || ', '
                       || status || ')', ', ' ORDER BY health_score, equipment_id), '')
     AS message,

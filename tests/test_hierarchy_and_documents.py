@@ -70,14 +70,20 @@ def test_hierarchy_counts_add_up(spark, data_dir):
         assert n == sum(r.n_assets for r in rows if r.level == "line" and r.plant_name == p)
 
 
-def test_document_requests_have_416_unique_ids(spark):
-    eq = _equipment(spark, 120, types=("PUMP", "CRANE", "CONVEYOR", "COMPRESSOR", "GENERATOR",
-                                       "REEFER_UNIT"))
-    req = D.document_requests(eq)
-    assert req.count() == 416 and req.select("doc_id").distinct().count() == 416
-    counts = dict(req.groupBy("category").count().collect())
-    assert counts == {"Machine_Manual": 60, "Field_Note": 200, "Safety_Bulletin": 36,
-                      "Spare_Parts": 120}
+def test_each_subject_and_topic_gets_one_request(spark):
+    types = ("PUMP", "CRANE", "CONVEYOR", "COMPRESSOR", "GENERATOR", "REEFER_UNIT")
+    limits = spark.createDataFrame([("rpm", 0, 9, "1/min")], "property_name string, alarm_low int, alarm_high int, unit string")
+    req = D.document_requests(_equipment(spark, 120, types=types), limits).toPandas()
+    assert req["doc_id"].is_unique and req["prompt"].str.contains("rpm 0 to 9 1/min").all()
+    assert req["category"].value_counts().to_dict() == {
+        kind.category: len(kind.topics) * (20 if kind.per_asset else 6) for kind in D.DOCUMENT_SETS}
+
+
+def test_generated_documents_are_appended_to_the_table(spark, data_dir):
+    from fleethealth.plans import documents as jobs
+    root = os.path.join(data_dir, "sf0.001")
+    before = spark.read.parquet(f"{root}/maintenance_docs.parquet").count()
+    assert jobs.generate_documents(spark, root).count() == before + jobs.document_requests(spark, root).count()
 
 
 def test_field_note_sample_is_stable(spark):
@@ -104,7 +110,7 @@ def test_work_orders_have_all_sections(spark, data_dir):
     assert len(rows) == need.join(placed, "equipment_id").count() > 0
     for r in rows:
         assert all(f"## {s}" in r.work_order for s in WORK_ORDER_SECTIONS)
-        assert "<context>" in r.prompt
+        assert "Asset: " in r.prompt
 
 
 def test_dashboard_spec_builds_every_visual(spark, data_dir):

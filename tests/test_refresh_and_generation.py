@@ -14,7 +14,6 @@ import pytest
 
 from fleethealth.operators import documents as doc_ops
 from fleethealth.plans import curated, documents, fleet
-from fleethealth.sources.tables import Tables
 
 FOLDERS = ["sf0.001", "odd"]
 
@@ -51,13 +50,13 @@ def test_refresh_twice_gives_the_same_tables(spark, data_dir, tmp_path):
 
 def test_generated_documents_cover_every_request_once(spark, data_dir):
     root = os.path.join(data_dir, "odd")
-    equipment = Tables(spark, root).equipment
-    requests = documents.document_requests(spark, root).toPandas()
+    asked = documents.document_requests(spark, root)
+    requests = asked.toPandas()
 
     def echo(prompts: pd.Series) -> pd.Series:  # a stand-in generator made up for the test
         return "text for: " + prompts.str.slice(0, 40)
 
-    docs = doc_ops.generate_documents(equipment, fleet.AS_OF, generator=echo).toPandas()
+    docs = doc_ops.generate_documents(asked, fleet.AS_OF, generator=echo).toPandas()
     assert len(docs) == len(requests)
     assert docs["doc_id"].is_unique
     assert set(docs["doc_id"]) == set(requests["doc_id"])
