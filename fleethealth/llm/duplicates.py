@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from fleethealth.llm.joins import spread_join
 from fleethealth.llm.words import BLANK_SEPARATED, mix, word_hashes
-from fleethealth.session import checkpoint_root, scratch_path
+from fleethealth.session import scratch_path
 
 _TURN = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 _SKETCH_BITS = 1024
@@ -232,21 +232,28 @@ def components(links: DataFrame) -> DataFrame:
     """``key, component`` for every end of ``links`` (``a``, ``b``): the smallest key that links lead to.
 
     In turns, every key's larger neighbours and its smaller ones are linked to its smallest neighbour,
-    until nothing changes. Each turn is checkpointed, so that lost executors cost little.
+    until nothing changes. The links of each turn are written, so that lost executors cost little.
     """
-    checkpoint_root(links.sparkSession)
+    spark = links.sparkSession
+    path = scratch_path(spark, "links")
     ends = lambda rows: rows.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
-    state = lambda rows: rows.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
-    links = ends(links).checkpoint()
-    before, now = None, state(links)
+
+    def stored(rows: DataFrame, turn: int) -> tuple[DataFrame, tuple]:
+        rows.write.parquet(f"{path}/{turn}")
+        rows = spark.read.parquet(f"{path}/{turn}")
+        return rows, rows.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
+
+    links, now = stored(ends(links), 0)
+    before, turn = None, 0
     while now != before:
         both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
         links = ends(spread_join(both.where("b > a"), least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")))
         least = links.groupBy("a").agg(F.min("b").alias("least"))
         links = ends(spread_join(links, least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-                     .unionAll(least.select("a", F.col("least").alias("b")))).checkpoint()
-        before, now = now, state(links)
+                     .unionAll(least.select("a", F.col("least").alias("b"))))
+        turn += 1
+        before, (links, now) = now, stored(links, turn)
     return links.select(F.col("a").alias("key"), F.col("b").alias("component")).unionAll(
         links.select("b", "b").distinct())
 
