@@ -14,9 +14,11 @@ returns only the links that connect classes for the first time.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -122,25 +124,33 @@ def profiles(docs: DataFrame, counts) -> DataFrame:
 
 
 class Links:
-    """Connects numbers; tells which links were new."""
+    """Connects numbers; ``top`` holds the smallest number that each one's links lead to."""
 
     def __init__(self, n: int):
-        self.above = list(range(n))
-
-    def top(self, x: int) -> int:
-        above = self.above
-        while above[x] != x:
-            above[x] = x = above[above[x]]
-        return x
-
-    def new(self, pairs: Iterator[tuple[int, int]]) -> list[tuple[int, int]]:
-        out = []
-        for a, b in pairs:
-            x, y = self.top(a), self.top(b)
+        self.top = np.arange(n)
+
+    def new(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Adds links and returns those that connect what was apart."""
+        apart = self.top[a] != self.top[b]
+        a, b = a[apart], b[apart]
+        if not len(a):
+            return a, b
+        above, fresh = self.top.tolist(), []
+
+        def highest(x: int) -> int:
+            while above[x] != x:
+                above[x] = x = above[above[x]]
+            return x
+
+        for k, (x, y) in enumerate(zip(a.tolist(), b.tolist())):
+            x, y = highest(x), highest(y)
             if x != y:
-                self.above[max(x, y)] = min(x, y)
-                out.append((a, b))
-        return out
+                above[max(x, y)] = min(x, y)
+                fresh.append(k)
+        self.top = np.array(above)
+        while (self.top[self.top] != self.top).any():
+            self.top = self.top[self.top]
+        return a[fresh], b[fresh]
 
 
 def _in_cells(members: DataFrame, sizes: DataFrame, group: str, block: int) -> DataFrame:
@@ -155,7 +165,7 @@ def _in_cells(members: DataFrame, sizes: DataFrame, group: str, block: int) -> D
 
 
 def _cell_links(cells: DataFrame, order: list, columns: list[str],
-                find: Callable[[pa.Table], Iterator[tuple[np.ndarray, np.ndarray]]]) -> DataFrame:
+                find: Callable[[pa.Table, np.ndarray, Links], Iterator[tuple[np.ndarray, np.ndarray]]]) -> DataFrame:
     """Links that ``find`` sees between rows of a cell, as ``a, b`` (keys), without those that add nothing."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def links(table: pa.Table) -> pa.RecordBatch:
@@ -164,9 +174,9 @@ def _cell_links(cells: DataFrame, order: list, columns: list[str],
                 keys = keys.combine_chunks()
             numbers = keys.indices.to_numpy()
             forest = Links(len(keys.dictionary))
-            new = [p for a, b in find(table) for p in forest.new(zip(numbers[a].tolist(), numbers[b].tolist()))]
-            ends = np.array(new, np.int64).reshape(-1, 2)
-            return pa.RecordBatch.from_arrays([keys.dictionary.take(pa.array(x)) for x in ends.T], ["a", "b"])
+            new = [forest.new(numbers[a], numbers[b]) for a, b in find(table, numbers, forest)]
+            ends = [np.concatenate([np.zeros(0, np.int64), *side]) for side in zip(*new)] or [np.zeros(0, np.int64)] * 2
+            return pa.RecordBatch.from_arrays([keys.dictionary.take(pa.array(x)) for x in ends], ["a", "b"])
 
         rest = None
         for batch in batches:
@@ -184,8 +194,11 @@ def _cell_links(cells: DataFrame, order: list, columns: list[str],
             .mapInArrow(run, "a binary, b binary"))
 
 
-def _likely(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of a list whose places and sketches allow the similarity asked for."""
+def _likely(table: pa.Table, numbers: np.ndarray, forest: Links) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of a list whose places and sketches allow the similarity asked for.
+
+    Sets that earlier pairs have put into one family are not compared again.
+    """
     cell, size, left = (table.column(c).to_numpy() for c in ("cell", "size", "left"))
     sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint64).reshape(len(cell), -1)
     at, step = np.arange(len(cell)), 1
@@ -194,7 +207,7 @@ def _likely(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         # Lists are in falling order of what is left: once it is too little, all further sets are skipped.
         at = at[(cell[at + step] == cell[at]) & (left[at + step] >= SHARE * size[at])]
         a, b = at, at + step
-        fine = left[a] >= SHARE * size[b]
+        fine = (left[a] >= SHARE * size[b]) & (forest.top[numbers[a]] != forest.top[numbers[b]])
         a, b = a[fine], b[fine]
         apart = np.bitwise_count(sketch[a] ^ sketch[b]).sum(1, dtype=np.int64)
         fine = (SHARE + OF) * apart <= (OF - SHARE) * (size[a] + size[b])
@@ -202,7 +215,7 @@ def _likely(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         step += 1
 
 
-def _similar(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _similar(table: pa.Table, numbers: np.ndarray, forest: Links) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of a family's cell that are as similar as asked, by their differences to the first set."""
     cell = table.column("cell").to_numpy()
     starts = np.flatnonzero(np.r_[True, cell[1:] != cell[:-1]])
@@ -225,40 +238,75 @@ def _similar(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
                 both += has @ has.T
         differ = own[:, None] + own[None, :] - 2 * both
         a, b = np.nonzero(np.triu((SHARE + OF) * differ <= (OF - SHARE) * (sizes[:, None] + sizes[None, :]), 1))
-        yield a + first, b + first
+        for some in (a == 0, a > 0):  # links with the pivot leave few others to add
+            yield a[some] + first, b[some] + first
+
+
+def _joined_up(links: DataFrame, most: int = 1 << 20) -> DataFrame:
+    """``links`` with every key linked straight to the smallest that its links lead to within the same
+    ``most`` links of a task."""
+    def joined(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.Table.from_batches(batches)
+        keys = pc.unique(pa.chunked_array([*table.column("a").chunks, *table.column("b").chunks]))
+        keys = keys.take(pc.sort_indices(keys))
+        forest = Links(len(keys))
+        forest.new(*(pc.index_in(table.column(c), keys).to_numpy() for c in ("a", "b")))
+        low = np.flatnonzero(forest.top != np.arange(len(keys)))
+        return pa.RecordBatch.from_arrays([keys.take(pa.array(x)) for x in (low, forest.top[low])], ["a", "b"])
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n = [], 0
+        for batch in batches:
+            held.append(batch)
+            n += len(batch)
+            if n >= most:
+                yield joined(held)
+                held, n = [], 0
+        if held:
+            yield joined(held)
+
+    return links.select("a", "b").mapInArrow(run, "a binary, b binary")
 
-def components(links: DataFrame) -> DataFrame:
+
+def components(links: DataFrame, most: int = 1 << 20) -> DataFrame:
     """``key, component`` for every end of ``links`` (``a``, ``b``): the smallest key that links lead to.
 
-    In turns, every key's larger neighbours and its smaller ones are linked to its smallest neighbour,
-    until nothing changes. The links of each turn are written, so that lost executors cost little.
+    Tasks first join up the links that they read; as these are stored in fewer files, the second pass
+    sees more of them together. What still spans tasks goes on in turns: every key's larger neighbours
+    and its smaller ones are linked to its smallest neighbour, until each key has one link, to a key
+    without any. Every step is written, so that lost executors cost little.
     """
     spark = links.sparkSession
     path = scratch_path(spark, "links")
+    steps = count()
     ends = lambda rows: rows.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
 
-    def stored(rows: DataFrame, turn: int) -> tuple[DataFrame, tuple]:
-        rows.write.parquet(f"{path}/{turn}")
-        rows = spark.read.parquet(f"{path}/{turn}")
-        return rows, rows.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
-
-    links, now = stored(ends(links), 0)
-    before, turn = None, 0
-    while now != before:
+    def stored(rows: DataFrame) -> DataFrame:
+        step = f"{path}/{next(steps)}"
+        rows.write.parquet(step)
+        return spark.read.parquet(step)
+
+    def unfinished(rows: DataFrame) -> int:
+        roles = rows.select(F.col("a").alias("key"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionAll(
+            rows.select("b", F.lit(0), F.lit(1)))
+        return roles.groupBy("key").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1").count()
+
+    links = stored(links)
+    while True:
+        links = stored(_joined_up(stored(_joined_up(links, most)), most))
+        if not unfinished(links):
+            break
         both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
-        links = ends(spread_join(both.where("b > a"), least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")))
+        links = stored(ends(spread_join(both.where("b > a"), least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))))
         least = links.groupBy("a").agg(F.min("b").alias("least"))
-        links = ends(spread_join(links, least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-                     .unionAll(least.select("a", F.col("least").alias("b"))))
-        turn += 1
-        before, (links, now) = now, stored(links, turn)
+        links = stored(ends(spread_join(links, least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+                            .unionAll(least.select("a", F.col("least").alias("b")))))
     return links.select(F.col("a").alias("key"), F.col("b").alias("component")).unionAll(
         links.select("b", "b").distinct())
 
 
-def near_duplicates(docs: DataFrame, list_block: int = 256, family_block: int = 128) -> DataFrame:
+def near_duplicates(docs: DataFrame, list_block: int = 2048, family_block: int = 512) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` (the smallest id that links lead to) of every row.
 
     Documents link when their sets of three-word shingles have a Jaccard similarity of 0.9 or more.
