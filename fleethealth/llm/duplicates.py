@@ -57,34 +57,44 @@ def bucket_counts(rows: DataFrame, hashes: Callable[[pa.Array], Iterator[np.ndar
     Tasks add up their own counts, then those of a share of the buckets; the result has a fixed size.
     """
     parts, size = 64, (1 << bits) // 64
-    schema = pa.schema([("part", pa.int32()), ("counts", pa.binary())])
-
-    def table(counts: dict[int, np.ndarray]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pydict({"part": list(counts), "counts": [c.astype(np.uint32).tobytes() for c in counts.values()]}, schema)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, waiting, held = np.zeros(1 << bits, np.int64), [np.zeros(0, np.int64)], 0
+        total, waiting, held = np.zeros(1 << bits, np.uint32), [], 0
+
+        def add_waiting() -> None:
+            buckets, times = np.unique(np.concatenate([np.zeros(0, np.uint32), *waiting]), return_counts=True)
+            total[buckets] += times.astype(np.uint32)
+
         for batch in batches:
             for found in hashes(batch.column(0)):
-                waiting.append((found >> np.uint64(64 - bits)).astype(np.int64))
+                waiting.append((found >> np.uint64(64 - bits)).astype(np.uint32))
                 held += len(found)
                 if held > 1 << 22:
-                    total += np.bincount(np.concatenate(waiting), minlength=1 << bits)
-                    waiting, held = [np.zeros(0, np.int64)], 0
-        total += np.bincount(np.concatenate(waiting), minlength=1 << bits)
-        yield table({k: total[k * size:(k + 1) * size] for k in range(parts)})
+                    add_waiting()
+                    waiting, held = [], 0
+        add_waiting()
+        # Small tasks meet few buckets, so only those that they meet are sent on.
+        met = np.flatnonzero(total)
+        bounds = np.searchsorted(met, np.arange(parts + 1) * size)
+        for part, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
+            if a < b:
+                places, times = (met[a:b] - part * size).astype(np.uint32), total[met[a:b]]
+                yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "places": [places.tobytes()],
+                                                  "times": [times.tobytes()]})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[int, np.ndarray] = {}
         for batch in batches:
-            for part, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
-                total[part] = total.get(part, np.zeros(size, np.int64)) + np.frombuffer(counts.as_buffer(), np.uint32)
+            for part, places, times in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
+                counts = total.setdefault(part, np.zeros(size, np.uint32))
+                counts[np.frombuffer(places.as_buffer(), np.uint32)] += np.frombuffer(times.as_buffer(), np.uint32)
         if total:
-            yield table(total)
+            yield pa.RecordBatch.from_pydict({"part": pa.array(list(total), pa.int32()),
+                                              "counts": [c.tobytes() for c in total.values()]})
 
-    kind = "part int, counts binary"
     found = np.zeros((parts, size), np.int64)
-    for row in rows.mapInArrow(count, kind).repartition("part").mapInArrow(add, kind).toLocalIterator():
+    for row in (rows.mapInArrow(count, "part int, places binary, times binary").repartition("part")
+                .mapInArrow(add, "part int, counts binary").collect()):
         found[row.part] += np.frombuffer(row.counts, np.uint32)
     return found.ravel()
 
