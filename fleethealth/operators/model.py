@@ -89,16 +89,28 @@ def model_path(root: str, name: str, version: str) -> str:
     return f"{root.rstrip('/')}/{name}/{version}"
 
 
+def model_versions(spark: SparkSession, root: str, name: str, complete: bool = True) -> list[int]:
+    """Numbered versions of a model in ascending order; ``complete`` leaves out unfinished ones."""
+    base = f"{root.rstrip('/')}/{name}"
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{base}/*/metadata/_SUCCESS" if complete else f"{base}/*")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    names = [f.getPath().toString().split(f"/{name}/")[-1].split("/")[0] for f in found]
+    return sorted(int(v) for v in names if v.isdigit())
+
+
 def save_model(spark: SparkSession, model: PipelineModel, root: str, name: str, version: str,
                metrics: dict) -> str:
-    """Store the model and a one-row metadata table (metrics and feature signature)."""
+    """Store the model, then a one-row metadata table (metrics and feature signature).
+
+    A version is never replaced: saving one that exists is an error.
+    """
     path = model_path(root, name, version)
-    model.write().overwrite().save(f"{path}/model")
+    model.write().save(f"{path}/model")
     meta = spark.createDataFrame([(name, version, json.dumps(metrics, default=float),
                                    json.dumps(list(FEATURES)), LABEL)],
                                  "model_name string, version string, metrics string, "
                                  "features string, label string")
-    meta.write.mode("overwrite").parquet(f"{path}/metadata")
+    meta.write.parquet(f"{path}/metadata")
     return path
 
 

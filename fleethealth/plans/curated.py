@@ -94,12 +94,16 @@ def health_stream_job(spark: SparkSession, root: str) -> DataFrame:
 
 def alert_outbox_job(spark: SparkSession, root: str, triggers: int = 1,
                      timeout_s: float = 300.0) -> DataFrame:
-    """Run the five-minute alert evaluation for ``triggers`` ticks and read the outbox."""
+    """Run the five-minute alert evaluation for ``triggers`` ticks and read the outbox.
+
+    Fleet health is stored first; every tick reads the stored table, not the readings.
+    """
     import time
 
     from fleethealth.streaming import alerts as AL
     outbox = scratch_path(spark, "alert-outbox")
-    q = AL.alert_outbox_stream(spark, lambda: FL.fleet_health(spark, root), outbox,
+    health = write_table(FL.fleet_health(spark, root), scratch_path(spark, "fleet-health"))
+    q = AL.alert_outbox_stream(spark, lambda: spark.read.parquet(health), outbox,
                                scratch_path(spark, "alert-checkpoint"))
     deadline = time.time() + timeout_s
     try:

@@ -18,7 +18,6 @@ from fleethealth.plans import fleet as FL
 from fleethealth.session import checkpoint_root
 
 MODEL_NAME = "rul_gbt"
-MODEL_VERSION = "1"
 ROWS_PER_TRAINING_PARTITION = 100_000
 
 
@@ -34,7 +33,7 @@ def rul_train_split(spark: SparkSession, root: str) -> DataFrame:
 
 
 def train_rul_model(spark: SparkSession, root: str) -> DataFrame:
-    """Fit on the train split, evaluate on test, store under name and version."""
+    """Fit on the train split, evaluate on test, store under the name and a new version."""
     data = FL.rul_training_data(spark, root).join(rul_train_split(spark, root), "equipment_id")
     checkpoint_root(spark)
     data = data.checkpoint(eager=True)  # one snapshot feeds split, fit and metrics
@@ -48,27 +47,26 @@ def train_rul_model(spark: SparkSession, root: str) -> DataFrame:
     counts = {r["split"]: r["n"] for r in data.groupBy("split").agg(
         F.count(F.lit(1)).alias("n")).collect()}
     path_root = model_root(spark, root)
-    M.save_model(spark, model, path_root, MODEL_NAME, MODEL_VERSION,
+    version = str(max(M.model_versions(spark, path_root, MODEL_NAME, complete=False), default=0) + 1)
+    M.save_model(spark, model, path_root, MODEL_NAME, version,
                  {**metrics, "n_train": counts.get("train", 0), "n_test": counts.get("test", 0)})
     return spark.createDataFrame(
-        [(MODEL_NAME, MODEL_VERSION, counts.get("train", 0), counts.get("test", 0),
+        [(MODEL_NAME, version, counts.get("train", 0), counts.get("test", 0),
           metrics["mae"], metrics["rmse"], metrics["r2"])],
         "model_name string, version string, n_train bigint, n_test bigint, mae double, "
         "rmse double, r2 double")
 
 
-def _ensure_model(spark: SparkSession, root: str):
+def score_rul_fleet(spark: SparkSession, root: str) -> DataFrame:
+    """Score all current features with the newest stored model.
+
+    A first model is trained if none is stored; one that can't be read is an error.
+    """
     path_root = model_root(spark, root)
-    try:
-        return M.load_model(path_root, MODEL_NAME, MODEL_VERSION)
-    except Exception:
+    if not M.model_versions(spark, path_root, MODEL_NAME):
         train_rul_model(spark, root)
-        return M.load_model(path_root, MODEL_NAME, MODEL_VERSION)
-
-
-def score_rul_fleet(spark: SparkSession, root: str) -> DataFrame:
-    """Score all current features with the stored model (trained first if absent)."""
-    return M.score_rul(_ensure_model(spark, root), FL.rul_features(spark, root))
+    newest = M.model_versions(spark, path_root, MODEL_NAME)[-1]
+    return M.score_rul(M.load_model(path_root, MODEL_NAME, str(newest)), FL.rul_features(spark, root))
 
 
 def rul_rule_metrics(spark: SparkSession, root: str) -> DataFrame:

@@ -45,6 +45,12 @@ def test_model_beats_mean_and_round_trips(spark, data_dir):
     p2 = {r.equipment_id: r.prediction for r in M.predict(again, test).select(
         "equipment_id", "prediction").collect()}
     assert p1 == p2
+    assert M.model_versions(spark, root, "rul_gbt") == []  # "t" is no number
+    for version in ("1", "2"):
+        M.save_model(spark, model, root, "rul_gbt", version, {"mae": mae})
+    os.makedirs(os.path.join(root, "rul_gbt", "10"))  # a training that was cut off
+    assert M.model_versions(spark, root, "rul_gbt") == [1, 2]
+    assert M.model_versions(spark, root, "rul_gbt", complete=False) == [1, 2, 10]
     meta = M.load_metadata(spark, root, "rul_gbt", "t").first()
     assert "days_since_last_failure" in meta.features
 
