@@ -45,29 +45,27 @@ def with_ordinal(df: DataFrame, order: Sequence[Column], name: str = "ordinal",
                  start: int = 0, partitions: int | None = None) -> DataFrame:
     """Gap-free global numbering by ``order`` without a single-task window.
 
-    Rows are range-partitioned by the order and pinned with a reliable
-    checkpoint, so the counting pass and the numbering pass see the same
-    partitions. Per-partition counts (one row per partition) give each
-    partition its offset; rows are then numbered inside their partition.
-    The order must be total (end it with a unique key) for a stable result.
+    Rows are range-partitioned by the order, sorted there and pinned with a
+    reliable checkpoint together with their partition and place, so numbering
+    needs no second shuffle: the partitions' row counts (one row each) give
+    every partition its offset. The order must be total (end it with a unique
+    key) for a stable result.
     """
     checkpoint_root(df.sparkSession)
     n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n_parts, *order)
-              .withColumn("_part", F.spark_partition_id())
-              .checkpoint(eager=True))
-    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_offset"))
+    # The id has the partition above its lowest 33 bits, and the row's place there in them.
+    placed = (df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
+              .withColumn("_at", F.monotonically_increasing_id())
+              .checkpoint(eager=True)
+              .withColumn("_part", F.shiftright("_at", 33)))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     # One row per partition: a size bounded by the partition count, safe to broadcast.
-    numbered = ranged.join(F.broadcast(offsets), "_part")
-    w = Window.partitionBy("_part").orderBy(*order)
-    return (numbered
-            .withColumn(name, F.coalesce(F.col("_offset"), F.lit(0)) + F.row_number().over(w)
-                        - F.lit(1) + F.lit(start))
-            .drop("_part", "_offset"))
+    place = F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))
+    return (placed.join(F.broadcast(offsets), "_part")
+            .withColumn(name, F.col("_offset") + place + F.lit(start))
+            .drop("_part", "_offset", "_at"))
 
 
 def sample_n(df: DataFrame, key: str, n: int, seed: int, name: str = "ordinal") -> DataFrame:

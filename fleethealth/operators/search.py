@@ -1,13 +1,10 @@
 """Document search: a term index, BM25 ranking, exact cosine ranking and fusion.
 
-Scale design. The index is built from documents hash-partitioned by doc_id,
-and it keeps that partitioning: per-document term counts, the join with the
-(broadcast, size-checked) query terms and the per-(query, document) score sum
-all run without another shuffle. Only each task's top-k per query is
-shuffled, by query id, to pick the final top-k. Vector search splits the
-documents into hash blocks and multiplies each block against the query
-matrix inside one task, keeping only the top-k per query and block; it never
-materialises all query-document pairs.
+Scale design. The index is written once, in folders by a hash of the term, so
+that a search reads only the folders of its own terms. Vector search splits
+documents and queries into hash blocks, multiplies every two blocks inside one
+task and keeps only the top-k per query and block; it never materialises all
+query-document pairs.
 """
 
 from __future__ import annotations
@@ -18,7 +15,7 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,12 +31,13 @@ BM25_K1 = 1.2
 BM25_B = 0.75
 RRF_K = 60
 DOC_ATTRIBUTES = ("category", "equipment_type", "equipment_id", "author", "severity")
-# Most query-term rows broadcast to every index partition; beyond it the join shuffles.
-MAX_BROADCAST_QUERY_TERMS = 2_000_000
-# Most query vectors held by one vector-search task; beyond it queries are blocked too.
-MAX_QUERIES_PER_BLOCK = 20_000
-# Target number of document vectors per vector-search block.
-DOCS_PER_BLOCK = 50_000
+# Folders of a stored index.
+TERM_BUCKETS = 64
+# Most query vectors and document vectors that meet in one task.
+QUERIES_PER_BLOCK = 4_000
+DOCS_PER_BLOCK = 10_000
+# Fewest document vectors worth a task of their own.
+MIN_DOCS_PER_BLOCK = 50
 
 
 def tokenize(text: Column | str) -> Column:
@@ -48,31 +46,30 @@ def tokenize(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(c), F.lit(TERM_PATTERN), 0)
 
 
-def _sig_key(c: Column, digits: int = 9) -> Column:
-    """Round to ``digits`` significant digits so float noise cannot break ties."""
+def _sig_key(c: Column, digits: int = 10) -> Column:
+    """Round to ``digits`` significant digits so float noise cannot break ties.
+
+    With ten digits, scores count as tied only if they differ by less than 1e-9 of their value.
+    """
     scale = F.pow(F.lit(10.0), F.lit(digits - 1) - F.floor(F.log10(F.abs(c))))
     return F.when(c == 0, F.lit(0.0)).otherwise(F.rint(c * scale) / scale)
 
 
-def index_documents(docs: DataFrame, partitions: int | None = None) -> DataFrame:
+def index_documents(docs: DataFrame) -> DataFrame:
     """Per indexed document: doc_id, terms, doc_len and the filter attributes.
 
-    Documents are hash-partitioned by doc_id once; everything built on top of
-    this frame keeps that partitioning. Documents without content or terms
-    are not indexed.
+    Documents without content or terms are not indexed.
     """
     attrs = [F.col(a) if a in docs.columns else F.lit(None).cast("string").alias(a)
              for a in DOC_ATTRIBUTES]
-    d = docs.filter(F.col("content").isNotNull()).select("doc_id", "content", *attrs)
-    d = d.repartition(partitions, "doc_id") if partitions else d.repartition("doc_id")
-    d = d.select("doc_id", tokenize("content").alias("terms"), *DOC_ATTRIBUTES)
+    d = docs.filter(F.col("content").isNotNull()).select("doc_id", tokenize("content").alias("terms"), *attrs)
     # A document without terms explodes to no rows, so it never enters the index.
     return d.withColumn("doc_len", F.size("terms"))
 
 
-def build_index(docs: DataFrame, partitions: int | None = None) -> DataFrame:
+def build_index(docs: DataFrame) -> DataFrame:
     """Term frequencies per (doc_id, term) with document length and attributes."""
-    d = index_documents(docs, partitions)
+    d = index_documents(docs)
     ex = d.select("doc_id", "doc_len", *DOC_ATTRIBUTES, F.explode("terms").alias("term"))
     g = ex.groupBy("doc_id", "term", "doc_len", *DOC_ATTRIBUTES).agg(
         F.count(F.lit(1)).cast("int").alias("tf"))
@@ -80,15 +77,24 @@ def build_index(docs: DataFrame, partitions: int | None = None) -> DataFrame:
                     *DOC_ATTRIBUTES)
 
 
-def store_index(index: DataFrame) -> DataFrame:
-    """Materialise the index in the shared checkpoint folder for reuse by searches.
+def _bucket(term: str) -> Column:
+    return F.pmod(F.xxhash64(term), F.lit(TERM_BUCKETS)).cast("int")
+
 
-    A reliable checkpoint cuts the lineage and keeps the doc_id partitioning,
-    so searches over the stored index still score without a shuffle.
+def store_index(index: DataFrame, path: str) -> None:
+    """Write the rows of :func:`build_index` to ``path``, in folders by term, with the corpus totals.
+
+    Folders of frequent terms are spread over several tasks and files.
     """
-    from fleethealth.session import checkpoint_root
-    checkpoint_root(index.sparkSession)
-    return index.checkpoint(eager=True)
+    rows = index.withColumn("bucket", _bucket("term"))
+    rows.hint("rebalance", F.col("bucket")).write.partitionBy("bucket").parquet(f"{path}/terms")
+    (index.sparkSession.read.parquet(f"{path}/terms").select("doc_id", "doc_len").distinct()
+     .agg(F.count(F.lit(1)).alias("n_docs"), F.avg("doc_len").alias("avgdl")).write.parquet(f"{path}/totals"))
+
+
+def read_index(spark: SparkSession, path: str) -> DataFrame:
+    """The stored rows of :func:`build_index`."""
+    return spark.read.parquet(f"{path}/terms").drop("bucket")
 
 
 def query_terms(queries: DataFrame, text: str = "query_text") -> DataFrame:
@@ -101,37 +107,33 @@ def query_terms(queries: DataFrame, text: str = "query_text") -> DataFrame:
     return q
 
 
-def _top_k_per_query(scored: DataFrame, score: str, k: int, extra: list[str]) -> DataFrame:
+def _top_k_per_query(scored: DataFrame, score: str, k: int) -> DataFrame:
     w = Window.partitionBy("query_id").orderBy(F.desc(_sig_key(F.col(score))), F.asc("doc_id"))
     ranked = scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-    return ranked.select("query_id", F.col("rank").cast("int").alias("rank"), "doc_id", score,
-                         *extra)
+    return ranked.select("query_id", F.col("rank").cast("int").alias("rank"), "doc_id", score)
 
 
-def bm25_search(index: DataFrame, queries: DataFrame, k: int = 10,
-                extra: tuple[str, ...] = ()) -> DataFrame:
+def bm25_search(path: str, queries: DataFrame, k: int = 10) -> DataFrame:
     """Top-k documents per query by BM25 (k1 1.2, b 0.75) with attribute filters.
 
-    ``index`` comes from :func:`build_index`. Candidates share at least one
-    term with the query and pass its category / equipment-type filters (each
-    applied only when set). N, document frequencies and the mean length are
+    ``path`` holds an index written by :func:`store_index`. Candidates share at
+    least one term with the query and pass its category / equipment-type filters
+    (each applied only when set). N, document frequencies and the mean length are
     over the whole index, ignoring filters.
     """
+    spark = queries.sparkSession
     qt = query_terms(queries)
-    terms = qt.select("term").distinct()
-    stats = index.select("doc_id", "doc_len").distinct().agg(
-        F.count(F.lit(1)).alias("n_docs"), F.avg("doc_len").alias("avgdl"))
-    dfreq = (index.join(terms, "term", "left_semi")
+    # At most TERM_BUCKETS numbers, which tell the scan the folders to read.
+    buckets = [r.bucket for r in qt.select(_bucket("term").alias("bucket")).distinct().collect()]
+    index = spark.read.parquet(f"{path}/terms").where(F.col("bucket").isin(buckets))
+    dfreq = (index.join(qt.select("term").distinct(), "term", "left_semi")
              .groupBy("term").agg(F.count(F.lit(1)).alias("df")))
-    st = scalar_fields(stats)
+    st = scalar_fields(spark.read.parquet(f"{path}/totals"))
     idf = dfreq.select(
         "term", st["avgdl"].alias("avgdl"),
         F.log(F.lit(1.0) + (st["n_docs"] - F.col("df") + F.lit(0.5))
               / (F.col("df") + F.lit(0.5))).alias("idf"))
-    qside = qt.join(idf, "term")  # one idf row per term: as many rows as ``qt``
-    if qt.count() <= MAX_BROADCAST_QUERY_TERMS:
-        qside = F.broadcast(qside)
-    j = index.join(qside, "term")
+    j = index.join(qt.join(idf, "term"), "term")
     j = j.filter((F.col("category_filter").isNull() | (F.col("category") == F.col("category_filter")))
                  & (F.col("equipment_type_filter").isNull()
                     | (F.col("equipment_type") == F.col("equipment_type_filter"))))
@@ -139,10 +141,7 @@ def bm25_search(index: DataFrame, queries: DataFrame, k: int = 10,
     norm = F.lit(BM25_K1) * (F.lit(1 - BM25_B) + F.lit(BM25_B) * F.col("doc_len") / F.col("avgdl"))
     part = F.col("idf") * tf * F.lit(BM25_K1 + 1) / (tf + norm)
     scored = j.groupBy("query_id", "doc_id").agg(F.sum(part).alias("score"))
-    out = _top_k_per_query(scored, "score", k, [])
-    if extra:
-        out = out.join(index.select("doc_id", *extra).distinct(), "doc_id")
-    return out.select("query_id", "rank", "doc_id", "score", *extra)
+    return _top_k_per_query(scored, "score", k)
 
 
 # ---- exact vector search ------------------------------------------------------------------
@@ -152,7 +151,7 @@ _VEC_OUT = T.StructType([
     T.StructField("cosine", T.DoubleType())])
 
 
-def _sig_round(x: np.ndarray, digits: int = 9) -> np.ndarray:
+def _sig_round(x: np.ndarray, digits: int = 10) -> np.ndarray:
     """NumPy twin of :func:`_sig_key`: round to ``digits`` significant digits."""
     out = np.zeros_like(x)
     nz = x != 0
@@ -239,8 +238,10 @@ def vector_search(doc_vectors: DataFrame, docs: DataFrame, queries: DataFrame,
                        & F.exists("embedding", lambda x: x != 0)).select(
         "query_id", "category_filter", "equipment_type_filter", "embedding")
     n_docs, n_queries = d.count(), q.count()
-    doc_blocks = max(1, math.ceil(n_docs / DOCS_PER_BLOCK))
-    query_blocks = max(1, math.ceil(n_queries / MAX_QUERIES_PER_BLOCK))
+    # Small corpora are spread over the cores, large ones cut to what a task holds.
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    doc_blocks = max(1, math.ceil(n_docs / DOCS_PER_BLOCK), min(cores, n_docs // MIN_DOCS_PER_BLOCK))
+    query_blocks = max(1, math.ceil(n_queries / QUERIES_PER_BLOCK))
     # Every document block meets every query block once.
     d = d.withColumn("_db", F.pmod(F.xxhash64("doc_id"), F.lit(doc_blocks))) \
          .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
@@ -248,7 +249,7 @@ def vector_search(doc_vectors: DataFrame, docs: DataFrame, queries: DataFrame,
          .withColumn("_db", F.explode(F.sequence(F.lit(0), F.lit(doc_blocks - 1))))
     cells = d.groupBy("_db", "_qb").cogroup(q.groupBy("_db", "_qb")).applyInPandas(
         _block_top_k(k), _VEC_OUT)
-    return _top_k_per_query(cells, "cosine", k, [])
+    return _top_k_per_query(cells, "cosine", k)
 
 
 def fuse(rankings: list[DataFrame], k: int = 10, rrf_k: int = RRF_K) -> DataFrame:
@@ -259,4 +260,4 @@ def fuse(rankings: list[DataFrame], k: int = 10, rrf_k: int = RRF_K) -> DataFram
         allr = allr.unionByName(p)
     fused = allr.groupBy("query_id", "doc_id").agg(
         F.sum(F.lit(1.0) / (F.lit(rrf_k) + F.col("rank"))).alias("fused_score"))
-    return _top_k_per_query(fused, "fused_score", k, [])
+    return _top_k_per_query(fused, "fused_score", k)

@@ -9,7 +9,7 @@ from fleethealth import schemas
 from fleethealth.operators import documents as D
 from fleethealth.plans import fleet as FL
 from fleethealth.session import scratch_path
-from fleethealth.sources.sinks import add_missing_columns
+from fleethealth.sources.sinks import read_table, upgrade_table_schema
 from fleethealth.sources.tables import Tables
 
 
@@ -22,12 +22,24 @@ def sample_field_note_assets(spark: SparkSession, root: str) -> DataFrame:
     return D.sample_field_note_assets(Tables(spark, root).equipment, 20, FL.SEED)
 
 
-def generate_documents(spark: SparkSession, root: str) -> DataFrame:
-    """The documents table with the generated sets appended, in a new folder below the checkpoint root."""
+def _stored_documents(spark: SparkSession, root: str) -> str:
+    """Load the documents of ``root`` into a new table below the checkpoint root, give it the attribute
+    columns that it lacks, and return its path."""
     target = scratch_path(spark, "documents")
-    upgrade_doc_schema(spark, root).write.parquet(target)
+    spark.read.parquet(f"{root.rstrip('/')}/maintenance_docs.parquet").write.parquet(target)
+    upgrade_table_schema(spark, target, schemas.DOC_ATTRIBUTE_FIELDS_STRUCT.fields)
+    return target
+
+
+def _with_attributes(docs: DataFrame) -> DataFrame:
+    return docs.select(*schemas.MAINTENANCE_DOCS_BASE.names, *schemas.DOC_ATTRIBUTE_FIELDS_STRUCT.names)
+
+
+def generate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The stored documents table with the generated sets appended."""
+    target = _stored_documents(spark, root)
     D.generate_documents(document_requests(spark, root), FL.AS_OF).write.mode("append").parquet(target)
-    return spark.read.parquet(target)
+    return _with_attributes(read_table(spark, target))
 
 
 NEEDS_WORK = ("CRITICAL", "WARNING", "OFFLINE")
@@ -46,8 +58,5 @@ def generate_work_orders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upgrade_doc_schema(spark: SparkSession, root: str) -> DataFrame:
-    """The documents table with the five attribute columns present (added when missing)."""
-    docs = spark.read.parquet(f"{root.rstrip('/')}/maintenance_docs.parquet")
-    base = [f.name for f in schemas.MAINTENANCE_DOCS_BASE.fields]
-    up = add_missing_columns(docs, list(schemas.DOC_ATTRIBUTE_FIELDS_STRUCT.fields))
-    return up.select(*base, *[f.name for f in schemas.DOC_ATTRIBUTE_FIELDS_STRUCT.fields])
+    """The stored documents table after its schema got the five attribute columns (those it lacked)."""
+    return _with_attributes(read_table(spark, _stored_documents(spark, root)))

@@ -703,7 +703,7 @@ scored AS (
   GROUP BY q.query_id, i.doc_id),
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY
-    round(score, 8 - CAST(floor(log10(abs(score))) AS INTEGER)) DESC, doc_id) AS rank
+    round(score, 9 - CAST(floor(log10(abs(score))) AS INTEGER)) DESC, doc_id) AS rank
   FROM scored WHERE score <> 0)"""
 
 SEARCH_DOCUMENTS = f"""WITH {INDEX_CTE},
@@ -736,7 +736,7 @@ cos AS (
 vranked AS (
   SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY
     CASE WHEN cosine = 0 THEN 0
-         ELSE round(cosine, 8 - CAST(floor(log10(abs(cosine))) AS INTEGER)) END DESC, doc_id)
+         ELSE round(cosine, 9 - CAST(floor(log10(abs(cosine))) AS INTEGER)) END DESC, doc_id)
     AS rank FROM cos)"""
 
 VECTOR_SEARCH = f"""WITH {VECTOR_CTE}
@@ -752,7 +752,7 @@ fused AS (SELECT query_id, doc_id, sum(1.0 / (60 + rank)) AS fused_score
           FROM lists GROUP BY query_id, doc_id),
 franked AS (
   SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY
-    round(fused_score, 8 - CAST(floor(log10(abs(fused_score))) AS INTEGER)) DESC, doc_id) AS rank
+    round(fused_score, 9 - CAST(floor(log10(abs(fused_score))) AS INTEGER)) DESC, doc_id) AS rank
   FROM fused)
 SELECT query_id, CAST(rank AS INTEGER) AS rank, doc_id, fused_score FROM franked
 WHERE rank <= 10"""

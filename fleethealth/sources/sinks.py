@@ -36,19 +36,21 @@ def add_missing_columns(df: DataFrame, fields: T.StructType | list[T.StructField
     return out
 
 
-def upgrade_table_schema(spark: SparkSession, path: str, fields: list[T.StructField],
-                         staging: str) -> str:
-    """Additively upgrade a stored Parquet table; no existing value is rewritten.
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """A stored Parquet table with the columns of all its files; rows of older files have NULL in newer ones."""
+    return spark.read.option("mergeSchema", True).parquet(path)
 
-    The upgraded table is written to ``staging`` (a fresh folder) and returned:
-    Parquet files are immutable, so readers switch to the new location.
+
+def upgrade_table_schema(spark: SparkSession, path: str, fields: list[T.StructField]) -> None:
+    """Give the stored Parquet table those of ``fields`` that it lacks, for readers through :func:`read_table`.
+
+    Adds one file that has the whole schema and no rows. Existing files stay as they are, and a
+    table that has all the fields is not touched.
     """
-    current = spark.read.parquet(path)
-    missing = [f for f in fields if f.name not in current.columns]
-    if not missing:
-        return path
-    add_missing_columns(current, missing).write.mode("errorifexists").parquet(staging)
-    return staging
+    current = read_table(spark, path).schema
+    missing = [f for f in fields if f.name not in current.names]
+    if missing:
+        spark.createDataFrame([], T.StructType([*current.fields, *missing])).write.mode("append").parquet(path)
 
 
 def register_views(spark: SparkSession, tables: dict[str, DataFrame]) -> None:

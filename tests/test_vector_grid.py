@@ -7,7 +7,7 @@ from fleethealth.operators import search as S
 
 def test_grid_matches_brute_force(spark, monkeypatch):
     monkeypatch.setattr(S, "DOCS_PER_BLOCK", 40)
-    monkeypatch.setattr(S, "MAX_QUERIES_PER_BLOCK", 7)
+    monkeypatch.setattr(S, "QUERIES_PER_BLOCK", 7)
     rng = np.random.default_rng(7)
     # Made-up vectors for the test, with ties (repeated vectors) and one zero vector.
     dv = rng.normal(size=(150, 8)).round(1)
@@ -36,7 +36,7 @@ def test_grid_matches_brute_force(spark, monkeypatch):
             if n == 0 or (cf is not None and c != cf) or (tf is not None and t != tf):
                 continue
             cos = float(d32[i] @ q / (n * np.linalg.norm(q)))
-            cands.append((-float(f"{cos:.8e}"), d))
+            cands.append((-float(f"{cos:.9e}"), d))
         for rank, (_, d) in enumerate(sorted(cands)[:10], start=1):
             want[(qid, rank)] = d
     assert got == want
