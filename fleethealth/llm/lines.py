@@ -4,8 +4,10 @@ Lines get ids by their content. Prefix doubling then names what follows every li
 ``2 h`` lines from a place is made of the names of ``h`` lines there and ``h`` lines further on.
 The names tell for every suffix how far it must go to hold ``min_words`` words, and suffixes with
 equal names up to there share that prefix: they are an interval of the suffix array whose common
-prefix is a repeated passage. The first place of each interval stays; at later ones the passage
-goes, and overlapping passages make up one maximal run. All work is done by SQL functions.
+prefix is a repeated passage. Prefixes are named in the same way from their end backwards, as the
+last lines of a repeated run may have too few words after them. The first place of each passage
+stays; at later ones it goes, and overlapping passages make up one maximal run. All work is done by
+SQL functions.
 """
 
 from __future__ import annotations
@@ -18,7 +20,8 @@ from fleethealth.session import scratch_path
 
 
 def _passages(docs: DataFrame, min_words: int) -> DataFrame:
-    """``doc_id, text_id, place, name, length``: from each line on, the fewest lines with ``min_words`` words."""
+    """``doc_id, text_id, place, name, length``: the fewest lines with ``min_words`` words from each line
+    on, and those up to each line. Together they cover every run of lines with as many words."""
     # A line counts for at most min_words words, which doesn't change where that number is reached,
     # and for at least one, so that a passage has at most min_words lines.
     words = lambda line: F.least(F.greatest(F.size(F.split(F.trim(line), r"\s+")), F.lit(1)), F.lit(min_words))
@@ -35,24 +38,30 @@ def _passages(docs: DataFrame, min_words: int) -> DataFrame:
     # The widest stretches first, as long as they leave words to find; then one more line (-1).
     steps = F.array(*[F.lit(k) for k in [*reversed(range(depth)), -1]])
 
-    def advance(state: Column, step: Column) -> Column:
-        cell = F.get("level0", state["at"])
-        for k in range(1, depth):
-            cell = F.when(step == k, F.get(f"level{k}", state["at"])).otherwise(cell)
-        fits = (state["words"] + cell["words"] < min_words) | (step == -1)
-        return F.when(cell.isNotNull() & fits, F.struct(
-            (state["at"] + F.pow(F.lit(2), F.greatest(step, F.lit(0))).cast("int")).alias("at"),
-            (state["words"] + cell["words"]).alias("words"),
-            F.xxhash64(state["name"], cell["name"]).alias("name"))).otherwise(state)
+    def passage(edge: Column, back: bool) -> Column:
+        """The fewest lines from ``edge`` on, or before it."""
+        def advance(state: Column, step: Column) -> Column:
+            width = F.pow(F.lit(2), F.greatest(step, F.lit(0))).cast("int")
+            at = state["at"] - width if back else state["at"]
+            cell = F.get("level0", at)
+            for k in range(1, depth):
+                cell = F.when(step == k, F.get(f"level{k}", at)).otherwise(cell)
+            fits = (state["words"] + cell["words"] < min_words) | (step == -1)
+            return F.when(cell.isNotNull() & fits, F.struct(
+                (at if back else at + width).alias("at"), (state["words"] + cell["words"]).alias("words"),
+                F.xxhash64(state["name"], cell["name"]).alias("name"))).otherwise(state)
 
-    def passage(place: Column) -> Column:
-        start = F.struct(place.alias("at"), F.lit(0).alias("words"), F.lit(0).cast("bigint").alias("name"))
-        return F.aggregate(steps, start, advance)
+        # Names differ by direction, as they join the same lines in another order.
+        start = F.struct(edge.alias("at"), F.lit(0).alias("words"), F.lit(int(back)).cast("bigint").alias("name"))
+        return F.aggregate(steps, start, advance, lambda end: F.struct(
+            F.least(edge, end["at"]).alias("place"), end["name"].alias("name"), F.abs(end["at"] - edge).alias("length"),
+            # Going back, a passage that needs its last line is also the shortest from its first line on.
+            (end["words"] - (F.get("level0", edge - 1)["words"] if back else F.lit(0))).alias("words")))
 
-    return (rows.select("doc_id", "text_id", F.posexplode(F.transform(
-                F.sequence(F.lit(0), F.size("level0") - 1), passage)).alias("place", "to"))
-            .where(F.col("to.words") >= min_words)
-            .select("doc_id", "text_id", "place", "to.name", (F.col("to.at") - F.col("place")).alias("length")))
+    edges = F.sequence(F.lit(0), F.size("level0") - 1)
+    found = F.concat(F.transform(edges, lambda k: passage(k, False)), F.transform(edges, lambda k: passage(k + 1, True)))
+    return (rows.select("doc_id", "text_id", F.explode(F.filter(found, lambda p: p["words"] >= min_words)).alias("to"))
+            .select("doc_id", "text_id", "to.place", "to.name", "to.length"))
 
 
 def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
