@@ -31,8 +31,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    found = duplicates.near_duplicates(docs)
+    """The document with the smallest id of each group of near duplicates, which share most runs of five words."""
+    found = duplicates.near_duplicates(docs, width=5, similarity=0.8)
     others = found.where("doc_id != component_id").select("doc_id").distinct()
     return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
 

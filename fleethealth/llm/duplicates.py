@@ -14,6 +14,8 @@ returns only the links that connect classes for the first time.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from fractions import Fraction
+from functools import partial
 from itertools import count
 
 import numpy as np
@@ -28,8 +30,6 @@ from fleethealth.session import scratch_path
 
 _TURN = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 _SKETCH_BITS = 1024
-#: Sets link from a similarity of 9/10 on: they share at least 9/19 of the sum of their sizes.
-SHARE, OF = 9, 10
 
 
 def shingle_sets(texts: pa.Array, width: int = 3) -> Iterator[np.ndarray]:
@@ -114,17 +114,18 @@ def _key(shingles: np.ndarray) -> bytes:
     return np.array([mix(shingles * t).sum(dtype=np.uint64) for t in _TURN[:2]]).tobytes() + bytes([len(shingles) & 255])
 
 
-def profiles(docs: DataFrame, counts) -> DataFrame:
-    """``doc_id``, ``key`` (equal for equal sets), ``size``, ``sketch`` and ``rare``: the shingles to index."""
+def profiles(docs: DataFrame, counts, width: int, least: Fraction) -> DataFrame:
+    """``doc_id``, ``key`` (equal for equal sets), ``size``, ``sketch`` and ``rare``: the shingles to index
+    so that sets with a similarity of ``least`` share one."""
     kind = pa.struct([("key", pa.binary()), ("size", pa.int64()), ("sketch", pa.binary()), ("rare", pa.list_(pa.int64()))])
 
     @F.arrow_udf("key binary, size bigint, sketch binary, rare array<bigint>")
     def profile(texts: pa.Array) -> pa.Array:
         common, shift = counts.value, np.uint64(64 - int(len(counts.value)).bit_length() + 1)
         out = []
-        for shingles in shingle_sets(texts):
+        for shingles in shingle_sets(texts, width):
             n = len(shingles)
-            prefix = n - -(-SHARE * n // OF) + 1 if n else 0
+            prefix = n - -(-least.numerator * n // least.denominator) + 1 if n else 0
             # Shingles are sorted, so a stable sort by frequency leaves one order for all documents.
             rare = shingles[np.argsort(common[(shingles >> shift).astype(np.int64)], kind="stable")[:prefix]]
             out.append({"key": _key(shingles), "size": n, "sketch": _sketch(shingles), "rare": rare.view(np.int64)})
@@ -204,7 +205,14 @@ def _cell_links(cells: DataFrame, order: list, columns: list[str],
             .mapInArrow(run, "a binary, b binary"))
 
 
-def _likely(table: pa.Table, numbers: np.ndarray, forest: Links) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _alike(least: Fraction, differ: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Whether sets with ``sizes`` elements together that differ in ``differ`` have a similarity of ``least``."""
+    share, of = least.numerator, least.denominator
+    return (share + of) * differ <= (of - share) * sizes
+
+
+def _likely(least: Fraction, table: pa.Table, numbers: np.ndarray,
+            forest: Links) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of a list whose places and sketches allow the similarity asked for.
 
     Sets that earlier pairs have put into one family are not compared again.
@@ -215,17 +223,18 @@ def _likely(table: pa.Table, numbers: np.ndarray, forest: Links) -> Iterator[tup
     while len(at):
         at = at[at + step < len(cell)]
         # Lists are in falling order of what is left: once it is too little, all further sets are skipped.
-        at = at[(cell[at + step] == cell[at]) & (left[at + step] >= SHARE * size[at])]
+        at = at[(cell[at + step] == cell[at]) & (left[at + step] >= least.numerator * size[at])]
         a, b = at, at + step
-        fine = (left[a] >= SHARE * size[b]) & (forest.top[numbers[a]] != forest.top[numbers[b]])
+        fine = (left[a] >= least.numerator * size[b]) & (forest.top[numbers[a]] != forest.top[numbers[b]])
         a, b = a[fine], b[fine]
         apart = np.bitwise_count(sketch[a] ^ sketch[b]).sum(1, dtype=np.int64)
-        fine = (SHARE + OF) * apart <= (OF - SHARE) * (size[a] + size[b])
+        fine = _alike(least, apart, size[a] + size[b])
         yield a[fine], b[fine]
         step += 1
 
 
-def _similar(table: pa.Table, numbers: np.ndarray, forest: Links) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _similar(least: Fraction, table: pa.Table, numbers: np.ndarray,
+             forest: Links) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of a family's cell that are as similar as asked, by their differences to the first set."""
     cell = table.column("cell").to_numpy()
     starts = np.flatnonzero(np.r_[True, cell[1:] != cell[:-1]])
@@ -247,7 +256,7 @@ def _similar(table: pa.Table, numbers: np.ndarray, forest: Links) -> Iterator[tu
                 has[row[part], column[part] - low] = 1
                 both += has @ has.T
         differ = own[:, None] + own[None, :] - 2 * both
-        a, b = np.nonzero(np.triu((SHARE + OF) * differ <= (OF - SHARE) * (sizes[:, None] + sizes[None, :]), 1))
+        a, b = np.nonzero(np.triu(_alike(least, differ, sizes[:, None] + sizes[None, :]), 1))
         for some in (a == 0, a > 0):  # links with the pivot leave few others to add
             yield a[some] + first, b[some] + first
 
@@ -316,18 +325,21 @@ def components(links: DataFrame, most: int = 1 << 20) -> DataFrame:
         links.select("b", "b").distinct())
 
 
-def near_duplicates(docs: DataFrame, list_block: int = 2048, family_block: int = 512) -> DataFrame:
+def near_duplicates(docs: DataFrame, list_block: int = 2048, family_block: int = 512, width: int = 3,
+                    similarity: float = 0.9) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` (the smallest id that links lead to) of every row.
 
-    Documents link when their sets of three-word shingles have a Jaccard similarity of 0.9 or more.
+    Documents link when their sets of shingles of ``width`` words have a Jaccard similarity of
+    ``similarity`` (over 0, at most 1) or more.
     Null texts and texts without words have empty sets and link with nothing. Repeated ids are told
     apart by their texts. A null id gets the component of its equals, and null if it has none.
     """
     spark: SparkSession = docs.sparkSession
     docs = docs.select("doc_id", "text")
-    counts = bucket_counts(docs.select("text"), shingle_sets).astype(np.uint32)
+    limit = Fraction(str(similarity))
+    counts = bucket_counts(docs.select("text"), partial(shingle_sets, width=width)).astype(np.uint32)
     path = scratch_path(spark, "shingles")
-    profiles(docs, spark.sparkContext.broadcast(counts)).write.parquet(path)
+    profiles(docs, spark.sparkContext.broadcast(counts), width, limit).write.parquet(path)
     rows = spark.read.parquet(path)
     (rows.where("size > 0").groupBy("key", "size", "sketch")
      .agg(F.min("doc_id").alias("doc_id"), F.first("rare").alias("rare")).write.parquet(f"{path}-classes"))
@@ -336,8 +348,10 @@ def near_duplicates(docs: DataFrame, list_block: int = 2048, family_block: int =
     places = classes.select("key", F.posexplode("rare").alias("place", "shingle"))
     shared = places.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
     lists = (_in_cells(places, shared, "shingle", list_block).join(classes.select("key", "size", "sketch"), "key")
-             .withColumn("left", OF * F.col("size") - (SHARE + OF) * F.col("place")))
-    families = components(_cell_links(lists, [F.desc("left"), "key"], ["size", "left", "sketch"], _likely))
+             .withColumn("left", limit.denominator * F.col("size")
+                         - (limit.numerator + limit.denominator) * F.col("place")))
+    families = components(_cell_links(lists, [F.desc("left"), "key"], ["size", "left", "sketch"],
+                                     partial(_likely, limit)))
 
     # Only members of families need their whole sets again. Buckets of their keys tell most others apart
     # where the texts are, so neither the texts nor all sets are moved.
@@ -347,7 +361,7 @@ def near_duplicates(docs: DataFrame, list_block: int = 2048, family_block: int =
         shift = np.uint64(64 - int(len(wanted.value)).bit_length() + 1)
         for batch in batches:
             found = {}
-            for shingles in shingle_sets(batch.column(0)):
+            for shingles in shingle_sets(batch.column(0), width):
                 key = _key(shingles)
                 if key not in found and wanted.value[np.frombuffer(key[:8], np.uint64)[0] >> shift]:
                     found[key] = shingles.tobytes()
@@ -357,7 +371,7 @@ def near_duplicates(docs: DataFrame, list_block: int = 2048, family_block: int =
     sets = docs.select("text").mapInArrow(whole_sets, "key binary, shingles binary").dropDuplicates(["key"])
     sizes = families.groupBy("component").agg(F.count("*").alias("n"))
     cells = _in_cells(families, sizes, "component", family_block).join(sets, "key")
-    linked = components(_cell_links(cells, ["key"], ["shingles"], _similar))
+    linked = components(_cell_links(cells, ["key"], ["shingles"], partial(_similar, limit)))
 
     least = (linked.join(classes.select("key", "doc_id"), "key").groupBy("component").agg(F.min("doc_id").alias("least")))
     of_class = (classes.select("key", "doc_id").join(spread_join(linked, least, "component").select("key", "least"), "key", "left")

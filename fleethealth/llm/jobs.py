@@ -92,4 +92,4 @@ def unrepeated_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The near-duplicate component of every document."""
-    return duplicates.near_duplicates(table(spark, root, "documents"))
+    return duplicates.near_duplicates(table(spark, root, "documents"), width=3, similarity=0.9)
