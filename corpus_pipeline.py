@@ -17,6 +17,16 @@ from fleethealth.llm.tokens import vocabulary
 from fleethealth.session import scratch_path
 
 
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for each row in ``__row``, as ids may be null or repeated.
+
+    It is written, so that every later reading sees the same numbers.
+    """
+    path = scratch_path(spark, "numbered")
+    docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality score accepts."""
     model = quality.fit_quality(docs, table(spark, sf_dir, "labels").where(~held_out()))
@@ -31,19 +41,23 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates, which share most runs of five words."""
-    found = duplicates.near_duplicates(docs, width=5, similarity=0.8)
-    others = found.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """The document with the smallest id of each group of near duplicates, which share most runs of five words.
+
+    One without an id stays only if no other of its group has one.
+    """
+    rows = _numbered(spark, docs)
+    name = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "__row")
+    found = duplicates.near_duplicates(rows.select(name.alias("doc_id"), "text"), width=5, similarity=0.8)
+    others = found.where("doc_id != component_id").select("doc_id.__row")
+    return rows.join(others, "__row", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
-    path = scratch_path(spark, "word-index")
-    benchmarks.build_index(docs, path)
+    rows, path = _numbered(spark, docs), scratch_path(spark, "word-index")
+    benchmarks.build_index(rows.select(F.col("__row").alias("doc_id"), "text"), path)
     leaks = benchmarks.find_passages(spark, path, table(spark, sf_dir, "benchmark")).where(F.size("hits") > 0)
-    leaks = leaks.select(F.col("doc_id").alias("leak")).distinct()
-    return docs.join(leaks, docs["doc_id"].eqNullSafe(leaks["leak"]), "left_anti").select(*docs.columns)
+    return rows.join(leaks.select(F.col("doc_id").alias("__row")), "__row", "left_anti").select(*docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
