@@ -8,6 +8,8 @@ never counted again.
 
 from __future__ import annotations
 
+import uuid
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,15 +47,23 @@ class TokenTotals:
     def commit(self, batch: str, changes: DataFrame, tokenizer: str, count) -> None:
         """Apply ``changes``: ``change`` (insert, delete or revise), ``doc_id``, ``source``, ``lang``, ``text``.
 
-        A batch is stored under its name, and its own earlier rows don't count while it is made: a
-        batch that failed half-way or is sent again replaces itself, and totals stay right. Null texts
+        A batch is stored under its name once it is whole: one that failed half-way doesn't count and
+        can be sent again, and a stored one stays as it is, whatever came after it. A delete takes away a
+        document's counts under every tokenizer, a revision only those under ``tokenizer``. Null texts
         count as empty, null sources and languages as groups of their own, and repeated inserts as
         further documents. Deleting an unknown document changes nothing.
         """
+        place = self.spark._jvm.org.apache.hadoop.fs.Path
+        stored = place(f"{self.path}/batch={batch}")
+        files = stored.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if files.exists(stored):
+            return
         changes = changes.withColumn("doc_id", F.col("doc_id").cast("string"))
-        old = self.ledger().where(F.col("batch") != batch)
-        gone = changes.where(F.col("change").isin("delete", "revise")).select("doc_id").distinct()
-        taken = (old.join(gone, old["doc_id"].eqNullSafe(gone["doc_id"]), "left_semi")
+        old = self.ledger()
+        gone = (changes.where(F.col("change").isin("delete", "revise")).groupBy("doc_id")
+                .agg(F.max(F.col("change") == "delete").alias("deleted")))
+        taken = (old.join(gone, old["doc_id"].eqNullSafe(gone["doc_id"])
+                          & (gone["deleted"] | (old["tokenizer"] == tokenizer)), "left_semi")
                  .groupBy("doc_id", *GROUP)
                  .agg(*[(-F.sum(c)).alias(c) for c in ("documents", "tokens", "characters")])
                  .where("documents != 0 or tokens != 0"))
@@ -61,7 +71,11 @@ class TokenTotals:
                  .select("doc_id", "source", "lang", F.lit(tokenizer).alias("tokenizer"),
                          F.lit(1).cast("bigint").alias("documents"), count("text").alias("tokens"),
                          F.coalesce(F.length("text"), F.lit(0)).cast("bigint").alias("characters")))
-        taken.unionByName(added).write.mode("overwrite").parquet(f"{self.path}/batch={batch}")
+        # Readers pass over names that begin with "_".
+        unfinished = f"{self.path}/_{uuid.uuid4().hex}"
+        taken.unionByName(added).write.parquet(unfinished)
+        if not files.rename(place(unfinished), stored):
+            raise OSError(f"{unfinished} could not be renamed to {stored}")
 
     def totals(self) -> DataFrame:
         """Documents, tokens and characters of each group that still has documents."""
