@@ -117,7 +117,7 @@ class Segment:
 
 
 def _windows(items: pa.Table, size: int) -> dict[int, tuple[np.ndarray, list[list[str]]]]:
-    """By length: distinct windows of word hashes, and the items that hold each."""
+    """By length: distinct windows of word hashes, and the ids, if not null, of the items that hold each."""
     by: dict[int, dict[bytes, set]] = {}
     ids = items.column(0).to_pylist()
     texts = items.column(1).combine_chunks()
@@ -126,7 +126,9 @@ def _windows(items: pa.Table, size: int) -> dict[int, tuple[np.ndarray, list[lis
             if b > a:
                 n = min(size, int(b - a))
                 for s in range(a, b - n + 1):
-                    by.setdefault(n, {}).setdefault(hashes[s:s + n].tobytes(), set()).add(ids[first + k])
+                    owners = by.setdefault(n, {}).setdefault(hashes[s:s + n].tobytes(), set())
+                    if ids[first + k] is not None:
+                        owners.add(ids[first + k])
     return {n: (np.frombuffer(b"".join(w), np.uint64).reshape(-1, n), [sorted(i) for i in w.values()])
             for n, w in by.items()}
 
@@ -137,12 +139,12 @@ def find_passages(spark: SparkSession, path: str, items: DataFrame, window: int
 
     An item with fewer words is one shorter run; one without words has none. Returns for every
     document of the index ``doc_id``, ``n_words``, ``hits`` (numbers of the words, from 0, inside any
-    occurrence) and ``items`` (ids, as strings, of the items that occur). Items come in blocks of
-    about ``block_bytes`` of text; each is broadcast and meets all segments.
+    occurrence) and ``items`` (ids, as strings, of the items that occur). Items with a null id make
+    hits too, but aren't listed. Items come in blocks of about ``block_bytes`` of text; each is
+    broadcast and meets all segments.
     """
     index = spark.read.parquet(path)
     items = items.select(F.col("item_id").cast("string").alias("item_id"), F.coalesce("text", F.lit("")).alias("text"))
-    items = items.where(F.col("item_id").isNotNull())
     size = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     blocks = max(1, -(-size // block_bytes))
     kind = index.schema["doc_ids"].dataType.elementType.simpleString()
