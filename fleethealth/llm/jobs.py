@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleethealth.llm import (benchmarks, duplicates, lines, pairs, quality, rollups, secrets, shards, toxicity,
-                             vectors)
+from fleethealth.llm import (audits, benchmarks, duplicates, lines, pairs, quality, repeats, resampling, rollups,
+                             secrets, shards, toxicity, vectors)
 from fleethealth.llm.samples import held_out
 from fleethealth.llm.tokens import vocabulary
 from fleethealth.session import scratch_path
@@ -93,3 +93,26 @@ def unrepeated_lines(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The near-duplicate component of every document."""
     return duplicates.near_duplicates(table(spark, root, "documents"), width=3, similarity=0.9)
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five text filters remove from every source, in each of their orders."""
+    path = scratch_path(spark, "filter-audit")
+    docs = table(spark, root, "documents").select("doc_id", "text", F.coalesce("source", F.lit("")).alias("part"))
+    labels = table(spark, root, "labels").groupBy("doc_id").agg(F.max("quality").alias("quality"), F.max("toxic").alias("toxic"))
+    rows = audits.failing_ids(docs, path).join(labels, "doc_id", "left").select("row_id", "part", "quality", "toxic")
+    return audits.order_effects(audits.failed_sets(rows, path, "ABCDE"), "ABCDE",
+                                {"good_lost": F.col("quality") == 1, "toxic_lost": F.col("toxic") == 1})
+
+
+def importance_sample(spark: SparkSession, root: str) -> DataFrame:
+    """Weight of every document by its likeness to the benchmark, and the rank of the twentieth that is drawn."""
+    drawn = resampling.resample(table(spark, root, "documents").select("doc_id", "text"), table(spark, root, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def unrepeated_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """Size of every document and what is left of it without strings of 400 bytes that occur more than once."""
+    found = repeats.remove_repeated_bytes(table(spark, root, "documents").select("doc_id", "text"), 400, keep_first=False)
+    return found.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("bigint").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))

@@ -32,7 +32,7 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
-def _powers_up_to(n: int) -> list[np.ndarray]:
+def powers_up_to(n: int) -> list[np.ndarray]:
     if len(_powers[0]) < n:
         for k, base in enumerate((_ODD, _INVERSE)):
             steps = np.full(n, base, np.uint64)
@@ -60,14 +60,13 @@ def slices(bounds: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
         first = last
 
 
-def word_hashes(texts: pa.Array, classes: np.ndarray,
-                size: int = 1 << 18) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Yields (first row, word hashes, bounds) for runs of texts, A-Z taken as a-z.
+def word_places(texts: pa.Array, classes: np.ndarray, size: int = 1 << 18
+                ) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Yields (first row, bytes, starts, ends, bounds) for runs of texts, with A-Z as a letter wherever a-z is.
 
-    ``bounds`` holds where the words of each text begin in ``word hashes``, and the end.
+    ``starts`` and ``ends`` hold the places of the words in ``bytes``; ``bounds`` holds where the words of
+    each text begin in them, and the end.
     """
-    codes = _CODES.copy()
-    codes[0x41:0x5B] = codes[0x61:0x7B]
     classes = classes.copy()
     classes[0x41:0x5B] = classes[0x61:0x7B]
     data, bounds = utf8_buffers(texts)
@@ -84,7 +83,19 @@ def word_hashes(texts: pa.Array, classes: np.ndarray,
         after[:-1] = inside[1:]
         after[rows[1:][rows[1:] > 0] - 1] = False
         ends = np.flatnonzero(inside & ~after) + 1
-        up, down = _powers_up_to(len(part) + 1)
+        yield first, part, starts, ends, np.searchsorted(starts, rows)
+
+
+def word_hashes(texts: pa.Array, classes: np.ndarray,
+                size: int = 1 << 18) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Yields (first row, word hashes, bounds) for runs of texts, A-Z taken as a-z.
+
+    ``bounds`` holds where the words of each text begin in ``word hashes``, and the end.
+    """
+    codes = _CODES.copy()
+    codes[0x41:0x5B] = codes[0x61:0x7B]
+    for first, part, starts, ends, bounds in word_places(texts, classes, size):
+        up, down = powers_up_to(len(part) + 1)
         sums = np.zeros(len(part) + 1, np.uint64)
         np.cumsum(codes[part] * up[:len(part)], out=sums[1:])
-        yield first, mix((sums[ends] - sums[starts]) * down[starts]), np.searchsorted(starts, rows)
+        yield first, mix((sums[ends] - sums[starts]) * down[starts]), bounds
