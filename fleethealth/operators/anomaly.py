@@ -44,17 +44,19 @@ def fit_anomaly(series: DataFrame, min_points: int = 3) -> DataFrame:
         F.sqrt(ssr / (F.col("n") - F.lit(2))).alias("resid_sd"), "last_ds")
 
 
-def detect_anomalies(series: DataFrame, models: DataFrame, z: float = Z_99) -> DataFrame:
-    """Forecast, band and anomaly flag for every point of a modelled series."""
-    pts = series.filter(F.col("y").isNotNull())
-    j = pts.join(models.select("series", "slope", "intercept", "resid_sd", "last_ds"), "series")
-    forecast = F.col("intercept") + F.col("slope") * X.hours_between("last_ds", "ds")
-    j = j.withColumn("forecast", forecast)
+def score_points(points: DataFrame, models: DataFrame, z: float = Z_99, margin: float = 1e-9) -> DataFrame:
+    """Forecast and band for every point of a modelled series; points outside by more than ``margin`` are anomalies."""
+    j = points.join(models.select("series", "slope", "intercept", "resid_sd", "last_ds"), "series")
+    j = j.withColumn("forecast", F.col("intercept") + F.col("slope") * X.hours_between("last_ds", "ds"))
     lower = F.col("forecast") - F.lit(z) * F.col("resid_sd")
     upper = F.col("forecast") + F.lit(z) * F.col("resid_sd")
-    return j.select("series", "ds", "y", "forecast", lower.alias("lower_bound"),
-                    upper.alias("upper_bound"),
-                    ((F.col("y") < lower) | (F.col("y") > upper)).alias("is_anomaly"))
+    return j.select("series", "ds", "y", "forecast", lower.alias("lower_bound"), upper.alias("upper_bound"),
+                    ((lower - F.col("y") > margin) | (F.col("y") - upper > margin)).alias("is_anomaly"))
+
+
+def detect_anomalies(series: DataFrame, models: DataFrame, z: float = Z_99) -> DataFrame:
+    """Forecast, band and anomaly flag for every point of a modelled series."""
+    return score_points(series.filter(F.col("y").isNotNull()), models, z, margin=0.0)
 
 
 def anomaly_counts(anomalies: DataFrame, as_of) -> DataFrame:
@@ -65,6 +67,6 @@ def anomaly_counts(anomalies: DataFrame, as_of) -> DataFrame:
     return anomalies.groupBy("series").agg(
         F.count(F.lit(1)).alias("points"),
         F.count_if(flag).alias("anomalies"),
-        F.count_if(flag & (age <= 24)).alias("anomalies_last_24h"),
-        F.count_if(flag & (age <= 24 * 7)).alias("anomalies_last_7d"),
+        F.count_if(flag & age.between(0, 24)).alias("anomalies_last_24h"),
+        F.count_if(flag & age.between(0, 24 * 7)).alias("anomalies_last_7d"),
         F.max(F.when(flag, F.col("ds"))).alias("last_anomaly_ds"))

@@ -68,6 +68,39 @@ def with_ordinal(df: DataFrame, order: Sequence[Column], name: str = "ordinal",
             .drop("_part", "_offset", "_at"))
 
 
+def number_within(df: DataFrame, keys: Sequence[str], chunk: Column, order: Sequence[Column],
+                  name: str = "position") -> DataFrame:
+    """Number the rows of each key from 1 by ``order``, newest chunk first, over several tasks.
+
+    ``chunk`` is a coarser form of what ``order`` begins with (the day of a time, say), and both run
+    downwards. Tasks number the chunks of a key by themselves; the chunks' row counts tell how many
+    rows come before each. So a key with a third of all rows is dealt out by chunk.
+    """
+    rows = df.withColumn("_chunk", chunk)
+    later = Window.partitionBy(*keys).orderBy(F.desc("_chunk")).rowsBetween(Window.unboundedPreceding, -1)
+    before = rows.groupBy(*keys, "_chunk").agg(F.count(F.lit(1)).alias("_n")).select(
+        *keys, "_chunk", F.coalesce(F.sum("_n").over(later), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy(*keys, "_chunk").orderBy(*order))
+    return (rows.withColumn("_place", place).join(before, [*keys, "_chunk"])
+            .withColumn(name, F.col("_before") + F.col("_place")).drop("_chunk", "_before", "_place"))
+
+
+def with_running_total(df: DataFrame, value: str, name: str, ordinal: str = "position", rows: int = 100_000) -> DataFrame:
+    """Add the sum of ``value`` up to each row of a frame numbered by ``ordinal``.
+
+    Runs of ``rows`` rows are added up by themselves and start from the sum of the runs before them,
+    so no task holds more than one run. NULLs add nothing.
+    """
+    chunked = df.withColumn("_chunk", F.floor(F.col(ordinal) / rows))
+    earlier = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)  # one row for each run
+    before = chunked.groupBy("_chunk").agg(F.sum(value).alias("_sum")).select(
+        "_chunk", F.sum("_sum").over(earlier).alias("_before"))
+    upto = F.sum(value).over(Window.partitionBy("_chunk").orderBy(ordinal))
+    return (chunked.withColumn("_upto", upto).join(before, "_chunk")
+            .withColumn(name, F.coalesce("_before", F.lit(0)) + F.coalesce("_upto", F.lit(0)))
+            .drop("_chunk", "_before", "_upto"))
+
+
 def sample_n(df: DataFrame, key: str, n: int, seed: int, name: str = "ordinal") -> DataFrame:
     """Exactly ``min(n, rows)`` rows in a random order fixed by the key and seed.
 

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleethealth.operators.frames import scalar_fields, with_scalars
+from fleethealth.operators.frames import scalar_fields, union_tables, with_scalars
 from fleethealth.operators.keys import with_ordinal
 
 
@@ -217,3 +217,29 @@ def latest_ingested(realtime: DataFrame, n: int = 200) -> DataFrame:
                          F.desc_nulls_last("equipment_id"), F.desc_nulls_last("timestamp")],
               n, rank_col="position")
     return t.select("position", *cols)
+
+
+# ---- exposure -----------------------------------------------------------------------------
+
+def asset_exposure(fleet: DataFrame, alerts: DataFrame, predictions: DataFrame, schedule: DataFrame,
+                   failures: DataFrame) -> DataFrame:
+    """Per asset of the fleet health table its breaches, failure risk, overdue work and costs.
+
+    All five tables are put under each other, each with its own columns filled, and summed up once per
+    asset. Unlike joins, this never multiplies an asset's alerts by its orders, and takes one shuffle.
+    """
+    hours, late = F.col("hours_to_breach_estimate"), F.col("days_overdue")
+    facts = union_tables(
+        fleet.select("equipment_id", "equipment_name", "status", "criticality", "health_score", F.lit(1).alias("_fleet")),
+        alerts.select("equipment_id", "hours_to_breach_estimate"),
+        predictions.select("equipment_id", "predicted_days_to_failure", "failure_risk"),
+        schedule.select("equipment_id", F.lit(1).alias("_order"), "days_overdue", "cost_usd"),
+        failures.select("equipment_id", "avg_failure_cost"))
+    copied = ("equipment_name", "status", "criticality", "health_score")
+    return facts.groupBy("equipment_id").agg(
+        F.count("_fleet").alias("_fleet"), *[F.max(c).alias(c) for c in copied],
+        F.count_if(hours < 0).alias("breached_sensors"), F.min(F.when(hours >= 0, hours)).alias("next_breach_hours"),
+        F.max("predicted_days_to_failure").alias("predicted_days_to_failure"), F.max("failure_risk").alias("failure_risk"),
+        F.count("_order").alias("active_orders"), F.count_if(late > 0).alias("overdue_orders"),
+        F.coalesce(F.sum("cost_usd"), F.lit(0)).cast("decimal(20,2)").alias("backlog_cost"),
+        F.max("avg_failure_cost").alias("avg_failure_cost")).where("_fleet > 0").drop("_fleet")

@@ -30,6 +30,8 @@ TERM_PATTERN = r"[\p{L}\p{N}]+"
 BM25_K1 = 1.2
 BM25_B = 0.75
 RRF_K = 60
+# Scores this close tie.
+TIE = 1e-9
 DOC_ATTRIBUTES = ("category", "equipment_type", "equipment_id", "author", "severity")
 # Folders of a stored index.
 TERM_BUCKETS = 64
@@ -46,15 +48,6 @@ def tokenize(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(c), F.lit(TERM_PATTERN), 0)
 
 
-def _sig_key(c: Column, digits: int = 10) -> Column:
-    """Round to ``digits`` significant digits so float noise cannot break ties.
-
-    With ten digits, scores count as tied only if they differ by less than 1e-9 of their value.
-    """
-    scale = F.pow(F.lit(10.0), F.lit(digits - 1) - F.floor(F.log10(F.abs(c))))
-    return F.when(c == 0, F.lit(0.0)).otherwise(F.rint(c * scale) / scale)
-
-
 def index_documents(docs: DataFrame) -> DataFrame:
     """Per indexed document: doc_id, terms, doc_len and the filter attributes.
 
@@ -107,10 +100,36 @@ def query_terms(queries: DataFrame, text: str = "query_text") -> DataFrame:
     return q
 
 
-def _top_k_per_query(scored: DataFrame, score: str, k: int) -> DataFrame:
-    w = Window.partitionBy("query_id").orderBy(F.desc(_sig_key(F.col(score))), F.asc("doc_id"))
-    ranked = scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-    return ranked.select("query_id", F.col("rank").cast("int").alias("rank"), "doc_id", score)
+def top_k_per_query(scored: DataFrame, score: str, k: int, relative: bool = True) -> DataFrame:
+    """The ``k`` best documents per query, ties going to the smaller doc_id.
+
+    From the best score down, scores at most ``TIE`` below the first of their group tie with it (as a
+    share of it if ``relative``). Tasks first drop what can't be among the best: of equal scores all but
+    ``k`` documents, and whatever lies below the k-th score by more than a tie. Two scores that tie share a
+    bucket of scores in at least one of two layouts, so a rank over buckets keeps both. What is left of a
+    query is a short list, whose ties are then told apart in one go.
+    """
+    value = F.col(score)
+    level = (F.log(value) if relative else value) / F.lit(4 * TIE)
+    equal = Window.partitionBy("query_id", score).orderBy("doc_id")
+    few = scored.withColumn("_place", F.row_number().over(equal)).where(F.col("_place") <= k)
+    both = few.select("query_id", "doc_id", score, F.posexplode(F.array(F.floor(level), F.floor(level + 0.5))).alias("_layout", "_bucket"))
+    best = both.withColumn("_rank", F.rank().over(Window.partitionBy("query_id", "_layout").orderBy(F.desc("_bucket"))))
+    best = best.where(F.col("_rank") <= k).groupBy("query_id", "doc_id").agg(F.first(score).alias("score"))
+    lists = best.groupBy("query_id").agg(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("below"), "doc_id"))).alias("found"))
+
+    start = F.struct(F.lit(None).cast("double").alias("first"), F.array().cast("array<struct<first:double,doc_id:string,score:double>>").alias("out"))
+
+    def place(state: Column, row: Column) -> Column:
+        mine = -row["below"]
+        ties = state["first"] - mine <= F.lit(TIE) * (state["first"] if relative else F.lit(1.0))
+        first = F.when(ties, state["first"]).otherwise(mine)
+        return F.struct(first.alias("first"), F.concat(state["out"], F.array(F.struct(
+            (-first).alias("first"), row["doc_id"].alias("doc_id"), mine.alias("score")))).alias("out"))
+
+    ranked = F.slice(F.array_sort(F.aggregate("found", start, place, lambda state: state["out"])), 1, k)
+    return lists.select("query_id", F.posexplode(ranked).alias("at", "row")).select(
+        "query_id", (F.col("at") + 1).cast("int").alias("rank"), "row.doc_id", F.col("row.score").alias(score))
 
 
 def bm25_search(path: str, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -141,7 +160,7 @@ def bm25_search(path: str, queries: DataFrame, k: int = 10) -> DataFrame:
     norm = F.lit(BM25_K1) * (F.lit(1 - BM25_B) + F.lit(BM25_B) * F.col("doc_len") / F.col("avgdl"))
     part = F.col("idf") * tf * F.lit(BM25_K1 + 1) / (tf + norm)
     scored = j.groupBy("query_id", "doc_id").agg(F.sum(part).alias("score"))
-    return _top_k_per_query(scored, "score", k)
+    return top_k_per_query(scored, "score", k)
 
 
 # ---- exact vector search ------------------------------------------------------------------
@@ -151,15 +170,6 @@ _VEC_OUT = T.StructType([
     T.StructField("cosine", T.DoubleType())])
 
 
-def _sig_round(x: np.ndarray, digits: int = 10) -> np.ndarray:
-    """NumPy twin of :func:`_sig_key`: round to ``digits`` significant digits."""
-    out = np.zeros_like(x)
-    nz = x != 0
-    scale = np.power(10.0, (digits - 1) - np.floor(np.log10(np.abs(x[nz]))))
-    out[nz] = np.rint(x[nz] * scale) / scale
-    return out
-
-
 def _unit_rows(vectors) -> tuple[np.ndarray, np.ndarray]:
     m = np.array([np.asarray(v, dtype=np.float64) for v in vectors], dtype=np.float64)
     if m.ndim != 2:
@@ -172,7 +182,7 @@ QUERY_CHUNK = 256  # queries scored per matrix product inside a cell
 
 
 def _block_top_k(k: int):
-    """Cell kernel: top-k documents of this block for each query of this block."""
+    """Cell kernel: for each query of this block the documents of this block that may be among its top k."""
     def kernel(docs: pd.DataFrame, qs: pd.DataFrame) -> pd.DataFrame:
         empty = pd.DataFrame({"query_id": [], "doc_id": [], "cosine": []})
         if docs.empty or qs.empty:
@@ -209,12 +219,12 @@ def _block_top_k(k: int):
                 if idx.size == 0:
                     continue
                 s = scores[idx, j]
-                sk = _sig_round(s)
-                sel = np.arange(idx.size)
-                if idx.size > k:
-                    kth = np.partition(sk, idx.size - k)[idx.size - k]
-                    sel = np.nonzero(sk >= kth)[0]
-                order = sel[np.lexsort((rank_of_id[idx[sel]], -sk[sel]))][:k]
+                order = np.arange(idx.size)
+                if idx.size > k:  # keep what may tie with the k-th, but of equal scores only k
+                    near = np.nonzero(s >= np.partition(s, idx.size - k)[idx.size - k] - 2 * TIE)[0]
+                    near = near[np.lexsort((rank_of_id[idx[near]], -s[near]))]
+                    first = np.searchsorted(-s[near], -s[near])
+                    order = near[np.arange(near.size) - first < k]
                 out_q.extend([qs["query_id"].iat[i]] * len(order))
                 out_d.extend(doc_ids[idx[order]].tolist())
                 out_s.extend(s[order].tolist())
@@ -228,8 +238,8 @@ def vector_search(doc_vectors: DataFrame, docs: DataFrame, queries: DataFrame,
 
     Queries need a non-empty, non-zero embedding; documents a non-zero
     vector. The work is a grid of (document block, query block) cells, each
-    scored in one task with a matrix product; each cell keeps its top-k per
-    query and a final ranked window picks the overall top-k.
+    scored in one task with a matrix product; each cell keeps its best per
+    query, and of these come the overall top k.
     """
     d = doc_vectors.join(docs.select("doc_id", "category", "equipment_type"), "doc_id")
     d = d.filter(F.exists("embedding", lambda x: x != 0)).select(
@@ -249,7 +259,7 @@ def vector_search(doc_vectors: DataFrame, docs: DataFrame, queries: DataFrame,
          .withColumn("_db", F.explode(F.sequence(F.lit(0), F.lit(doc_blocks - 1))))
     cells = d.groupBy("_db", "_qb").cogroup(q.groupBy("_db", "_qb")).applyInPandas(
         _block_top_k(k), _VEC_OUT)
-    return _top_k_per_query(cells, "cosine", k)
+    return top_k_per_query(cells, "cosine", k, relative=False)
 
 
 def fuse(rankings: list[DataFrame], k: int = 10, rrf_k: int = RRF_K) -> DataFrame:
@@ -260,4 +270,4 @@ def fuse(rankings: list[DataFrame], k: int = 10, rrf_k: int = RRF_K) -> DataFram
         allr = allr.unionByName(p)
     fused = allr.groupBy("query_id", "doc_id").agg(
         F.sum(F.lit(1.0) / (F.lit(rrf_k) + F.col("rank"))).alias("fused_score"))
-    return _top_k_per_query(fused, "fused_score", k)
+    return top_k_per_query(fused, "fused_score", k)

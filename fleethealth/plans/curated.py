@@ -8,14 +8,15 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleethealth import schemas
 from fleethealth.operators import health as H
 from fleethealth.operators import rul as RUL
 from fleethealth.operators import schedule as SCH
 from fleethealth.plans import fleet as FL
+from fleethealth.plans.telemetry import fit_anomaly_models
 from fleethealth.session import scratch_path
 from fleethealth.sources.sinks import write_table
-from fleethealth.sources.tables import Tables
+from fleethealth.sources.tables import Tables, stream_table
+from fleethealth.streaming import anomalies as AN
 from fleethealth.streaming import health as HS
 
 CURATED_TABLES = ("equipment_health", "sensor_state", "fleet_health", "breach_alerts",
@@ -73,23 +74,29 @@ def refresh_curated_job(spark: SparkSession, root: str) -> DataFrame:
     return refresh_summary(spark, paths)
 
 
-def health_stream_job(spark: SparkSession, root: str) -> DataFrame:
+def health_stream_job(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Run the current-health stream over the realtime table's files, then read health.
 
-    The run processes everything present and stops. Health is worked out with
-    the registry as it is when read.
+    The run processes everything present and stops. Tables and progress lie in ``folder``, where the
+    next run goes on; without one, it starts anew. Health is worked out with the registry as it is when read.
     """
-    table = f"{root.rstrip('/')}/sensor_readings_realtime.parquet"
-    files = spark.readStream.schema(schemas.SENSOR_READINGS_REALTIME).option("maxFilesPerTrigger", "1")
-    path = spark._jvm.org.apache.hadoop.fs.Path(table)
-    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
-        stream = files.parquet(table)
-    else:  # a stream reads folders only, so a table of one file is picked from the folder around it
-        stream = files.option("pathGlobFilter", "sensor_readings_realtime.parquet").parquet(root)
-    state_path = scratch_path(spark, "health-state")
-    q = HS.health_stream(stream, state_path, scratch_path(spark, "health-checkpoint"), available_now=True)
-    q.awaitTermination()
-    return HS.current_health(spark, state_path, Tables(spark, root).equipment)
+    folder = folder or scratch_path(spark, "health-stream")
+    registry = lambda: Tables(spark, root).equipment
+    HS.health_stream(stream_table(spark, root, "sensor_readings_realtime"), registry, folder,
+                     f"{folder}/progress", available_now=True).awaitTermination()
+    return HS.current_health(spark, folder, registry())
+
+
+def anomaly_stream_job(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Score the realtime table's files as a stream, by the models fitted on history, then read the scores.
+
+    ``folder`` is as in :func:`health_stream_job`; the models are fitted anew in every run.
+    """
+    folder = folder or scratch_path(spark, "anomaly-stream")
+    models = spark.read.parquet(write_table(fit_anomaly_models(spark, root), scratch_path(spark, "anomaly-models")))
+    AN.anomaly_stream(stream_table(spark, root, "sensor_readings_realtime"), models, folder,
+                      f"{folder}/progress", available_now=True).awaitTermination()
+    return AN.scored_hours(spark, folder)
 
 
 def alert_outbox_job(spark: SparkSession, root: str, triggers: int = 1,

@@ -21,6 +21,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(path)
 
 
+def stream_table(spark: SparkSession, root: str, name: str, files_per_trigger: int = 100) -> DataFrame:
+    """The files of one raw table as a stream, oldest first."""
+    table = f"{root.rstrip('/')}/{name}.parquet"
+    files = spark.readStream.schema(schemas.RAW_TABLES[name]).option("maxFilesPerTrigger", str(files_per_trigger))
+    path = spark._jvm.org.apache.hadoop.fs.Path(table)
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return files.parquet(table)
+    # A stream reads folders only, so a table of one file is picked from the folder around it.
+    return files.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+
+
 class Tables:
     """Lazy accessor: ``Tables(spark, root).equipment`` reads ``equipment``."""
 

@@ -4,20 +4,26 @@ State is one row per asset: its newest reading, as ``max(struct(timestamp,
 reading_id, values))``. A late reading only wins if it is newer, a reading
 loaded twice changes nothing, and the result does not depend on arrival order
 or trigger sizes. The state store is bounded by the fleet size. Each trigger
-writes the full newest-reading table under its batch id (a replay overwrites
-it); health is derived from it at read time with the current registry, so
+writes the newest readings that changed and the health that follows from them.
+``current_health`` joins the readings with the registry as it is when read, so
 registry edits reach assets that sent nothing new.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleethealth.operators.health import equipment_health
+from fleethealth.streaming.versions import newest_versions, write_versions
 
 STATE_VALUES = ("vibration_mm_s", "temperature_c", "pressure_bar")
+ASSET = ["equipment_id"]
+#: Triggers between two that store the whole fleet again, from where readers then start.
+WHOLE_EVERY = 100
 
 
 def newest_readings(readings: DataFrame) -> DataFrame:
@@ -29,63 +35,33 @@ def newest_readings(readings: DataFrame) -> DataFrame:
                                         for c in ("timestamp", "reading_id", *STATE_VALUES)])
 
 
-def health_stream(readings_stream: DataFrame, state_path: str, checkpoint: str,
-                  interval: str | None = "1 minute", available_now: bool = False,
-                  equipment: DataFrame | None = None, health_path: str | None = None,
-                  keep_batches: int = 2) -> StreamingQuery:
-    """Maintain the newest-reading table at ``state_path`` from a readings stream.
+def health_stream(readings_stream: DataFrame, registry: Callable[[], DataFrame], path: str, checkpoint: str,
+                  interval: str | None = "1 minute", available_now: bool = False) -> StreamingQuery:
+    """Keep the newest reading and the health of each asset in tables below ``path``.
 
-    With ``equipment`` and ``health_path`` each trigger also writes the current
-    health table, joined with the registry as it is at that trigger.
+    ``registry`` is called at every trigger and returns the registry as it is then. A stream that starts
+    again with the same ``path`` and ``checkpoint`` goes on where it stopped, without repeating readings.
     """
-    state = newest_readings(readings_stream)
-    written: list[list[str]] = []  # folders this query wrote in this run, oldest first
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        target = f"{state_path}/batch_id={batch_id}"
-        batch.write.mode("overwrite").parquet(target)
-        folders = [target]
-        if equipment is not None and health_path is not None:
-            stored = batch.sparkSession.read.parquet(target)
-            folders.append(f"{health_path}/batch_id={batch_id}")
-            equipment_health(equipment, stored).write.mode("overwrite").parquet(folders[-1])
-        written.append(folders)
-        # Readers take the newest batch; folders older than the last two are dropped.
-        while len(written) > keep_batches:
-            for old in written.pop(0):
-                _delete(batch.sparkSession, old)
-
-    w = state.writeStream.outputMode("complete").foreachBatch(write) \
-        .option("checkpointLocation", checkpoint)
+        changed = write_versions(batch, f"{path}/readings", batch_id, ASSET, WHOLE_EVERY)
+        write_versions(equipment_health(registry(), changed), f"{path}/health", batch_id, ASSET, WHOLE_EVERY)
+
+    w = (newest_readings(readings_stream).writeStream.outputMode("update").foreachBatch(write)
+         .option("checkpointLocation", checkpoint))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=interval)
     return w.start()
 
 
-def latest_batch(spark: SparkSession, path: str) -> DataFrame:
-    """Rows of the highest batch folder below ``path``."""
-    s = spark.read.parquet(path)
-    # A scalar subquery on the partition column: only the newest folder's files are read.
-    last = s.agg(F.max("batch_id")).scalar()
-    return s.filter(F.col("batch_id") == last).drop("batch_id")
-
-
-def _delete(spark: SparkSession, path: str) -> None:
-    """Remove a folder this job wrote earlier in the same run."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
-
-
-def current_state(spark: SparkSession, state_path: str) -> DataFrame:
-    """The newest-reading table of the last completed trigger."""
-    return latest_batch(spark, state_path)
+def current_state(spark: SparkSession, path: str) -> DataFrame:
+    """The newest reading of every asset."""
+    return newest_versions(spark, f"{path}/readings", ASSET)
 
 
-def written_health(spark: SparkSession, health_path: str) -> DataFrame:
-    """The health table written by the last completed trigger."""
-    return latest_batch(spark, health_path)
+def written_health(spark: SparkSession, path: str) -> DataFrame:
+    """Health as it was written when each asset's newest reading came in."""
+    return newest_versions(spark, f"{path}/health", ASSET)
 
 
-def current_health(spark: SparkSession, state_path: str, equipment: DataFrame) -> DataFrame:
+def current_health(spark: SparkSession, path: str, equipment: DataFrame) -> DataFrame:
     """Health of every registered asset from the stream's newest readings."""
-    return equipment_health(equipment, current_state(spark, state_path))
+    return equipment_health(equipment, current_state(spark, path))

@@ -4,7 +4,7 @@ import inspect
 import os
 
 import pytest
-from fleethealth.plans import curated, documents, fleet, model, search, telemetry
+from fleethealth.plans import curated, documents, fleet, history, model, search, telemetry
 
 SLOW = {"train_rul_model", "score_rul_fleet", "alert_outbox_job"}
 NOT_JOBS = {"model_root"}
@@ -19,12 +19,16 @@ KEYS = {
     "load_sensor_files": ["file_name", "line_no"], "build_search_index": ["doc_id", "term"],
     "search_documents": ["query_id", "rank"], "vector_search": ["query_id", "rank"],
     "hybrid_search": ["query_id", "rank"], "upgrade_doc_schema": ["doc_id"],
+    "rul_history_training": ["equipment_id", "day"], "anomaly_lead_times": ["failure_id"], "repair_effect": ["wo_id"],
+    "asset_repair_history": ["equipment_id", "position"], "asset_exposure": ["equipment_id"], "downtime_costs": ["position"],
+    "reliability_by_line": ["plant_name", "production_line"], "landed_file_history": ["file_name"],
+    "fleet_work_order_context": ["asset_id"], "fleet_asset_model": ["asset_id"], "document_search_page": ["query_id", "rank"],
     "alert_listing": ["position"], "prediction_listing": ["position"],
 }
 
 
 def _jobs():
-    for mod in (fleet, telemetry, search, documents, model, curated):
+    for mod in (fleet, telemetry, search, documents, model, curated, history):
         for name, fn in inspect.getmembers(mod, inspect.isfunction):
             if fn.__module__ == mod.__name__ and not name.startswith("_") and name not in SLOW | NOT_JOBS \
                     and list(inspect.signature(fn).parameters) == ["spark", "root"]:

@@ -36,7 +36,7 @@ def test_changed_documents_get_a_new_index(spark, tmp_path):
 def test_only_scores_within_a_billionth_tie(spark):
     scores = [("q", "b", 1.000000004), ("q", "a", 1.000000001), ("r", "b", 0.3), ("r", "a", 0.1 + 0.2 - 1e-16)]
     rows = spark.createDataFrame(scores, "query_id string, doc_id string, score double")
-    ranked = {(r.query_id, r.rank): r.doc_id for r in S._top_k_per_query(rows, "score", 2).collect()}
+    ranked = {(r.query_id, r.rank): r.doc_id for r in S.top_k_per_query(rows, "score", 2).collect()}
     assert ranked == {("q", 1): "b", ("q", 2): "a", ("r", 1): "a", ("r", 2): "b"}
 
 

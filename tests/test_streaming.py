@@ -11,7 +11,7 @@ from fleethealth.operators.health import equipment_health
 from fleethealth.plans import curated
 from fleethealth.schemas import EQUIPMENT, SENSOR_READINGS_REALTIME
 from fleethealth.sources.landing import load_sensor_lines
-from fleethealth.streaming import alerts, health, ingest
+from fleethealth.streaming import alerts, anomalies, health, ingest, versions
 
 HEADER = "READING_ID,EQUIPMENT_ID,TIMESTAMP,VIBRATION_MM_S,TEMPERATURE_C,PRESSURE_BAR,CURRENT_A,OPERATIONAL_HOURS"
 
@@ -54,6 +54,21 @@ def _reading(rid, eq, ts, vib):
             ts + dt.timedelta(minutes=1))
 
 
+def _registry(spark, vibration_threshold):
+    return spark.createDataFrame(
+        [(e, f"Asset {e}", "PUMP", None, None, None, "Yard", "HIGH", "OPERATIONAL",
+          Decimal(vibration_threshold), Decimal("85.00"), Decimal("12.00")) for e in ("A", "B", "C")], EQUIPMENT)
+
+
+def _land_readings(spark, src, name, rows):
+    spark.createDataFrame(rows, SENSOR_READINGS_REALTIME).coalesce(1).write.parquet(f"{src}/{name}")
+
+
+def _readings(spark, src):
+    return (spark.readStream.schema(SENSOR_READINGS_REALTIME).option("recursiveFileLookup", "true")
+            .option("maxFilesPerTrigger", "1").parquet(src))
+
+
 def test_health_stream_equals_batch_and_ignores_late_rows(spark):
     base = tempfile.mkdtemp(prefix="health-test-")
     src, state, ckpt = (os.path.join(base, p) for p in ("src", "state", "ck"))
@@ -75,15 +90,14 @@ def test_health_stream_equals_batch_and_ignores_late_rows(spark):
     stream = (spark.readStream.schema(SENSOR_READINGS_REALTIME)
               .option("recursiveFileLookup", "true").option("maxFilesPerTrigger", "1")
               .parquet(src))
-    health.health_stream(stream, state, ckpt, available_now=True).awaitTermination()
-    eq = spark.createDataFrame(
-        [(e, f"Asset {e}", "PUMP", None, None, None, "Yard", "HIGH", "OPERATIONAL",
-          Decimal("6.00"), Decimal("85.00"), Decimal("12.00")) for e in ("A", "B", "C")], EQUIPMENT)
+    eq = _registry(spark, "6.00")
+    health.health_stream(stream, lambda: eq, state, ckpt, available_now=True).awaitTermination()
     got = {tuple(r) for r in health.current_health(spark, state, eq).collect()}
     batch = spark.createDataFrame(all_rows, SENSOR_READINGS_REALTIME)
     want = {tuple(r) for r in equipment_health(eq, batch).collect()}
     assert got == want
     assert {r[0]: r[5] for r in got} == {"A": Decimal("3.000"), "B": Decimal("4.000")}
+    assert {tuple(r) for r in health.written_health(spark, state).collect()} == want
 
 
 def test_alert_outbox_writes_payload_while_condition_holds(spark, data_dir):
@@ -112,29 +126,79 @@ def test_batch_parse_of_landing_counts(spark, data_dir):
     assert good.count() + bad.count() == data_lines.count()
 
 
-def test_health_stream_keeps_only_recent_batches(spark):
-    base = tempfile.mkdtemp(prefix="health-prune-")
-    src, state, ckpt = (os.path.join(base, p) for p in ("src", "state", "ck"))
+def test_health_stream_goes_on_after_a_stop_with_the_new_registry(spark, monkeypatch):
+    base = tempfile.mkdtemp(prefix="health-restart-")
+    src, path, progress = (os.path.join(base, p) for p in ("src", "health", "progress"))
+    monkeypatch.setattr(health, "WHOLE_EVERY", 3)
     t = dt.datetime(2024, 3, 1, 8, 0)
-    for i in range(4):
-        # Made-up readings for the test, one file per trigger.
-        spark.createDataFrame([_reading(f"r{i}", "A", t + dt.timedelta(hours=i), "1.000")],
-                              SENSOR_READINGS_REALTIME).coalesce(1).write.parquet(f"{src}/p{i}")
-    stream = (spark.readStream.schema(SENSOR_READINGS_REALTIME)
-              .option("recursiveFileLookup", "true").option("maxFilesPerTrigger", "1")
-              .parquet(src))
-    health.health_stream(stream, state, ckpt, available_now=True).awaitTermination()
-    kept = sorted(d for d in os.listdir(state) if d.startswith("batch_id="))
-    assert len(kept) == 2
-    assert health.current_state(spark, state).first().reading_id == "r3"
-
-
-def test_latest_batch_reads_only_the_newest_folder(spark, tmp_path):
-    root = str(tmp_path / "state")
-    for b in (0, 3, 11):
-        spark.range(4).withColumn("batch", F.lit(b)).write.parquet(f"{root}/batch_id={b}")
-    df = health.latest_batch(spark, root)
-    assert sorted(r.batch for r in df.collect()) == [11, 11, 11, 11]
-    assert "batch_id" not in df.columns
-    scan = df._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(batch_id" in scan and "Subquery" in scan
+    current = {"registry": _registry(spark, "6.00")}
+
+    def run():
+        health.health_stream(_readings(spark, src), lambda: current["registry"], path, progress, available_now=True).awaitTermination()
+        return {r.equipment_id: (r.current_vibration, r.health_status) for r in health.written_health(spark, path).collect()}
+
+    # Made-up readings for the test, one file per trigger.
+    _land_readings(spark, src, "p0", [_reading("a0", "A", t, "5.000"), _reading("b0", "B", t, "5.000")])
+    assert run() == {"A": (Decimal("5.000"), "HEALTHY"), "B": (Decimal("5.000"), "HEALTHY")}
+    triggers = len(os.listdir(f"{path}/readings"))
+    assert run()["A"][1] == "HEALTHY" and len(os.listdir(f"{path}/readings")) == triggers  # nothing is read twice
+    current["registry"] = _registry(spark, "5.10")
+    for i in range(1, 5):
+        _land_readings(spark, src, f"p{i}", [_reading(f"a{i}", "A", t + dt.timedelta(hours=i), "5.000")])
+    # The last whole table was written since, so the new registry shows for B too.
+    assert run() == {"A": (Decimal("5.000"), "WARNING"), "B": (Decimal("5.000"), "WARNING")}
+    now = health.current_health(spark, path, current["registry"])
+    assert {r.equipment_id: r.health_status for r in now.collect()} == {"A": "WARNING", "B": "WARNING"}
+    assert health.current_state(spark, path).where("equipment_id = 'A'").first().reading_id == "a4"
+
+
+def test_newest_versions_start_at_the_last_whole_folder(spark, tmp_path):
+    path = str(tmp_path / "table")
+    for batch, rows in enumerate([[(1, "a"), (2, "a")], [(1, "b")], [(3, "c")], [(1, "d")]]):
+        versions.write_versions(spark.createDataFrame(rows, "k int, v string"), path, batch, ["k"], whole_every=2)
+    newest = versions.newest_versions(spark, path, ["k"])
+    assert sorted(map(tuple, newest.collect())) == [(1, "d"), (2, "a"), (3, "c")]
+    assert spark.read.parquet(path).where("batch_id = 2").count() == 3
+    scan = newest._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(batch_id" in scan and "ubquery" in scan
+    versions.write_versions(spark.createDataFrame([(3, "e")], "k int, v string"), path, 2, ["k"], whole_every=2)  # repeated
+    assert sorted(map(tuple, versions.newest_versions(spark, path, ["k"]).collect())) == [(1, "d"), (2, "a"), (3, "e")]
+
+
+def test_anomaly_stream_corrects_hours_that_it_has_scored(spark):
+    base = tempfile.mkdtemp(prefix="anomaly-test-")
+    src, path, progress = (os.path.join(base, p) for p in ("src", "scores", "progress"))
+    t = dt.datetime(2024, 3, 1, 8, 0)
+    models = spark.createDataFrame([(e, 0.0, 1.0, 1.0, t) for e in ("A", "B")],
+                                   "series string, slope double, intercept double, resid_sd double, last_ds timestamp_ntz")
+
+    def run():
+        anomalies.anomaly_stream(_readings(spark, src), models, path, progress, available_now=True).awaitTermination()
+        return {(r.series, r.ds.day, r.ds.hour): (r.y, r.is_anomaly) for r in anomalies.scored_hours(spark, path).collect()}
+
+    # Made-up readings for the test.
+    loaded = lambda row, hours: row[:-1] + (t + dt.timedelta(hours=hours),)
+    _land_readings(spark, src, "p0", [_reading("a0", "A", t, "1.000"), _reading("b0", "B", t, "2.000"), _reading("x", "X", t, "2.000"),
+                                      _reading("n", None, t, "2.000"), loaded(_reading("a1", "A", t + dt.timedelta(hours=1), "1.500"), 5)])
+    first = run()
+    assert first == {("A", 1, 8): (1.0, False), ("B", 1, 8): (2.0, False), ("A", 1, 9): (1.5, False)}
+    assert run() == first
+    _land_readings(spark, src, "p1", [_reading("a0", "A", t, "1.000")])  # loaded twice
+    _land_readings(spark, src, "p2", [_reading("b9", "B", t + dt.timedelta(days=3), "1.000")])
+    late = [_reading("a2", "A", t + dt.timedelta(minutes=59), "9.000"), loaded(_reading("a1", "A", t + dt.timedelta(hours=1), "1.500"), 4)]
+    late[1] = late[1][:3] + (None,) + late[1][4:]  # loaded first, but without a value
+    _land_readings(spark, src, "p3", late)
+    assert run() == {("A", 1, 8): (5.0, True), ("B", 1, 8): (2.0, False), ("B", 4, 8): (1.0, False)}
+
+
+def test_ingest_keeps_a_load_history(spark):
+    base = tempfile.mkdtemp(prefix="history-test-")
+    landing, target, bad, ckpt, history = (os.path.join(base, p) for p in ("landing", "rt", "bad", "ck", "history"))
+    t0 = dt.datetime(2024, 1, 1, 12, 0, 0)
+    # Made-up landed files for the test.
+    _land(landing, "a.csv", ["r1,E1,2024-01-01 11:30:00,1.0,20,8,10,100"], t0)
+    _land(landing, "b.csv", ["r2,E1,2024-01-01 11:30:00,n/a,20,8,10,100"], t0)
+    ingest.ingest_stream(spark, f"{landing}/realtime", target, bad, ckpt, trigger="available_now",
+                         max_files_per_trigger=1, history=history).awaitTermination()
+    assert {(r.file_name, r.outcome, r.delay_minutes) for r in ingest.read_history(spark, history).collect()} == {
+        ("realtime/a.csv", "LOADED", 30.0), ("realtime/b.csv", "FAILED", None)}
