@@ -27,10 +27,6 @@ def build_index(docs: DataFrame, path: str, words: int = SEGMENT_WORDS) -> None:
     Words are runs of ASCII letters and digits and of other characters, A-Z taken as a-z. Null texts
     have no words. A segment closes at about ``words`` words; one long text makes a larger one.
     """
-    kind = pa.string() if docs.schema["doc_id"].dataType.simpleString() == "string" else pa.int64()
-    arrow = pa.schema([("segment", pa.string()), ("doc_ids", pa.list_(kind)), ("starts", pa.binary()),
-                       ("terms", pa.binary()), ("lists", pa.binary()), ("places", pa.binary())])
-
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
@@ -43,13 +39,15 @@ def build_index(docs: DataFrame, path: str, words: int = SEGMENT_WORDS) -> None:
             places = np.arange(len(text)) + np.repeat(np.arange(len(starts) - 1), np.diff(starts) - 1)
             order = np.argsort(text, kind="stable")
             terms, first = np.unique(text[order], return_index=True)
-            row = [[f"{TaskContext.get().partitionId()}-{number}"], [pa.concat_arrays(ids).to_pylist()]]
-            row += [[x.tobytes()] for x in (starts, terms, np.append(first, len(text)).astype(np.int64),
-                                            places[order].astype(np.uint32))]
-            return pa.RecordBatch.from_pydict(dict(zip(arrow.names, row)), arrow)
+            names = pa.concat_arrays(ids)
+            row = [pa.array([f"{TaskContext.get().partitionId()}-{number}"]),
+                   pa.ListArray.from_arrays(pa.array([0, len(names)], pa.int32()), names)]
+            row += [pa.array([x.tobytes()]) for x in (starts, terms, np.append(first, len(text)).astype(np.int64),
+                                                      places[order].astype(np.uint32))]
+            return pa.RecordBatch.from_arrays(row, ["segment", "doc_ids", "starts", "terms", "lists", "places"])
 
         for batch in batches:
-            names = batch.column(0).cast(kind)
+            names = batch.column(0)
             for first, found, at in word_hashes(batch.column(1), ALPHANUMERIC):
                 ids.append(names.slice(first, len(at) - 1))
                 hashes.append(found)

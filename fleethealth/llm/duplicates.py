@@ -7,8 +7,11 @@ Pairs that a bit sketch can't rule out join classes into families. Within a fami
 kept as its difference to one pivot set; two sets differ in exactly the shingles in which those
 short differences differ, so answers follow from the pivot's without comparing whole sets.
 
-Long lists and large families are cut into blocks, and every two blocks meet in one cell. A cell
-returns only the links that connect classes for the first time.
+Most indexed shingles belong to one class only. They are told apart while still packed, so that just
+the places of shared ones become rows. Long lists are cut into blocks, and every two blocks meet in one
+cell. Blocks of a large family first meet only some of its members, which mostly links them all; just
+what stays apart from the rest is then compared with everyone. A cell returns only the links that
+connect classes for the first time.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleethealth.llm.joins import spread_join
@@ -114,6 +117,74 @@ def _key(shingles: np.ndarray) -> bytes:
     return np.array([mix(shingles * t).sum(dtype=np.uint64) for t in _TURN[:2]]).tobytes() + bytes([len(shingles) & 255])
 
 
+def shared_places(classes: DataFrame, parts: int, most: int = 1 << 22, limit: int = 1000) -> DataFrame:
+    """``shingle, number, place`` for every entry of ``rare`` whose shingle several classes (``number``) have.
+
+    Places travel packed, dealt into ``parts`` by their shingle. If a task finds a shingle over ``limit`` times,
+    it is shared for certain: those places go to any part, and only a mark goes where the others look for it.
+    """
+    columns = ("shingles", "numbers", "places")
+    kinds = (np.uint64, np.int64, np.int32)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def row(part: int, sure: bool, values: list[np.ndarray]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "sure": [sure],
+                                               **{c: [v.tobytes()] for c, v in zip(columns, values)}})
+
+        def packed(held: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
+            values = [np.concatenate(v) for v in zip(*held)]
+            shingles, owner, times = np.unique(values[0], return_inverse=True, return_counts=True)
+            often = (times > limit)[owner]
+            marks = shingles[times > limit]
+            for start in range(0, int(often.sum()), most):
+                yield row(int(values[1][0] + start // most) % parts, True, [v[often][start:start + most] for v in values])
+            rest = [np.concatenate([v[~often], m]) for v, m in zip(values, (marks, np.full(len(marks), -1), np.zeros(len(marks), np.int32)))]
+            part = (mix(rest[0]) % np.uint64(parts)).astype(np.int32)
+            order = np.argsort(part, kind="stable")
+            bounds = np.searchsorted(part[order], np.arange(parts + 1))
+            for k in np.flatnonzero(np.diff(bounds)):
+                yield row(int(k), False, [v[order[bounds[k]:bounds[k + 1]]].astype(t) for v, t in zip(rest, kinds)])
+
+        held, n = [], 0
+        for batch in batches:
+            rare, sizes = batch.column("rare"), pc.list_value_length(batch.column("rare")).to_numpy()
+            values = rare.flatten().to_numpy().view(np.uint64)
+            held.append((values, np.repeat(batch.column("number").to_numpy(), sizes),
+                         (np.arange(len(values)) - np.repeat(np.cumsum(sizes) - sizes, sizes)).astype(np.int32)))
+            n += len(values)
+            if n >= most:
+                yield from packed(held)
+                held, n = [], 0
+        if n:
+            yield from packed(held)
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows(held: list[list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
+            if held:
+                shingles, numbers, places = (np.concatenate(v) for v in zip(*held))
+                _, owner, times = np.unique(shingles, return_inverse=True, return_counts=True)
+                kept = (times > 1)[owner] & (numbers >= 0)
+                yield pa.RecordBatch.from_arrays([pa.array(v[kept]) for v in (shingles.view(np.int64), numbers, places)],
+                                                 ["shingle", "number", "place"])
+
+        part, held = None, []
+        for batch in batches:
+            for k, (at, sure) in enumerate(zip(batch.column("part").to_pylist(), batch.column("sure").to_pylist())):
+                values = [np.frombuffer(batch.column(c)[k].as_buffer(), t) for c, t in zip(columns, kinds)]
+                if sure:
+                    yield pa.RecordBatch.from_arrays([pa.array(v) for v in (values[0].view(np.int64), *values[1:])],
+                                                     ["shingle", "number", "place"])
+                    continue
+                if at != part:
+                    yield from rows(held)
+                    part, held = at, []
+                held.append(values)
+        yield from rows(held)
+
+    return (classes.select("number", "rare").mapInArrow(pack, "part int, sure boolean, shingles binary, numbers binary, places binary")
+            .repartition("part").sortWithinPartitions("part").mapInArrow(unpack, "shingle bigint, number bigint, place int"))
+
+
 def profiles(docs: DataFrame, counts, width: int, least: Fraction) -> DataFrame:
     """``doc_id``, ``key`` (equal for equal sets), ``size``, ``sketch`` and ``rare``: the shingles to index
     so that sets with a similarity of ``least`` share one."""
@@ -164,17 +235,49 @@ class Links:
         return a[fresh], b[fresh]
 
 
-def _in_cells(members: DataFrame, sizes: DataFrame, group: str, block: int) -> DataFrame:
-    """``members`` with ``cell``: groups of over ``block`` rows (``n`` in ``sizes``) are cut into blocks of
-    about that size, and each two blocks share a cell."""
+def _in_cells(members: DataFrame, sizes: DataFrame, group: str, block: int, name: str) -> DataFrame:
+    """``members`` with ``cell``: groups of over ``block`` rows (``n`` in ``sizes``) are cut by ``name`` into
+    blocks of about that size, and each two blocks share a cell."""
     sizes = sizes.select(group, F.ceil(F.col("n") / block).cast("int").alias("blocks"))
-    mine = F.pmod(F.xxhash64("key", F.lit(1)), F.col("blocks")).cast("int")
+    mine = F.pmod(F.xxhash64(name, F.lit(1)), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     return (spread_join(members, sizes, group).withColumn("mine", mine).withColumn("other", other)
             .withColumn("cell", F.xxhash64(group, F.least("mine", "other"), F.greatest("mine", "other")))
             .drop("mine", "other", "blocks"))
 
 
+def _family_cells(members: DataFrame, block: int, guides: int = 16) -> DataFrame:
+    """Members (``component``, ``key``) with ``cell``: each is in one block of its family, and the ``guides``
+    with the lowest hashes are in all of them."""
+    lots = F.xxhash64("key", F.lit(2))
+    sizes = members.groupBy("component").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
+    dealt = spread_join(members, sizes, "component")
+    first = dealt.where("blocks > 1").withColumn("__lot", F.row_number().over(Window.partitionBy("component").orderBy(lots, "key")))
+    first = first.where(F.col("__lot") <= guides).drop("__lot").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    own = dealt.withColumn("block", F.pmod(F.xxhash64("key", F.lit(1)), F.col("blocks")).cast("int"))
+    return (own.unionByName(first).withColumn("cell", F.xxhash64("component", "block"))
+            .select("component", "key", "cell").distinct())
+
+
+def _apart_cells(members: DataFrame, linked: DataFrame, block: int) -> DataFrame:
+    """Members of families with over ``block`` of them, with ``cell``, so that all who aren't linked to the
+    largest group of their family meet everyone in it."""
+    large = members.groupBy("component").agg(F.count("*").alias("n")).where(F.col("n") > block)
+    groups = (spread_join(members, large, "component")
+              .join(linked.withColumnRenamed("component", "top"), "key", "left").withColumn("top", F.coalesce("top", "key")))
+    largest = (groups.groupBy("component", "top").agg(F.count("*").alias("m")).groupBy("component")
+               .agg(F.max(F.struct("m", "top")).alias("main")))
+    groups = spread_join(groups, largest, "component").withColumn("apart", F.col("top") != F.col("main.top"))
+    groups = groups.where(F.col("main.m") < F.col("n"))
+    blocks, others = (F.ceil(c / block).cast("int") for c in (F.col("n"), F.col("n") - F.col("main.m")))
+    deal = lambda n: F.pmod(F.xxhash64("key", F.lit(1)), n).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
+    as_member = groups.withColumn("row", deal(blocks)).withColumn("column", every(others))
+    as_apart = groups.where("apart").withColumn("column", deal(others)).withColumn("row", every(blocks))
+    return (as_member.unionByName(as_apart).withColumn("cell", F.xxhash64("component", "row", "column"))
+            .select("component", "key", "cell").distinct())
+
+
 def _cell_links(cells: DataFrame, order: list, columns: list[str],
                 find: Callable[[pa.Table, np.ndarray, Links], Iterator[tuple[np.ndarray, np.ndarray]]]) -> DataFrame:
     """Links that ``find`` sees between rows of a cell, as ``a, b`` (keys), without those that add nothing."""
@@ -342,12 +445,14 @@ def near_duplicates(docs: DataFrame, list_block: int = 2048, family_block: int =
     profiles(docs, spark.sparkContext.broadcast(counts), width, limit).write.parquet(path)
     rows = spark.read.parquet(path)
     (rows.where("size > 0").groupBy("key", "size", "sketch")
-     .agg(F.min("doc_id").alias("doc_id"), F.first("rare").alias("rare")).write.parquet(f"{path}-classes"))
+     .agg(F.min("doc_id").alias("doc_id"), F.first("rare").alias("rare"))
+     .withColumn("number", F.monotonically_increasing_id()).write.parquet(f"{path}-classes"))
     classes = spark.read.parquet(f"{path}-classes")
 
-    places = classes.select("key", F.posexplode("rare").alias("place", "shingle"))
-    shared = places.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
-    lists = (_in_cells(places, shared, "shingle", list_block).join(classes.select("key", "size", "sketch"), "key")
+    shared_places(classes, 64 + int(counts.sum(dtype=np.int64) >> 22)).write.parquet(f"{path}-places")
+    places = spark.read.parquet(f"{path}-places")
+    owners = places.groupBy("shingle").agg(F.count("*").alias("n"))
+    lists = (_in_cells(places, owners, "shingle", list_block, "number").join(classes.select("number", "key", "size", "sketch"), "number")
              .withColumn("left", limit.denominator * F.col("size")
                          - (limit.numerator + limit.denominator) * F.col("place")))
     families = components(_cell_links(lists, [F.desc("left"), "key"], ["size", "left", "sketch"],
@@ -369,9 +474,15 @@ def near_duplicates(docs: DataFrame, list_block: int = 2048, family_block: int =
                                              ["key", "shingles"])
 
     sets = docs.select("text").mapInArrow(whole_sets, "key binary, shingles binary").dropDuplicates(["key"])
-    sizes = families.groupBy("component").agg(F.count("*").alias("n"))
-    cells = _in_cells(families, sizes, "component", family_block).join(sets, "key")
-    linked = components(_cell_links(cells, ["key"], ["shingles"], partial(_similar, limit)))
+    sets.write.parquet(f"{path}-sets")
+    sets = spark.read.parquet(f"{path}-sets")
+    similar = lambda cells: _cell_links(cells.join(sets, "key"), ["key"], ["shingles"], partial(_similar, limit))
+    similar(_family_cells(families, family_block)).write.parquet(f"{path}-links")
+    links = spark.read.parquet(f"{path}-links")
+    linked = components(links)
+    apart = _apart_cells(families, linked, family_block)
+    if not apart.isEmpty():
+        linked = components(links.unionAll(similar(apart)))
 
     least = (linked.join(classes.select("key", "doc_id"), "key").groupBy("component").agg(F.min("doc_id").alias("least")))
     of_class = (classes.select("key", "doc_id").join(spread_join(linked, least, "component").select("key", "least"), "key", "left")
