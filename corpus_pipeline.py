@@ -7,6 +7,7 @@ columns of ``documents``. ``run`` writes every stage's result and reads it again
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,13 +19,20 @@ from fleethealth.session import scratch_path
 
 
 def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """``docs`` with a number of its own for each row in ``__row``, as ids may be null or repeated.
+    """``docs`` with a name of its own for each row in ``__row``, as ids may be null or repeated.
 
-    It is written, so that every later reading sees the same numbers.
+    Rows of stored tables are named by their file and place in it. Others are written first, so that
+    every later reading sees the same rows.
     """
-    path = scratch_path(spark, "numbered")
-    docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(path)
-    return spark.read.parquet(path)
+    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    try:
+        return docs.withColumn("__row", place)
+    except AnalysisException as error:
+        if "_metadata" not in str(error):
+            raise
+    path = scratch_path(spark, "documents")
+    docs.write.parquet(path)
+    return spark.read.parquet(path).withColumn("__row", place)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
