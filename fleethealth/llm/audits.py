@@ -15,6 +15,7 @@ from itertools import permutations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleethealth.llm.joins import spread_join
 from fleethealth.session import scratch_path
 
 BLANKS = r"[\x20\x09-\x0D]+"
@@ -53,7 +54,7 @@ def failing_ids(docs: DataFrame, path: str) -> DataFrame:
     # Nulls sort first in a struct, so the flag puts null ids last.
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id")
     first = judged.groupBy("__text").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
-    copies = judged.join(first, "__text").where(place > F.col("first")).select("row_id", F.lit("E").alias("filter"))
+    copies = spread_join(judged, first, "__text").where(place > F.col("first")).select("row_id", F.lit("E").alias("filter"))
     (judged.select("row_id", F.explode(failed).alias("filter")).unionAll(copies).distinct()
      .write.partitionBy("filter").parquet(f"{path}/failing"))
     return judged.drop("__text", "__fails")

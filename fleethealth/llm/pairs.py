@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleethealth.llm.tokens import FIRM_BOUNDARY, rank_encoding
+from fleethealth.llm.tokens import FIRM_BOUNDARY, rank_encoding, text_encoder
 
 LEAF = 8192
 
@@ -62,7 +62,7 @@ def encode(text: Column, content) -> Column:
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        encoder = rank_encoding(content.value).encode_ordinary
+        encoder = text_encoder(content.value)
         return pa.array([encode_tree(t.as_py() or "", encoder) for t in texts], pa.list_(pa.int32()))
 
     return ids(text)

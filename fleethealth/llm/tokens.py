@@ -17,6 +17,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: A place that every split respects, wherever it started: a blank after a non-blank. Python counts
 #: the separators U+001C to U+001F as blanks, while the split pattern does not.
 FIRM_BOUNDARY = re.compile(r"(?<=[\S\x1c-\x1f])(?=[^\S\x1c-\x1f])")
+#: Runs of so many blanks are encoded by themselves.
+LONG_RUN = 50_000
+_LONG_BLANKS = re.compile(r"[^\S\x1c-\x1f]{%d,}" % LONG_RUN)
 _BLANK_BEFORE_SPACE = re.compile(r"\s ")
 
 
@@ -95,7 +98,7 @@ def json_encoder(content: bytes) -> WordwiseEncoder:
     return WordwiseEncoder(encode)
 
 
-@lru_cache(maxsize=1)
+@lru_cache(maxsize=2)
 def rank_encoding(content: bytes, pattern: str = SPLIT_PATTERN):
     """tiktoken encoding of a rank file, without special tokens."""
     import tiktoken
@@ -104,8 +107,29 @@ def rank_encoding(content: bytes, pattern: str = SPLIT_PATTERN):
     return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
+def text_encoder(content: bytes) -> Callable[[str], list[int]]:
+    """Encodes whole texts by a rank file.
+
+    Matching the split pattern fails on about a million blanks in a row, so such runs are taken out
+    first. The pattern makes one piece of a run, but for its last blank if a word follows.
+    """
+    encode, encode_piece = rank_encoding(content).encode_ordinary, rank_encoding(content, "(?s:.+)").encode_ordinary
+
+    def whole(text: str) -> list[int]:
+        if len(text) < LONG_RUN:
+            return encode(text)
+        ids, at = [], 0
+        for run in _LONG_BLANKS.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            ids += encode(text[at:run.start()]) + encode_piece(text[run.start():end])
+            at = end
+        return ids + encode(text[at:])
+
+    return whole
+
+
 @lru_cache(maxsize=1)
 def rank_encoder(content: bytes) -> WordwiseEncoder:
     """Encoder of a rank file."""
-    encode = rank_encoding(content).encode_ordinary
+    encode = text_encoder(content)
     return WordwiseEncoder(lambda text: np.array(encode(text), "<u4").tobytes())

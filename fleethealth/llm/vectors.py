@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from heapq import nsmallest
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +21,10 @@ SEGMENTS = (1, 4, 16)
 _LARGEST = 1 << 27
 
 
-def whole_vectors(ids: pa.Array, vectors: pa.Array, scale: float) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """By length: ids and vectors of ``floor(scale * x)``. Null vectors and ids, and vectors with null,
-    non-finite or huge components (over 2^27 when scaled) are left out."""
+def whole_vectors(ids: pa.Array, vectors: pa.Array, scale: float) -> dict[tuple[int, bool], tuple[np.ndarray, np.ndarray]]:
+    """By length: ids and vectors of ``floor(scale * x)``. Null vectors and ids, and vectors with null or
+    non-finite components are left out. Vectors whose products may not fit 64 bits, having components over
+    2^27 when scaled, come by themselves, as Python numbers."""
     lengths = vectors.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
     usable = ids.is_valid().to_numpy(zero_copy_only=False) & (lengths > 0)
     found = {}
@@ -30,9 +32,11 @@ def whole_vectors(ids: pa.Array, vectors: pa.Array, scale: float) -> dict[int, t
         rows = np.flatnonzero(usable & (lengths == length))
         x = vectors.take(pa.array(rows)).flatten().cast(pa.float64()).to_numpy(zero_copy_only=False)
         x = np.floor(scale * x.reshape(-1, length))
-        fine = (np.abs(np.nan_to_num(x, nan=np.inf)) < _LARGEST).all(1)
-        if fine.any():
-            found[int(length)] = ids.take(pa.array(rows[fine])).to_numpy().astype(np.int64), x[fine].astype(np.int64)
+        finite, small = np.isfinite(x).all(1), (np.abs(x) < _LARGEST).all(1)
+        for huge, some in ((False, finite & small), (True, finite & ~small)):
+            if some.any():
+                whole = np.array([[int(c) for c in row] for row in x[some]], object) if huge else x[some].astype(np.int64)
+                found[int(length), huge] = ids.take(pa.array(rows[some])).to_numpy().astype(np.int64), whole
     return found
 
 
@@ -46,6 +50,11 @@ def best_products(queries: tuple[np.ndarray, np.ndarray], block: tuple[np.ndarra
                   k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Query ids, vector ids and products of each query's ``k`` best in ``block``, ties to smaller ids."""
     (query_ids, q), (ids, v) = queries, block
+    if object in (q.dtype, v.dtype):  # rounding could mislead the bounds
+        others = list(zip(ids.tolist(), v.astype(object)))
+        best = [(a, b, -less) for a, x in zip(query_ids.tolist(), q.astype(object))
+                for less, b in nsmallest(k, ((-int(x @ y), b) for b, y in others if b != a))]
+        return tuple(np.array(c, np.int64) for c in zip(*best)) if best else (np.zeros(0, np.int64),) * 3
     levels = [(segment_statistics(q, s), segment_statistics(v, s)) for s in SEGMENTS]
     out = []
     for row in range(len(q)):
@@ -69,7 +78,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: f
     """``query_id, rank, vec_id, score``: the ``k`` vectors with the highest products for each query.
 
     Components count as ``floor(scale * x)``. A query isn't compared with rows of its own id, and
-    vectors are compared with those of the same length. Queries come in blocks of about
+    vectors are compared with those of the same length. A best product beyond 64 bits is an error. Queries come in blocks of about
     ``query_block`` rows; each is broadcast and meets all vectors where they are.
     """
     spark = vectors.sparkSession
@@ -80,10 +89,11 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: f
     def search(block) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for length, part in whole_vectors(batch.column(0), batch.column(1), scale).items():
-                    if length in block.value:
-                        found = best_products(block.value[length], part, k)
-                        yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["query_id", "vec_id", "score"])
+                for (length, _), part in whole_vectors(batch.column(0), batch.column(1), scale).items():
+                    for huge in (False, True):
+                        if (length, huge) in block.value:
+                            found = best_products(block.value[length, huge], part, k)
+                            yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["query_id", "vec_id", "score"])
 
         return table.mapInArrow(run, "query_id bigint, vec_id bigint, score bigint")
 
