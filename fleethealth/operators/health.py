@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -83,7 +83,7 @@ def watchlist_alerts(equipment: DataFrame, watchlist: DataFrame) -> DataFrame:
 
 
 def sensor_bands(limits: DataFrame) -> DataFrame:
-    """Alarm band per sensor type: (sensor_type, alarm_low, alarm_high).
+    """Alarm band per sensor type: (sensor_type, alarm_low, alarm_high, description).
 
     The limits table names pressure ``oil_pressure_bar``; it serves
     ``pressure_bar`` unless a row of that exact name exists. The result has at
@@ -94,12 +94,26 @@ def sensor_bands(limits: DataFrame) -> DataFrame:
         F.when(name == "oil_pressure_bar", F.lit("pressure_bar")).otherwise(name)
          .alias("sensor_type"),
         F.when(name == "oil_pressure_bar", F.lit(1)).otherwise(F.lit(0)).alias("_pref"),
-        "alarm_low", "alarm_high")
+        "alarm_low", "alarm_high", "description")
     cand = cand.filter(F.col("sensor_type").isin(*SENSOR_TYPES))
     best = cand.groupBy("sensor_type").agg(
-        F.min(F.struct("_pref", "alarm_low", "alarm_high")).alias("b"))
-    return best.select("sensor_type", F.col("b.alarm_low").alias("alarm_low"),
-                       F.col("b.alarm_high").alias("alarm_high"))
+        F.min(F.struct("_pref", "alarm_low", "alarm_high", "description")).alias("b"))
+    return best.select("sensor_type", "b.alarm_low", "b.alarm_high", "b.description")
+
+
+def usable_readings(readings_long: DataFrame) -> DataFrame:
+    """Readings of known sensors that have an asset and a value."""
+    return readings_long.filter(
+        F.col("equipment_id").isNotNull() & F.col("value").isNotNull()
+        & F.col("sensor_type").isin(*SENSOR_TYPES))
+
+
+def alarm_level(value: Column, low: Column, high: Column) -> Column:
+    """CRITICAL outside the band, WARNING within 10 % of a limit, else OK."""
+    tenth = F.lit(0.1).cast("decimal(2,1)")
+    return (F.when((value > high) | (value < low), "CRITICAL")
+            .when((value > high - tenth * F.abs(high)) | (value < low + tenth * F.abs(low)), "WARNING")
+            .otherwise("OK"))
 
 
 def sensor_state(readings_long: DataFrame, limits: DataFrame, last_n: int = 6) -> DataFrame:
@@ -112,9 +126,7 @@ def sensor_state(readings_long: DataFrame, limits: DataFrame, last_n: int = 6) -
     0.0002 x band width, else STABLE. Level is CRITICAL outside the band,
     WARNING within 10 % of a limit, else OK.
     """
-    rl = readings_long.filter(
-        F.col("equipment_id").isNotNull() & F.col("value").isNotNull()
-        & F.col("sensor_type").isin(*SENSOR_TYPES))
+    rl = usable_readings(readings_long)
     keys = ["equipment_id", "sensor_type"]
     recent = top_n_per_key(rl, keys, [F.desc("reading_ts"), F.desc("reading_id")], last_n)
     # Copies share a rank; count each reading once (same partitioning, no new shuffle).
@@ -132,10 +144,7 @@ def sensor_state(readings_long: DataFrame, limits: DataFrame, last_n: int = 6) -
     tol = F.lit(0.0002) * (hi - lo).cast("double")
     trend = (F.when(F.col("slope_per_hour") > tol, "INCREASING")
              .when(F.col("slope_per_hour") < -tol, "DECREASING").otherwise("STABLE"))
-    tenth = F.lit(0.1).cast("decimal(2,1)")
-    level = (F.when((cur > hi) | (cur < lo), "CRITICAL")
-             .when((cur > hi - tenth * F.abs(hi)) | (cur < lo + tenth * F.abs(lo)), "WARNING")
-             .otherwise("OK"))
+    level = alarm_level(cur, lo, hi)
     return s.select(
         "equipment_id", "sensor_type", cur.cast("double").alias("current_value"),
         F.col("_newest.reading_ts").alias("reading_ts"), "n_points", "slope_per_hour",

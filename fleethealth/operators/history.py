@@ -94,6 +94,38 @@ def repair_effect(work_orders: DataFrame, readings: DataFrame, days: int = 7) ->
             .withColumn("after_pct", F.try_divide(100 * F.col("vibration_after"), F.col("vibration_before"))))
 
 
+def predictive_savings(work_orders: DataFrame, failures: DataFrame, readings: DataFrame, equipment: DataFrame,
+                       warned_days: int = 7, quiet_days: int = 30) -> DataFrame:
+    """Per equipment type, what repairs made in time have saved: failures averted less the cost of the repairs.
+
+    A finished order came in time if the asset's vibration was over its threshold in the ``warned_days``
+    before it and the asset didn't fail in the ``quiet_days`` after it. However many such orders an asset had
+    in one month, they averted one failure, at the mean cost of a failure of its type (of all types, where
+    its own has none). Every type has a row.
+    """
+    done = F.col("completed_date")
+    assets = registry(equipment).select("equipment_id", "equipment_type", "vibration_threshold")
+    orders = work_orders.where(done.isNotNull()).dropDuplicates(["wo_id"]).select("wo_id", "equipment_id", "completed_date", "cost")
+    over = (readings.join(assets, "equipment_id").where("vibration_mm_s > vibration_threshold").select("equipment_id", "timestamp"))
+    warned = join_within(over, "timestamp", orders, F.timestamp_add("DAY", F.lit(-warned_days), done), done, "equipment_id", 24 * warned_days)
+    broken = join_within(failures.select("equipment_id", "failure_date"), "failure_date", orders, done,
+                         F.timestamp_add("DAY", F.lit(quiet_days), done), "equipment_id", 24 * quiet_days)
+    timely = (orders.join(warned.select("wo_id"), "wo_id", "left_semi").join(broken.select("wo_id"), "wo_id", "left_anti")
+              .groupBy("equipment_id", F.trunc("completed_date", "month").alias("month"))
+              .agg(F.count(F.lit(1)).alias("repairs"), F.sum("cost").alias("cost")))
+    per_type = assets.join(timely, "equipment_id", "left").groupBy("equipment_type").agg(
+        F.coalesce(F.sum("repairs"), F.lit(0)).alias("timely_repairs"), F.count("month").alias("failures_averted"),
+        F.coalesce(F.sum("cost"), F.lit(0)).cast("double").alias("repair_cost"))
+    priced = failures_once(failures).where("total_impact IS NOT NULL")
+    usual = priced.join(assets, "equipment_id").groupBy("equipment_type").agg(F.avg(F.col("total_impact").cast("double")).alias("_own"))
+    overall = scalar_fields(priced.agg(F.avg(F.col("total_impact").cast("double")).alias("mean")))["mean"]
+    averted = F.when(F.col("failures_averted") == 0, F.lit(0.0)).otherwise(F.col("failures_averted") * F.col("mean_failure_cost"))
+    return (per_type.join(usual.withColumnRenamed("equipment_type", "_type"), F.col("equipment_type").eqNullSafe(F.col("_type")), "left")
+            .withColumn("mean_failure_cost", F.coalesce("_own", overall))
+            .select("equipment_type", "timely_repairs", "failures_averted", "mean_failure_cost", averted.alias("averted_cost"), "repair_cost",
+                    (averted - F.col("repair_cost")).alias("net_savings")))
+
+
 def repair_history(failures: DataFrame, work_orders: DataFrame, docs: DataFrame) -> DataFrame:
     """Failures, finished work orders and documents of each asset in one log, numbered from the newest.
 

@@ -8,6 +8,7 @@ with a metadata table of metrics and the input feature signature.
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Imputer, VectorAssembler
@@ -53,12 +54,36 @@ def rul_pipeline(max_iter: int = 200, max_depth: int = 5, step_size: float = 0.1
     return Pipeline(stages=[
         Imputer(inputCols=list(IMPUTED), outputCols=imputed, strategy="median"),
         VectorAssembler(inputCols=cols, outputCol="features", handleInvalid="keep"),
-        GBTRegressor(featuresCol="features", labelCol=LABEL, predictionCol="prediction",
-                     maxIter=max_iter, maxDepth=max_depth, stepSize=step_size,
-                     lossType="squared", seed=seed, checkpointInterval=10),
+        boosted_trees(max_iter, max_depth, step_size, seed),
     ])
 
 
+def boosted_trees(max_iter: int = 200, max_depth: int = 5, step_size: float = 0.1, seed: int = 42) -> GBTRegressor:
+    """The regressor of remaining-life models."""
+    return GBTRegressor(featuresCol="features", labelCol=LABEL, predictionCol="prediction",
+                        maxIter=max_iter, maxDepth=max_depth, stepSize=step_size,
+                        lossType="squared", seed=seed, checkpointInterval=10)
+
+
+#: Stands for a missing feature in training rows from the past: below every real value, so trees can split it off.
+MISSING = -1e9
+
+
+def backtest_rows(history: DataFrame, cutoff) -> tuple[DataFrame, DataFrame]:
+    """Training rows whose failure came before ``cutoff``, and test rows from that day on, with numeric features."""
+    day, at = X.as_of_date(cutoff), F.col("day")
+    features = [c for c in history.columns if c not in ("equipment_id", "day", LABEL)]
+    rows = history.where(F.col(LABEL).isNotNull()).select(
+        "equipment_id", "day", LABEL, *[F.coalesce(F.col(c).cast("double"), F.lit(MISSING)).alias(c) for c in features])
+    return rows.where(F.date_add(at, F.col(LABEL)) < day), rows.where(at >= day)
+
+
+def train_on_history(train: DataFrame, **params) -> PipelineModel:
+    """Fit boosted trees on the training rows of :func:`backtest_rows`."""
+    features = [c for c in train.columns if c not in ("equipment_id", "day", LABEL)]
+    return Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="features"), boosted_trees(**params)]).fit(train)
+
+
 def _cast_features(df: DataFrame) -> DataFrame:
     return df.select("equipment_id", *[F.col(c).cast("double").alias(c) for c in FEATURES],
                      *([F.col(LABEL).cast("double").alias(LABEL)] if LABEL in df.columns else []))
@@ -99,7 +124,7 @@ def model_versions(spark: SparkSession, root: str, name: str, complete: bool = T
 
 
 def save_model(spark: SparkSession, model: PipelineModel, root: str, name: str, version: str,
-               metrics: dict) -> str:
+               metrics: dict, features: Sequence[str] = FEATURES) -> str:
     """Store the model, then a one-row metadata table (metrics and feature signature).
 
     A version is never replaced: saving one that exists is an error.
@@ -107,7 +132,7 @@ def save_model(spark: SparkSession, model: PipelineModel, root: str, name: str,
     path = model_path(root, name, version)
     model.write().save(f"{path}/model")
     meta = spark.createDataFrame([(name, version, json.dumps(metrics, default=float),
-                                   json.dumps(list(FEATURES)), LABEL)],
+                                   json.dumps(list(features)), LABEL)],
                                  "model_name string, version string, metrics string, "
                                  "features string, label string")
     meta.write.parquet(f"{path}/metadata")

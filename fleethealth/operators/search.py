@@ -132,14 +132,21 @@ def top_k_per_query(scored: DataFrame, score: str, k: int, relative: bool = True
         "query_id", (F.col("at") + 1).cast("int").alias("rank"), "row.doc_id", F.col("row.score").alias(score))
 
 
-def bm25_search(path: str, queries: DataFrame, k: int = 10) -> DataFrame:
+def plain(text: Column) -> Column:
+    """A text in lower case without surrounding white space."""
+    return F.regexp_replace(F.lower(text), r"(?U)^\s+|\s+$", "")
+
+
+def bm25_search(path: str, queries: DataFrame, k: int = 10, loose: bool = False) -> DataFrame:
     """Top-k documents per query by BM25 (k1 1.2, b 0.75) with attribute filters.
 
     ``path`` holds an index written by :func:`store_index`. Candidates share at
     least one term with the query and pass its category / equipment-type filters
     (each applied only when set). N, document frequencies and the mean length are
-    over the whole index, ignoring filters.
+    over the whole index, ignoring filters. ``loose`` filters compare without regard to case and
+    surrounding white space.
     """
+    form = plain if loose else lambda text: text
     spark = queries.sparkSession
     qt = query_terms(queries)
     # At most TERM_BUCKETS numbers, which tell the scan the folders to read.
@@ -153,9 +160,9 @@ def bm25_search(path: str, queries: DataFrame, k: int = 10) -> DataFrame:
         F.log(F.lit(1.0) + (st["n_docs"] - F.col("df") + F.lit(0.5))
               / (F.col("df") + F.lit(0.5))).alias("idf"))
     j = index.join(qt.join(idf, "term"), "term")
-    j = j.filter((F.col("category_filter").isNull() | (F.col("category") == F.col("category_filter")))
+    j = j.filter((F.col("category_filter").isNull() | (form(F.col("category")) == form(F.col("category_filter"))))
                  & (F.col("equipment_type_filter").isNull()
-                    | (F.col("equipment_type") == F.col("equipment_type_filter"))))
+                    | (form(F.col("equipment_type")) == form(F.col("equipment_type_filter")))))
     tf = F.col("tf").cast("double")
     norm = F.lit(BM25_K1) * (F.lit(1 - BM25_B) + F.lit(BM25_B) * F.col("doc_len") / F.col("avgdl"))
     part = F.col("idf") * tf * F.lit(BM25_K1 + 1) / (tf + norm)
@@ -262,6 +269,32 @@ def vector_search(doc_vectors: DataFrame, docs: DataFrame, queries: DataFrame,
     return top_k_per_query(cells, "cosine", k, relative=False)
 
 
+# Documents for a technician, and what to look for where it isn't the sensor's description.
+DISPATCH_CATEGORIES = {"Machine_Manual": None, "Field_Note": None, "Safety_Bulletin": "lockout tagout", "Spare_Parts": None}
+
+
+def dispatch_documents(path: str, docs: DataFrame, alerts: DataFrame, bands: DataFrame) -> DataFrame:
+    """The best document of each category for every alert, found by its sensor's description and equipment type.
+
+    Alerts of one sensor and type ask the same, so each question is searched once. ``path`` holds the stored index.
+    """
+    spark = alerts.sparkSession
+    categories = spark.createDataFrame(list(DISPATCH_CATEGORIES.items()), "category_filter string, words string")
+    asked = (alerts.select("sensor_type", "equipment_type").where("equipment_type IS NOT NULL").distinct()
+             .join(F.broadcast(bands.select("sensor_type", "description")), "sensor_type")
+             .withColumn("category_filter", F.explode(F.array(*[F.lit(c) for c in DISPATCH_CATEGORIES])))
+             .join(F.broadcast(categories), "category_filter"))
+    queries = asked.select(
+        F.to_json(F.array("sensor_type", "equipment_type", "category_filter")).alias("query_id"), "sensor_type", "equipment_type",
+        "category_filter", F.col("equipment_type").alias("equipment_type_filter"),
+        F.concat_ws(" ", F.coalesce("words", "description"), "equipment_type").alias("query_text"))
+    best = bm25_search(path, queries, k=1, loose=True)
+    answers = (queries.select("query_id", "sensor_type", "equipment_type", F.col("category_filter").alias("category")).join(best, "query_id")
+               .join(docs.select("doc_id", "title", "part_number"), "doc_id"))
+    return alerts.select("equipment_id", "sensor_type", "equipment_type").join(answers, ["sensor_type", "equipment_type"]).select(
+        "equipment_id", "sensor_type", "category", "doc_id", "title", "part_number", "score")
+
+
 def fuse(rankings: list[DataFrame], k: int = 10, rrf_k: int = RRF_K) -> DataFrame:
     """Reciprocal-rank fusion: sum of 1 / (rrf_k + rank) over the lists containing a doc."""
     parts = [r.select("query_id", "doc_id", "rank") for r in rankings]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleethealth.operators import hierarchy as HI
 from fleethealth.operators import history as H
 from fleethealth.operators import reports as R
+from fleethealth.operators import timelines as TL
 from fleethealth.plans import fleet, search, telemetry
 from fleethealth.plans.fleet import AS_OF
 from fleethealth.session import scratch_path
@@ -88,3 +89,31 @@ def document_search_page(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "title", "category", "equipment_type", "equipment_id", "author", "doc_date",
         F.substring("content", 1, 2000).alias("preview"))
     return search.hybrid_search(spark, root).join(docs, "doc_id").select("query_id", "rank", *docs.columns)
+
+
+def telemetry_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Which assets have gone silent?"""
+    return TL.telemetry_gaps(Tables(spark, root).equipment, telemetry.all_readings(spark, root), AS_OF)
+
+
+def breach_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """How long has each sensor been past its limit?"""
+    t = Tables(spark, root)
+    return TL.breach_episodes(t.readings_long, t.sensor_limits)
+
+
+def fleet_health_history(spark: SparkSession, root: str) -> DataFrame:
+    """Is the fleet getting better or worse?"""
+    t = Tables(spark, root)
+    return TL.fleet_health_history(t.equipment, t.readings_long, t.sensor_limits)
+
+
+def predictive_savings(spark: SparkSession, root: str) -> DataFrame:
+    """What did repairs made in time save us?"""
+    t = Tables(spark, root)
+    return H.predictive_savings(t.work_orders, t.failure_history, t.sensor_readings, t.equipment)
+
+
+def dispatch_documents(spark: SparkSession, root: str) -> DataFrame:
+    """What the technician sent to each alert should read."""
+    return search.dispatch_documents(spark, root, fleet.breach_alerts(spark, root))

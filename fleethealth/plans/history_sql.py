@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from fleethealth.plans.reference_sql import (ALERTS_CTE, AS_OF, HYBRID_SEARCH, MODELS_CTE,
-                                             PREDICTIONS_CTE, SCHEDULE_CTE, WORK_ORDER_CONTEXT)
+from fleethealth.plans.reference_sql import (ALERTS_CTE, ALL_READINGS, AS_OF, HYBRID_SEARCH, INDEX_CTE, MODELS_CTE,
+                                             PREDICTIONS_CTE, SCHEDULE_CTE, STATE_CTE, WORK_ORDER_CONTEXT)
 
 FAILURES = "f AS (SELECT DISTINCT * FROM failure_history)"
 REGISTRY = "reg AS (SELECT DISTINCT * FROM equipment)"
@@ -125,7 +125,90 @@ DOCUMENT_SEARCH_PAGE = f"""SELECT query_id, rank, doc_id, title, category, equip
   substr(content, 1, 2000) AS preview
 FROM ({HYBRID_SEARCH}) JOIN maintenance_docs USING (doc_id)"""
 
+TELEMETRY_GAPS = f"""WITH {REGISTRY}, r AS ({ALL_READINGS}),
+gaps AS (SELECT equipment_id, "timestamp" AS t, epoch_us(lead("timestamp") OVER (PARTITION BY equipment_id ORDER BY "timestamp"))
+           - epoch_us("timestamp") AS gap FROM r),
+seen AS (SELECT equipment_id, count(*) AS readings, max(t) AS last_reading_at FROM gaps GROUP BY 1),
+longest AS (SELECT * FROM gaps WHERE gap IS NOT NULL QUALIFY row_number() OVER (PARTITION BY equipment_id ORDER BY gap DESC, t) = 1)
+SELECT equipment_id, equipment_name, criticality, location, coalesce(readings, 0) AS readings, last_reading_at,
+  (epoch_us({AS_OF}) - epoch_us(last_reading_at)) / 3.6e9 AS silent_hours, gap / 3.6e9 AS longest_gap_hours, t AS gap_started_at
+FROM reg LEFT JOIN seen USING (equipment_id) LEFT JOIN longest USING (equipment_id)"""
+
+BREACH_EPISODES = f"""WITH {STATE_CTE},
+rows_ AS (
+  SELECT equipment_id, sensor_type, reading_id, reading_ts, greatest(value - alarm_high, alarm_low - value) AS excess,
+    coalesce(value > alarm_high OR value < alarm_low, false) AS is_out, lead(reading_ts) OVER w AS next,
+    row_number() OVER w AS place
+  FROM rl LEFT JOIN bands USING (sensor_type) WINDOW w AS (PARTITION BY equipment_id, sensor_type ORDER BY reading_ts, reading_id)),
+runs AS (SELECT *, place - row_number() OVER (PARTITION BY equipment_id, sensor_type ORDER BY place) AS run FROM rows_ WHERE is_out),
+found AS (
+  SELECT arg_min(reading_id, place) AS first_reading_id, equipment_id, sensor_type, min(reading_ts) AS started_at,
+    max(reading_ts) AS last_out_at, count(*) AS readings, CAST(max(excess) AS DECIMAL(13,4)) AS worst_excess,
+    max(struct_pack(p := place, n := next)).n AS ended_at
+  FROM runs GROUP BY equipment_id, sensor_type, run)
+SELECT *, (epoch_us(coalesce(ended_at, last_out_at)) - epoch_us(started_at)) / 3.6e9 AS hours_out FROM found"""
+
+# Every sensor's newest reading as of every day, without carrying anything over.
+FLEET_HEALTH_HISTORY = f"""WITH {REGISTRY}, {STATE_CTE},
+known AS (SELECT rl.*, CAST(reading_ts AS DATE) AS d FROM rl JOIN reg USING (equipment_id)),
+days AS (SELECT DISTINCT d AS day FROM known),
+newest AS (SELECT *, row_number() OVER (PARTITION BY equipment_id, sensor_type, d ORDER BY reading_ts DESC, reading_id DESC) AS n FROM known
+  QUALIFY n = 1),
+standing AS (
+  SELECT day, equipment_id, sensor_type, arg_max(value, d) AS v FROM days JOIN newest ON d <= day GROUP BY ALL),
+scores AS (
+  SELECT day, equipment_id, count(*) FILTER (WHERE v > alarm_high OR v < alarm_low) AS critical,
+    count(*) FILTER (WHERE v <= alarm_high AND v >= alarm_low
+                     AND (v > alarm_high - 0.1 * abs(alarm_high) OR v < alarm_low + 0.1 * abs(alarm_low))) AS warning
+  FROM standing LEFT JOIN bands USING (sensor_type) GROUP BY ALL)
+SELECT day, count(*) AS assets, avg(greatest(0, 100 - 20 * critical - 10 * warning)) AS avg_health_score,
+  CAST(sum(critical) AS BIGINT) AS critical_sensors, CAST(sum(warning) AS BIGINT) AS warning_sensors FROM scores GROUP BY day"""
+
+PREDICTIVE_SAVINGS = f"""WITH {FAILURES}, {REGISTRY},
+o AS (SELECT DISTINCT wo_id, equipment_id, completed_date AS done, cost FROM work_orders WHERE completed_date IS NOT NULL),
+timely AS (
+  SELECT * FROM o WHERE EXISTS (
+    SELECT 1 FROM sensor_readings r JOIN reg USING (equipment_id) WHERE r.equipment_id = o.equipment_id
+      AND vibration_mm_s > vibration_threshold AND "timestamp" BETWEEN done - INTERVAL 7 DAY AND done)
+  AND NOT EXISTS (SELECT 1 FROM f WHERE f.equipment_id = o.equipment_id AND failure_date BETWEEN done AND done + INTERVAL 30 DAY)),
+months AS (SELECT equipment_id, date_trunc('month', done) AS month, count(*) AS n, sum(cost) AS cost FROM timely GROUP BY ALL),
+types AS (SELECT equipment_type, CAST(coalesce(sum(n), 0) AS BIGINT) AS timely_repairs, count(month) AS failures_averted,
+            CAST(coalesce(sum(cost), 0) AS DOUBLE) AS repair_cost FROM reg LEFT JOIN months USING (equipment_id) GROUP BY 1),
+means AS (
+  SELECT t.*, coalesce((SELECT avg(CAST(total_impact AS DOUBLE)) FROM f JOIN reg g USING (equipment_id)
+                        WHERE g.equipment_type IS NOT DISTINCT FROM t.equipment_type),
+                       (SELECT avg(CAST(total_impact AS DOUBLE)) FROM f)) AS mean_failure_cost
+  FROM types t)
+SELECT equipment_type, timely_repairs, failures_averted, mean_failure_cost,
+  CASE WHEN failures_averted = 0 THEN 0 ELSE failures_averted * mean_failure_cost END AS averted_cost, repair_cost,
+  averted_cost - repair_cost AS net_savings
+FROM means"""
+
+DISPATCH_DOCUMENTS = f"""WITH {ALERTS_CTE}, {INDEX_CTE},
+described AS (
+  SELECT CASE property_name WHEN 'oil_pressure_bar' THEN 'pressure_bar' ELSE property_name END AS sensor_type, description
+  FROM sensor_limits QUALIFY row_number() OVER (PARTITION BY sensor_type ORDER BY property_name = 'oil_pressure_bar') = 1),
+asked AS (
+  SELECT a.equipment_id, a.sensor_type, a.equipment_type, c.category,
+    unnest(list_distinct(regexp_extract_all(lower(coalesce(c.words, d.description, '') || ' ' || a.equipment_type), '[\\p{{L}}\\p{{N}}]+'))) AS term
+  FROM alerts a JOIN described d USING (sensor_type),
+    (VALUES ('Machine_Manual', NULL), ('Field_Note', NULL), ('Safety_Bulletin', 'lockout tagout'), ('Spare_Parts', NULL)) c(category, words)),
+scored AS (
+  SELECT q.equipment_id, q.sensor_type, q.category, i.doc_id,
+    sum(ln(1 + (s.n_docs - f.df + 0.5) / (f.df + 0.5)) * i.tf * 2.2 / (i.tf + 1.2 * (0.25 + 0.75 * i.doc_len / s.avgdl))) AS score
+  FROM asked q JOIN idx i USING (term) JOIN dfreq f USING (term), docstats s
+  WHERE lower(trim(i.category)) = lower(q.category) AND lower(trim(i.equipment_type)) = lower(trim(q.equipment_type)) GROUP BY ALL)
+SELECT s.equipment_id, sensor_type, s.category, doc_id, title, part_number, score FROM (
+  SELECT *, max(score) OVER (PARTITION BY equipment_id, sensor_type, category) AS best FROM scored) s JOIN maintenance_docs USING (doc_id)
+WHERE score >= best * (1 - 1e-9)
+QUALIFY row_number() OVER (PARTITION BY s.equipment_id, sensor_type, s.category ORDER BY doc_id) = 1"""
+
 HISTORY_SQL: dict[str, str] = {
+    "telemetry_gaps": TELEMETRY_GAPS,
+    "breach_episodes": BREACH_EPISODES,
+    "fleet_health_history": FLEET_HEALTH_HISTORY,
+    "predictive_savings": PREDICTIVE_SAVINGS,
+    "dispatch_documents": DISPATCH_DOCUMENTS,
     "rul_history_training": RUL_HISTORY_TRAINING,
     "anomaly_lead_times": ANOMALY_LEAD_TIMES,
     "realtime_anomaly_stream": REALTIME_ANOMALY_STREAM,

@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from fleethealth.operators import model as M
 from fleethealth.plans import fleet as FL
+from fleethealth.plans import history
 from fleethealth.session import checkpoint_root
 
 MODEL_NAME = "rul_gbt"
+BACKTEST_NAME = "rul_backtest"
 ROWS_PER_TRAINING_PARTITION = 100_000
 
 
@@ -69,6 +71,31 @@ def score_rul_fleet(spark: SparkSession, root: str) -> DataFrame:
     return M.score_rul(M.load_model(path_root, MODEL_NAME, str(newest)), FL.rul_features(spark, root))
 
 
+def rul_backtest(spark: SparkSession, root: str, cutoff: str = "2024-03-01", **params) -> DataFrame:
+    """Would we have seen past failures coming? A model of what was known at ``cutoff`` predicts what came after.
+
+    The model is stored with its errors on the test rows and those of always predicting the mean.
+    """
+    train, test = M.backtest_rows(history.rul_history_training(spark, root), cutoff)
+    checkpoint_root(spark)
+    n_train, mean = train.agg(F.count(F.lit(1)), F.avg(M.LABEL)).first()
+    if n_train == 0:
+        return test.select("equipment_id", "day", M.LABEL, F.lit(None).cast("double").alias("predicted_days"),
+                           F.lit(None).cast("double").alias("baseline_days")).limit(0)
+    # Rows in a fixed order, so that another run grows the same trees.
+    parts = math.ceil(n_train / ROWS_PER_TRAINING_PARTITION)
+    train = train.repartition(parts, "equipment_id", "day").sortWithinPartitions("equipment_id", "day").checkpoint(eager=True)
+    model = M.train_on_history(train, **params)
+    scored = model.transform(test).select("equipment_id", "day", M.LABEL, F.col("prediction").alias("predicted_days"),
+                                          F.lit(mean).alias("baseline_days")).checkpoint(eager=True)
+    errors = {kind: M.regression_metrics(scored, prediction=f"{kind}_days").first().asDict() for kind in ("predicted", "baseline")}
+    path_root = model_root(spark, root)
+    version = str(max(M.model_versions(spark, path_root, BACKTEST_NAME, complete=False), default=0) + 1)
+    M.save_model(spark, model, path_root, BACKTEST_NAME, version, {**errors, "n_train": n_train, "cutoff": cutoff},
+                 [c for c in train.columns if c not in ("equipment_id", "day", M.LABEL)])
+    return scored
+
+
 def rul_rule_metrics(spark: SparkSession, root: str) -> DataFrame:
     p = FL.rul_predictions(spark, root).select("equipment_id", "predicted_days_to_failure")
     y = FL.rul_training_data(spark, root).select("equipment_id", "days_to_failure")

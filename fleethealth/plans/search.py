@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleethealth.operators import search as S
+from fleethealth.operators.health import sensor_bands
 from fleethealth.session import checkpoint_root, scratch_path
 from fleethealth.sources.tables import Tables
 
@@ -69,3 +70,9 @@ def agent_document_search(spark: SparkSession, root: str) -> DataFrame:
 
 __all__ = ["build_search_index", "search_documents", "vector_search", "hybrid_search",
            "agent_document_search"]
+
+
+def dispatch_documents(spark: SparkSession, root: str, alerts: DataFrame) -> DataFrame:
+    """The best manual, field note, safety bulletin and spare-parts entry for each alert."""
+    t = Tables(spark, root)
+    return S.dispatch_documents(_stored_index(spark, root), t.maintenance_docs, alerts, sensor_bands(t.sensor_limits))
