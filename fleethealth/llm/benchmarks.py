@@ -114,21 +114,47 @@ class Segment:
         return places
 
 
-def _windows(items: pa.Table, size: int) -> dict[int, tuple[np.ndarray, list[list[str]]]]:
-    """By length: distinct windows of word hashes, and the ids, if not null, of the items that hold each."""
-    by: dict[int, dict[bytes, set]] = {}
-    ids = items.column(0).to_pylist()
-    texts = items.column(1).combine_chunks()
-    for first, hashes, at in word_hashes(texts, ALPHANUMERIC):
-        for k, (a, b) in enumerate(zip(at[:-1], at[1:])):
-            if b > a:
-                n = min(size, int(b - a))
-                for s in range(a, b - n + 1):
-                    owners = by.setdefault(n, {}).setdefault(hashes[s:s + n].tobytes(), set())
-                    if ids[first + k] is not None:
-                        owners.add(ids[first + k])
-    return {n: (np.frombuffer(b"".join(w), np.uint64).reshape(-1, n), [sorted(i) for i in w.values()])
-            for n, w in by.items()}
+def _hashed(items: DataFrame) -> DataFrame:
+    """Word hashes of whole items as ``item_id`` and ``words``, 8 bytes for each word."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, hashes, at in word_hashes(batch.column(1), ALPHANUMERIC):
+                words = pa.array([hashes[a:b].tobytes() for a, b in zip(at[:-1], at[1:])], pa.binary())
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(words)), words], ["item_id", "words"])
+
+    return items.mapInArrow(run, "item_id string, words binary")
+
+
+class Passages:
+    """The words of some items end to end, and where their windows begin."""
+
+    def __init__(self, items: pa.Table, window: int):
+        words = items.column("words").to_pylist()
+        self.names = items.column("item_id").to_pylist()
+        self.words = np.frombuffer(b"".join(words), np.uint64)
+        self.bounds = np.cumsum([0] + [len(w) // 8 for w in words])
+        self.window = window
+
+    def found_in(self, segment: Segment) -> Iterator[tuple[int, np.ndarray, set[str]]]:
+        """Length, places and owners of every window that occurs in ``segment``."""
+        terms = segment.find_terms(self.words)
+        known = np.concatenate([[0], np.cumsum(terms >= 0)])
+        sizes = np.diff(self.bounds)
+        at = np.arange(len(terms))
+        size = np.minimum(np.repeat(sizes, sizes), self.window)
+        # A window lies within its item, and the segment knows all of its words.
+        whole = at + size <= np.repeat(self.bounds[1:], sizes)
+        starts = at[whole & (known[np.minimum(at + size, len(terms))] - known[at] == size)]
+        for n in np.unique(size[starts]):
+            same = starts[size[starts] == n]
+            for part in np.array_split(same, -(-len(same) // 100_000)):
+                phrases, which = np.unique(terms[part[:, None] + np.arange(n)], axis=0, return_inverse=True)
+                by_phrase = np.split(part[np.argsort(which, kind="stable")], np.cumsum(np.bincount(which))[:-1])
+                for phrase, places in zip(phrases, by_phrase):
+                    found = segment.phrase(phrase)
+                    if len(found):
+                        owners = {self.names[i] for i in np.searchsorted(self.bounds, places, "right") - 1}
+                        yield int(n), found, owners - {None}
 
 
 def find_passages(spark: SparkSession, path: str, items: DataFrame, window: int = 10,
@@ -138,8 +164,8 @@ def find_passages(spark: SparkSession, path: str, items: DataFrame, window: int
     An item with fewer words is one shorter run; one without words has none. Returns for every
     document of the index ``doc_id``, ``n_words``, ``hits`` (numbers of the words, from 0, inside any
     occurrence) and ``items`` (ids, as strings, of the items that occur). Items with a null id make
-    hits too, but aren't listed. Items come in blocks of about ``block_bytes`` of text; each is
-    broadcast and meets all segments.
+    hits too, but aren't listed. Executors hash the words of the items. The hashes are broadcast in
+    blocks of about ``block_bytes`` of text, and each block meets all segments.
     """
     index = spark.read.parquet(path)
     items = items.select(F.col("item_id").cast("string").alias("item_id"), F.coalesce("text", F.lit("")).alias("text"))
@@ -147,21 +173,18 @@ def find_passages(spark: SparkSession, path: str, items: DataFrame, window: int
     blocks = max(1, -(-size // block_bytes))
     kind = index.schema["doc_ids"].dataType.elementType.simpleString()
 
-    def search(windows) -> DataFrame:
+    def search(passages) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for k in range(batch.num_rows):
                     segment = Segment({name: batch.column(name)[k] for name in batch.schema.names})
                     hits: dict[int, set] = {}
                     named: dict[int, set] = {}
-                    for n, (words, owners) in windows.value.items():
-                        terms = segment.find_terms(words)
-                        for w in np.flatnonzero((terms >= 0).all(1)):
-                            starts = segment.phrase(terms[w])
-                            for doc, start in zip(np.searchsorted(segment.starts, starts, "right") - 1, starts):
-                                at = int(start - segment.starts[doc])
-                                hits.setdefault(int(doc), set()).update(range(at, at + n))
-                                named.setdefault(int(doc), set()).update(owners[w])
+                    for n, starts, owners in passages.value.found_in(segment):
+                        for doc, start in zip(np.searchsorted(segment.starts, starts, "right") - 1, starts):
+                            at = int(start - segment.starts[doc])
+                            hits.setdefault(int(doc), set()).update(range(at, at + n))
+                            named.setdefault(int(doc), set()).update(owners)
                     docs = len(segment.starts) - 1
                     yield pa.RecordBatch.from_arrays(
                         [pa.repeat(batch.column("segment")[k], docs), pa.array(np.arange(docs, dtype=np.int32)),
@@ -175,10 +198,37 @@ def find_passages(spark: SparkSession, path: str, items: DataFrame, window: int
 
     found = []
     for number in range(blocks):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number).toArrow()
-        found.append(search(spark.sparkContext.broadcast(_windows(part, window))))
+        part = _hashed(items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number)).toArrow()
+        found.append(search(spark.sparkContext.broadcast(Passages(part, window))))
     return (reduce(DataFrame.unionAll, found).groupBy("segment", "row")
             .agg(F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"),
                  F.array_distinct(F.flatten(F.collect_list("hits"))).alias("hits"),
                  F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
             .drop("segment", "row"))
+
+
+def find_near(spark: SparkSession, path: str, words: str, within: int) -> DataFrame:
+    """Documents of the index at ``path`` that hold all ``words`` close together.
+
+    Returns ``doc_id`` and ``places``: where (in words, from 0) the rarest of the words stands with every
+    other one at most ``within`` words away. Without any words, or if one occurs nowhere, there are no rows.
+    """
+    asked = np.unique(np.concatenate([np.zeros(0, np.uint64), *(h for _, h, _ in word_hashes(pa.array([words]), ALPHANUMERIC))]))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                segment = Segment({name: batch.column(name)[k] for name in batch.schema.names})
+                terms = segment.find_terms(asked)
+                if not len(terms) or (terms < 0).any():
+                    continue
+                places = np.sort(segment.near(terms, within))
+                docs, first = np.unique(np.searchsorted(segment.starts, places, "right") - 1, return_index=True)
+                if len(docs):
+                    lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(places)), pa.int32()),
+                                                     pa.array(places - np.repeat(segment.starts[docs], np.diff(np.append(first, len(places))))))
+                    yield pa.RecordBatch.from_arrays([segment.doc_ids.values.take(pa.array(docs)), lists], ["doc_id", "places"])
+
+    index = spark.read.parquet(path)
+    kind = index.schema["doc_ids"].dataType.elementType.simpleString()
+    return index.mapInArrow(run, f"doc_id {kind}, places array<bigint>")

@@ -1,9 +1,9 @@
 """Token totals kept up to date by signed changes.
 
 Every batch of changes becomes signed rows in a ledger: an insert adds a document's counts, a
-delete takes the counts away that the ledger holds for it, and a revision does both. Totals by
-source, language and tokenizer version are the sums of those rows, so unchanged documents are
-never counted again.
+delete takes the counts away that the ledger holds for it, and a revision does both. With its rows
+a batch stores their sums by source, language and tokenizer version. Totals add up these sums, a few
+rows for each batch, so they never read the documents' own rows again.
 """
 
 from __future__ import annotations
@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from fleethealth.llm.tokens import rank_encoder
 
 GROUP = ["source", "lang", "tokenizer"]
-_LEDGER = ("doc_id string, source string, lang string, tokenizer string, documents bigint, "
-           "tokens bigint, characters bigint, batch string")
+FIGURES = ["documents", "tokens", "characters"]
+_STORED = ("doc_id string, source string, lang string, tokenizer string, documents bigint, "
+           "tokens bigint, characters bigint, batch string, kind string")
 
 
 def token_counter(content):
@@ -38,11 +39,15 @@ class TokenTotals:
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
 
-    def ledger(self) -> DataFrame:
+    def _stored(self, kind: str) -> DataFrame:
         folder = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         if not folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(folder):
-            return self.spark.createDataFrame([], _LEDGER)
-        return self.spark.read.schema(_LEDGER).parquet(self.path)
+            return self.spark.createDataFrame([], _STORED)
+        return self.spark.read.schema(_STORED).parquet(self.path).where(F.col("kind") == kind)
+
+    def ledger(self) -> DataFrame:
+        """The signed rows of all batches."""
+        return self._stored("rows").drop("kind")
 
     def commit(self, batch: str, changes: DataFrame, tokenizer: str, count) -> None:
         """Apply ``changes``: ``change`` (insert, delete or revise), ``doc_id``, ``source``, ``lang``, ``text``.
@@ -65,7 +70,7 @@ class TokenTotals:
         taken = (old.join(gone, old["doc_id"].eqNullSafe(gone["doc_id"])
                           & (gone["deleted"] | (old["tokenizer"] == tokenizer)), "left_semi")
                  .groupBy("doc_id", *GROUP)
-                 .agg(*[(-F.sum(c)).alias(c) for c in ("documents", "tokens", "characters")])
+                 .agg(*[(-F.sum(c)).alias(c) for c in FIGURES])
                  .where("documents != 0 or tokens != 0"))
         added = (changes.where(F.col("change").isin("insert", "revise"))
                  .select("doc_id", "source", "lang", F.lit(tokenizer).alias("tokenizer"),
@@ -73,13 +78,13 @@ class TokenTotals:
                          F.coalesce(F.length("text"), F.lit(0)).cast("bigint").alias("characters")))
         # Readers pass over names that begin with "_".
         unfinished = f"{self.path}/_{uuid.uuid4().hex}"
-        taken.unionByName(added).write.parquet(unfinished)
+        taken.unionByName(added).write.parquet(f"{unfinished}/kind=rows")
+        rows = self.spark.read.parquet(f"{unfinished}/kind=rows")
+        rows.groupBy(*GROUP).agg(*[F.sum(c).alias(c) for c in FIGURES]).write.parquet(f"{unfinished}/kind=sums")
         if not files.rename(place(unfinished), stored):
             raise OSError(f"{unfinished} could not be renamed to {stored}")
 
     def totals(self) -> DataFrame:
         """Documents, tokens and characters of each group that still has documents."""
-        return (self.ledger().groupBy(*GROUP)
-                .agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"),
-                     F.sum("characters").alias("characters"))
+        return (self._stored("sums").groupBy(*GROUP).agg(*[F.sum(c).alias(c) for c in FIGURES])
                 .where("documents != 0"))

@@ -8,7 +8,7 @@ read, counted and found in the planes without unpacking them.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -189,3 +189,39 @@ def read_shards(spark: SparkSession, path: str) -> DataFrame:
 
     return (blocks.join(F.broadcast(offsets), "shard").select("start", "offset", "doc_ids", "ends", "zeros", "planes")
             .mapInArrow(unpack, f"doc_id {id_type}, start bigint, ids binary"))
+
+
+def find_tokens(spark: SparkSession, path: str, tokens: Sequence[int], places: bool = True) -> DataFrame:
+    """Where the given ids occur in the shards at ``path``, without unpacking them.
+
+    Returns ``token``, ``doc_id`` and ``places`` (from 0, within the document) for every document that holds
+    the token; the end id counts too. Without ``places``, returns ``token`` and ``n`` (occurrences in all
+    shards) for every token that occurs, by rank alone.
+    """
+    blocks = spark.read.parquet(path)
+    asked = sorted({int(t) for t in tokens})
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                ends = batch.column("ends")[k].values.to_numpy()
+                matrix = WaveletMatrix.load(int(ends[-1]), batch.column("zeros")[k].as_py(), batch.column("planes")[k].as_py())
+                counts = {t: matrix.rank(t) for t in asked}
+                if not places:
+                    yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.int64()), pa.array(list(counts.values()), pa.int64())],
+                                                     ["token", "n"])
+                    continue
+                for token in (t for t, n in counts.items() if n):
+                    at = np.array([matrix.select(token, i) for i in range(counts[token])])
+                    docs, first = np.unique(np.searchsorted(ends, at, "right"), return_index=True)
+                    edges = np.append(first, len(at))
+                    within = at - np.repeat(np.append(0, ends)[docs], np.diff(edges))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.repeat(pa.scalar(token, pa.int64()), len(docs)), batch.column("doc_ids")[k].values.take(pa.array(docs)),
+                         pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(within))], ["token", "doc_id", "places"])
+
+    if not places:
+        return (blocks.select("ends", "zeros", "planes").mapInArrow(search, "token bigint, n bigint")
+                .groupBy("token").agg(F.sum("n").alias("n")).where("n > 0"))
+    kind = blocks.schema["doc_ids"].dataType.elementType.simpleString()
+    return blocks.select("doc_ids", "ends", "zeros", "planes").mapInArrow(search, f"token bigint, doc_id {kind}, places array<bigint>")

@@ -21,8 +21,13 @@ from fleethealth.llm.samples import labelled_sample
 
 EXACT, STEM, MISSPELLED = 1, 2, 3
 _TOKENS = re.compile(r"[^\W\d_]+|[\"“”„«»]").findall
-#: Words that announce someone else's words.
-REPORTING = frozenset(["said", "says", "wrote", "writes", "called", "quote", "quoted", "word", "term"])
+#: Words that announce someone else's words, in English, German, French and Spanish.
+REPORTING = frozenset(["said", "says", "wrote", "writes", "called", "quote", "quoted", "word", "term",
+                       "sagte", "schrieb", "nannte", "zitat", "wort", "begriff",
+                       "écrit", "écrivait", "appelé", "citation", "mot", "terme",
+                       "dijo", "escribió", "llamó", "cita", "palabra", "término"])
+#: Marks further apart than this many words don't belong together, such as an inch sign and a later quotation.
+QUOTATION = 40
 
 
 class LexiconAutomaton:
@@ -100,19 +105,32 @@ class LexiconAutomaton:
         return [found[word] for word in words]
 
 
+def _quoted(words: list[str]) -> np.ndarray:
+    """Which words stand between two quotation marks that belong together."""
+    inside = np.zeros(len(words), bool)
+    opened = None
+    for at, word in enumerate(words):
+        if not word[0].isalpha():
+            if opened is not None and at - opened <= QUOTATION + 1:
+                inside[opened:at] = True
+                opened = None
+            else:
+                opened = at
+    return inside
+
+
 def context_features(text: str | None, automaton: LexiconAutomaton, window: int = 10) -> list[float]:
     """Open matches by kind, reported matches, the most open matches within ``window`` words, all
     as logarithms, and whether any open match stands. Null and empty texts have zeros."""
     words = _TOKENS((text or "").lower())
-    open_, reported, places, quoted, cue = [0, 0, 0, 0], 0, [], False, -window
+    open_, reported, places, cue = [0, 0, 0, 0], 0, [], -window
     kinds = automaton.matches(words)
     if any(kinds):
+        quoted = _quoted(words)
         for at, (word, kind) in enumerate(zip(words, kinds)):
-            if not word[0].isalpha():
-                quoted = not quoted
-            elif word in REPORTING:
+            if word in REPORTING:
                 cue = at
-            elif kind and (quoted or at - cue <= 3):
+            elif kind and (quoted[at] or at - cue <= 3):
                 reported += 1
             elif kind:
                 open_[kind] += 1
@@ -132,12 +150,11 @@ class ToxicityModel:
     weights: np.ndarray
 
 
-def learn_lexicon(sample: DataFrame, least: int = 5, share: float = 0.9,
-                  size: int = 500) -> tuple[tuple[str, ...], tuple[str, ...]]:
+def learn_lexicon(sample: DataFrame, least: int = 5, share: float = 0.9) -> tuple[tuple[str, ...], tuple[str, ...]]:
     """Words and word beginnings (5 letters or more) that mark toxic documents of ``sample``.
 
     A term occurs in ``least`` toxic documents or more, and ``share`` of the documents with it are
-    toxic; at most ``size`` of them are kept, the most frequent first.
+    toxic. The sample's size bounds the lexicon.
     """
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1)))
     whole = F.transform(words, lambda w: F.concat(w, F.lit(" ")))
@@ -146,7 +163,7 @@ def learn_lexicon(sample: DataFrame, least: int = 5, share: float = 0.9,
     found = (sample.select("label", F.explode(F.array_distinct(F.concat(whole, *begun))).alias("term"))
              .groupBy("term").agg(F.sum("label").alias("toxic"), F.count("*").alias("n"))
              .where((F.col("toxic") >= least) & (F.col("toxic") >= share * F.col("n")))
-             .orderBy(F.desc("toxic"), "term").limit(size).collect())
+             .orderBy(F.desc("toxic"), "term").collect())
     terms = {r.term[:-1]: r.toxic for r in found if r.term.endswith(" ")}
     # A beginning says more than its words only if it is clearly more frequent than each of them.
     stems = [r.term for r in found if not r.term.endswith(" ")
