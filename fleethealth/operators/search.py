@@ -190,10 +190,14 @@ QUERY_CHUNK = 256  # queries scored per matrix product inside a cell
 
 def _block_top_k(k: int):
     """Cell kernel: for each query of this block the documents of this block that may be among its top k."""
+    def found(queries: list, docs: list, scores: list) -> pd.DataFrame:
+        # With types of their own, as a cell may find nothing and an empty list has none.
+        return pd.DataFrame({"query_id": pd.Series(queries, dtype=object), "doc_id": pd.Series(docs, dtype=object),
+                             "cosine": pd.Series(scores, dtype=float)})
+
     def kernel(docs: pd.DataFrame, qs: pd.DataFrame) -> pd.DataFrame:
-        empty = pd.DataFrame({"query_id": [], "doc_id": [], "cosine": []})
         if docs.empty or qs.empty:
-            return empty
+            return found([], [], [])
         dm, dn = _unit_rows(docs["embedding"].tolist())
         keep = dn > 0
         docs, dm, dn = docs[keep].reset_index(drop=True), dm[keep], dn[keep]
@@ -201,7 +205,7 @@ def _block_top_k(k: int):
         qkeep = qn > 0
         qs, qm, qn = qs[qkeep].reset_index(drop=True), qm[qkeep], qn[qkeep]
         if docs.empty or qs.empty:
-            return empty
+            return found([], [], [])
         du, qu = dm / dn[:, None], qm / qn[:, None]
         doc_ids = docs["doc_id"].to_numpy()
         rank_of_id = np.empty(len(doc_ids), dtype=np.int64)
@@ -235,7 +239,7 @@ def _block_top_k(k: int):
                 out_q.extend([qs["query_id"].iat[i]] * len(order))
                 out_d.extend(doc_ids[idx[order]].tolist())
                 out_s.extend(s[order].tolist())
-        return pd.DataFrame({"query_id": out_q, "doc_id": out_d, "cosine": out_s})
+        return found(out_q, out_d, out_s)
     return kernel
 
 

@@ -40,3 +40,14 @@ def test_grid_matches_brute_force(spark, monkeypatch):
         for rank, (_, d) in enumerate(sorted(cands)[:10], start=1):
             want[(qid, rank)] = d
     assert got == want
+
+
+def test_blocks_where_nothing_passes_a_filter(spark, monkeypatch):
+    monkeypatch.setattr(S, "DOCS_PER_BLOCK", 1)
+    vectors = spark.createDataFrame([(f"D{i}", "m", [1.0, float(i)]) for i in range(4)],
+                                    "doc_id string, model string, embedding array<float>")
+    docs = spark.createDataFrame([(f"D{i}", "Field_Note" if i == 2 else "Manual", "PUMP") for i in range(4)],
+                                 "doc_id string, category string, equipment_type string")
+    queries = spark.createDataFrame([("Q0", "Field_Note", None, [1.0, 0.0]), ("Q1", "Bulletin", None, [1.0, 0.0])],
+                                    "query_id string, category_filter string, equipment_type_filter string, embedding array<float>")
+    assert [(r.query_id, r.rank, r.doc_id) for r in S.vector_search(vectors, docs, queries).collect()] == [("Q0", 1, "D2")]
