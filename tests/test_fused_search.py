@@ -6,7 +6,7 @@ import pytest
 
 from fleethealth import schemas
 from fleethealth.operators import search as S
-from fleethealth.plans import search
+from fleethealth.plans import history, search
 
 NOON = dt.datetime(2024, 1, 1, 12)
 
@@ -27,3 +27,8 @@ def test_hybrid_search_where_most_documents_pass_no_filter(spark, root):
     found = search.hybrid_search(spark, root).collect()
     assert [(r.query_id, r.rank, r.doc_id) for r in found] == [("Q0", 1, "D2")]
     assert found[0].fused_score == pytest.approx(2 / 61)
+
+
+def test_search_page_where_most_documents_pass_no_filter(spark, root):
+    page = history.document_search_page(spark, root).collect()
+    assert [(r.query_id, r.rank, r.doc_id, r.title, r.preview) for r in page] == [("Q0", 1, "D2", "Title 2", ("seal wear " * 302)[:2000])]
