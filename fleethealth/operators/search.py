@@ -1,9 +1,9 @@
 """Document search: a term index, BM25 ranking, exact cosine ranking and fusion.
 
 Scale design. The index is written once, in folders by a hash of the term, so
-that a search reads only the folders of its own terms. Vector search splits
-documents and queries into hash blocks, multiplies every two blocks inside one
-task and keeps only the top-k per query and block; it never materialises all
+that a search reads only the folders of its own terms. Both searches split
+documents and queries into hash blocks, score every two blocks inside one
+task and keep only the top-k per query and block; they never materialise all
 query-document pairs.
 """
 
@@ -14,6 +14,8 @@ import sys
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -40,6 +42,10 @@ QUERIES_PER_BLOCK = 4_000
 DOCS_PER_BLOCK = 10_000
 # Fewest document vectors worth a task of their own.
 MIN_DOCS_PER_BLOCK = 50
+# Most query terms and index rows that meet in one task, and fewest index rows worth one.
+TERMS_PER_BLOCK = 100_000
+ROWS_PER_BLOCK = 1_000_000
+MIN_ROWS_PER_BLOCK = 20_000
 
 
 def tokenize(text: Column | str) -> Column:
@@ -132,6 +138,78 @@ def top_k_per_query(scored: DataFrame, score: str, k: int, relative: bool = True
         "query_id", (F.col("at") + 1).cast("int").alias("rank"), "row.doc_id", F.col("row.score").alias(score))
 
 
+def _contenders(scores: np.ndarray, ids: np.ndarray, k: int, slack: float) -> np.ndarray:
+    """Places of the scores that may be among the ``k`` best: down to ``slack`` below the k-th, and of equal
+    scores only ``k``, by ``ids``."""
+    if len(scores) <= k:
+        return np.arange(len(scores))
+    near = np.flatnonzero(scores >= np.partition(scores, len(scores) - k)[len(scores) - k] - slack)
+    near = near[np.lexsort((ids[near], -scores[near]))]
+    first = np.searchsorted(-scores[near], -scores[near])
+    return near[np.arange(near.size) - first < k]
+
+
+def _blocks(rows: int, most: int, fewest: int, cores: int) -> int:
+    """Number of blocks: small tables are spread over the cores, large ones cut to what a task holds."""
+    return max(1, math.ceil(rows / most), min(cores, rows // fewest))
+
+
+def _meet(docs: DataFrame, doc_blocks: int, queries: DataFrame, query_blocks: int):
+    """Cells in which every block of documents meets every block of queries once.
+
+    Block numbers have one type on both sides, as equal numbers of different types go to different tasks.
+    """
+    docs = (docs.withColumn("_db", F.pmod(F.xxhash64("doc_id"), F.lit(doc_blocks)).cast("int"))
+            .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1)))))
+    queries = (queries.withColumn("_qb", F.pmod(F.xxhash64("query_id"), F.lit(query_blocks)).cast("int"))
+               .withColumn("_db", F.explode(F.sequence(F.lit(0), F.lit(doc_blocks - 1)))))
+    return docs.groupBy("_db", "_qb").cogroup(queries.groupBy("_db", "_qb"))
+
+
+def _codes(left: pa.ChunkedArray, right: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers that are equal where the texts are; -1 for NULL."""
+    names = pc.unique(pa.chunked_array([*left.chunks, *right.chunks], left.type))
+    return tuple(pc.fill_null(pc.index_in(c, names, skip_nulls=True), -1).to_numpy() for c in (left, right))
+
+
+def _term_top_k(k: int):
+    """Cell kernel: for each query of this block the documents of this block that may be among its top k."""
+    def kernel(index: pa.Table, asked: pa.Table) -> pa.Table:
+        term, asked_term = _codes(index["term"], asked["term"])
+        category, asked_category = _codes(index["category"], asked["category_filter"])
+        kind, asked_kind = _codes(index["equipment_type"], asked["equipment_type_filter"])
+        ids = pc.unique(index["doc_id"])
+        ids = ids.take(pc.sort_indices(ids, null_placement="at_start"))
+        doc, weight = pc.index_in(index["doc_id"], ids).to_numpy(), index["weight"].to_numpy()
+        order = np.argsort(term, kind="stable")
+        term, doc, weight, category, kind = (c[order] for c in (term, doc, weight, category, kind))
+        first, last = np.searchsorted(term, asked_term), np.searchsorted(term, asked_term, side="right")
+
+        names = pc.unique(asked["query_id"])
+        query = pc.index_in(asked["query_id"], names).to_numpy()
+        rows = np.argsort(query, kind="stable")
+        queries, docs, scores = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]
+        for q, mine in enumerate(np.split(rows, np.flatnonzero(np.diff(query[rows])) + 1) if len(rows) else []):
+            total = np.zeros(len(ids))
+            for r in mine:
+                at = slice(first[r], last[r])
+                fits = np.ones(last[r] - first[r], bool)
+                if asked_category[r] >= 0:
+                    fits &= category[at] == asked_category[r]
+                if asked_kind[r] >= 0:
+                    fits &= kind[at] == asked_kind[r]
+                total += np.bincount(doc[at][fits], weight[at][fits], len(ids))
+            some = np.flatnonzero(total)
+            if some.size:
+                best = some[_contenders(total[some], some, k, 2 * TIE * total.max())]
+                queries.append(np.full(len(best), q))
+                docs.append(best)
+                scores.append(total[best])
+        return pa.table({"query_id": names.take(pa.array(np.concatenate(queries))), "doc_id": ids.take(pa.array(np.concatenate(docs))),
+                         "score": np.concatenate(scores)})
+    return kernel
+
+
 def plain(text: Column) -> Column:
     """A text in lower case without surrounding white space."""
     return F.regexp_replace(F.lower(text), r"(?U)^\s+|\s+$", "")
@@ -159,14 +237,17 @@ def bm25_search(path: str, queries: DataFrame, k: int = 10, loose: bool = False)
         "term", st["avgdl"].alias("avgdl"),
         F.log(F.lit(1.0) + (st["n_docs"] - F.col("df") + F.lit(0.5))
               / (F.col("df") + F.lit(0.5))).alias("idf"))
-    j = index.join(qt.join(idf, "term"), "term")
-    j = j.filter((F.col("category_filter").isNull() | (form(F.col("category")) == form(F.col("category_filter"))))
-                 & (F.col("equipment_type_filter").isNull()
-                    | (form(F.col("equipment_type")) == form(F.col("equipment_type_filter")))))
     tf = F.col("tf").cast("double")
     norm = F.lit(BM25_K1) * (F.lit(1 - BM25_B) + F.lit(BM25_B) * F.col("doc_len") / F.col("avgdl"))
     part = F.col("idf") * tf * F.lit(BM25_K1 + 1) / (tf + norm)
-    scored = j.groupBy("query_id", "doc_id").agg(F.sum(part).alias("score"))
+    weighted = index.join(idf, "term").select("term", "doc_id", form(F.col("category")).alias("category"),
+                                              form(F.col("equipment_type")).alias("equipment_type"), part.alias("weight"))
+    asked = qt.select("query_id", "term", form(F.col("category_filter")).alias("category_filter"),
+                      form(F.col("equipment_type_filter")).alias("equipment_type_filter"))
+    doc_blocks = _blocks(index.count(), ROWS_PER_BLOCK, MIN_ROWS_PER_BLOCK, spark.sparkContext.defaultParallelism)
+    query_blocks = math.ceil(qt.count() / TERMS_PER_BLOCK) or 1
+    scored = _meet(weighted, doc_blocks, asked, query_blocks).applyInArrow(
+        _term_top_k(k), "query_id string, doc_id string, score double")
     return top_k_per_query(scored, "score", k)
 
 
@@ -230,12 +311,7 @@ def _block_top_k(k: int):
                 if idx.size == 0:
                     continue
                 s = scores[idx, j]
-                order = np.arange(idx.size)
-                if idx.size > k:  # keep what may tie with the k-th, but of equal scores only k
-                    near = np.nonzero(s >= np.partition(s, idx.size - k)[idx.size - k] - 2 * TIE)[0]
-                    near = near[np.lexsort((rank_of_id[idx[near]], -s[near]))]
-                    first = np.searchsorted(-s[near], -s[near])
-                    order = near[np.arange(near.size) - first < k]
+                order = _contenders(s, rank_of_id[idx], k, 2 * TIE)
                 out_q.extend([qs["query_id"].iat[i]] * len(order))
                 out_d.extend(doc_ids[idx[order]].tolist())
                 out_s.extend(s[order].tolist())
@@ -259,17 +335,9 @@ def vector_search(doc_vectors: DataFrame, docs: DataFrame, queries: DataFrame,
                        & F.exists("embedding", lambda x: x != 0)).select(
         "query_id", "category_filter", "equipment_type_filter", "embedding")
     n_docs, n_queries = d.count(), q.count()
-    # Small corpora are spread over the cores, large ones cut to what a task holds.
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    doc_blocks = max(1, math.ceil(n_docs / DOCS_PER_BLOCK), min(cores, n_docs // MIN_DOCS_PER_BLOCK))
-    query_blocks = max(1, math.ceil(n_queries / QUERIES_PER_BLOCK))
-    # Every document block meets every query block once.
-    d = d.withColumn("_db", F.pmod(F.xxhash64("doc_id"), F.lit(doc_blocks))) \
-         .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
-    q = q.withColumn("_qb", F.pmod(F.xxhash64("query_id"), F.lit(query_blocks))) \
-         .withColumn("_db", F.explode(F.sequence(F.lit(0), F.lit(doc_blocks - 1))))
-    cells = d.groupBy("_db", "_qb").cogroup(q.groupBy("_db", "_qb")).applyInPandas(
-        _block_top_k(k), _VEC_OUT)
+    doc_blocks = _blocks(n_docs, DOCS_PER_BLOCK, MIN_DOCS_PER_BLOCK, docs.sparkSession.sparkContext.defaultParallelism)
+    query_blocks = math.ceil(n_queries / QUERIES_PER_BLOCK) or 1
+    cells = _meet(d, doc_blocks, q, query_blocks).applyInPandas(_block_top_k(k), _VEC_OUT)
     return top_k_per_query(cells, "cosine", k, relative=False)
 
 

@@ -32,3 +32,20 @@ def test_hybrid_search_where_most_documents_pass_no_filter(spark, root):
 def test_search_page_where_most_documents_pass_no_filter(spark, root):
     page = history.document_search_page(spark, root).collect()
     assert [(r.query_id, r.rank, r.doc_id, r.title, r.preview) for r in page] == [("Q0", 1, "D2", "Title 2", ("seal wear " * 302)[:2000])]
+
+
+def test_searches_in_many_blocks_and_tasks_find_the_same(spark, data_dir, monkeypatch):
+    root = f"{data_dir}/sf0.01"
+    jobs = (search.search_documents, search.vector_search)
+    for name in ("DOCS_PER_BLOCK", "ROWS_PER_BLOCK", "TERMS_PER_BLOCK", "QUERIES_PER_BLOCK"):
+        monkeypatch.setattr(S, name, 1_000_000)
+    ranks = lambda: [{(r.query_id, r.rank, r.doc_id) for r in job(spark, root).collect()} for job in jobs]
+    whole = ranks()
+    for name, most in (("DOCS_PER_BLOCK", 7), ("ROWS_PER_BLOCK", 500), ("TERMS_PER_BLOCK", 3), ("QUERIES_PER_BLOCK", 2)):
+        monkeypatch.setattr(S, name, most)
+    # Small results would otherwise come together in one task.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert ranks() == whole and all(whole)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
