@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleethealth.functions import expressions as X
 from fleethealth.operators.frames import scalar_fields, union_tables
 from fleethealth.operators.hierarchy import hierarchy_once
-from fleethealth.operators.intervals import join_within
+from fleethealth.operators.intervals import join_within, totals_before
 from fleethealth.operators.keys import number_within, with_ordinal, with_running_total
 from fleethealth.operators.rul import PIVOT_COLUMNS
 from fleethealth.sources.tables import registry
@@ -82,14 +82,17 @@ def repair_effect(work_orders: DataFrame, readings: DataFrame, days: int = 7) ->
               .select("wo_id", "equipment_id", "wo_type", "completed_date"))
     measured = (readings.where(F.col("vibration_mm_s").isNotNull()).dropDuplicates(["reading_id"])
                 .select("equipment_id", "timestamp", "vibration_mm_s"))
-    end = F.timestamp_add("DAY", F.lit(days), done)
-    before, value = F.col("timestamp") < done, F.col("vibration_mm_s")
-    side = lambda when: (F.count_if(when), F.sum(F.when(when, value)).cast("double") / F.count_if(when))
-    (n_before, mean_before), (n_after, mean_after) = side(before), side(~before)
-    near = join_within(measured, "timestamp", orders, F.timestamp_add("DAY", F.lit(-days), done), end, "equipment_id", 24 * days)
-    sides = (near.where(F.col("timestamp") < end).groupBy("wo_id", "equipment_id", "wo_type", "completed_date")
+    # Totals up to the three moments that bound both sides; their differences are the sides.
+    moment = F.explode(F.array(*[F.lit(n) for n in (-days, 0, days)])).alias("_day")
+    moments = orders.select("*", moment).withColumn("_when", F.timestamp_add("DAY", F.col("_day"), done))
+    upto = totals_before(measured, "timestamp", "vibration_mm_s", moments, "_when", "equipment_id")
+    pick = lambda c, day: F.max(F.when(F.col("_day") == day, F.col(c)))
+    side = lambda c, first, last: pick(c, last) - pick(c, first)
+    (n_before, sum_before), (n_after, sum_after) = ([side(c, *ends) for c in ("n_before", "sum_before")] for ends in ((-days, 0), (0, days)))
+    sides = (upto.groupBy("wo_id", "equipment_id", "wo_type", "completed_date")
              .agg(n_before.alias("readings_before"), n_after.alias("readings_after"),
-                  F.when(n_before > 0, mean_before).alias("vibration_before"), F.when(n_after > 0, mean_after).alias("vibration_after")))
+                  F.try_divide(sum_before.cast("double"), n_before).alias("vibration_before"),
+                  F.try_divide(sum_after.cast("double"), n_after).alias("vibration_after")))
     return (sides.where("readings_before > 0 AND readings_after > 0")
             .withColumn("after_pct", F.try_divide(100 * F.col("vibration_after"), F.col("vibration_before"))))
 
@@ -107,9 +110,14 @@ def predictive_savings(work_orders: DataFrame, failures: DataFrame, readings: Da
     assets = registry(equipment).select("equipment_id", "equipment_type", "vibration_threshold")
     orders = work_orders.where(done.isNotNull()).dropDuplicates(["wo_id"]).select("wo_id", "equipment_id", "completed_date", "cost")
     over = (readings.join(assets, "equipment_id").where("vibration_mm_s > vibration_threshold").select("equipment_id", "timestamp"))
-    warned = join_within(over, "timestamp", orders, F.timestamp_add("DAY", F.lit(-warned_days), done), done, "equipment_id", 24 * warned_days)
-    broken = join_within(failures.select("equipment_id", "failure_date"), "failure_date", orders, done,
-                         F.timestamp_add("DAY", F.lit(quiet_days), done), "equipment_id", 24 * quiet_days)
+    def with_any(points: DataFrame, at: str, start: Column, end: Column) -> DataFrame:
+        """Orders with a point from ``start`` to ``end``; both count, so the second total runs up to just after the end."""
+        ends = orders.select("wo_id", "equipment_id", F.explode(F.array(start, F.timestamp_add("MICROSECOND", F.lit(1), end))).alias("_when"))
+        upto = totals_before(points.select("equipment_id", at, F.lit(1).alias("_one")), at, "_one", ends, "_when", "equipment_id")
+        return upto.groupBy("wo_id").agg((F.max("n_before") - F.min("n_before")).alias("n")).where("n > 0")
+
+    warned = with_any(over, "timestamp", F.timestamp_add("DAY", F.lit(-warned_days), done), done)
+    broken = with_any(failures, "failure_date", done, F.timestamp_add("DAY", F.lit(quiet_days), done))
     timely = (orders.join(warned.select("wo_id"), "wo_id", "left_semi").join(broken.select("wo_id"), "wo_id", "left_anti")
               .groupBy("equipment_id", F.trunc("completed_date", "month").alias("month"))
               .agg(F.count(F.lit(1)).alias("repairs"), F.sum("cost").alias("cost")))

@@ -137,3 +137,19 @@ def test_asset_model_without_a_hierarchy(spark, data_dir):
         props = {"health_score": h.health_score, "critical_sensors": h.critical_sensors, "warning_sensors": h.warning_sensors,
                  "criticality": h.criticality, "last_maintenance": h.last_maintenance and h.last_maintenance.isoformat()}
         assert json.loads(r.properties) == {k: v for k, v in props.items() if v is not None} and r.parent_asset == h.location
+
+
+def test_repairs_of_a_busy_asset_share_readings_without_copies(spark):
+    noon = dt.datetime(2024, 1, 10, 12)
+    readings = spark.createDataFrame([(f"R{n}", "A", noon + dt.timedelta(hours=n), Decimal(4 if n < 0 else 2)) for n in range(-168, 169)],
+                                     "reading_id string, equipment_id string, timestamp timestamp_ntz, vibration_mm_s decimal(6,3)")
+    orders = spark.createDataFrame([(f"W{n}", "A", "REPAIR", noon) for n in range(50)],
+                                   "wo_id string, equipment_id string, wo_type string, completed_date timestamp_ntz")
+    effect = H.repair_effect(orders, readings)
+    found = effect.collect()
+    assert len(found) == 50
+    # The reading a week before counts, the one a week after doesn't.
+    assert {tuple(r)[4:] for r in found} == {(168, 168, 4.0, 2.0, 50.0)}
+    # No join pairs orders with readings: the only one adds up the hours of an asset.
+    joins = [line for line in effect._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in line]
+    assert len(joins) == 1 and "_hour" in joins[0]
