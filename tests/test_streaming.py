@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fleethealth.operators.health import equipment_health
 from fleethealth.plans import curated
 from fleethealth.schemas import EQUIPMENT, SENSOR_READINGS_REALTIME
+from fleethealth.sources import landing as landed_lines
 from fleethealth.sources.landing import load_sensor_lines
 from fleethealth.streaming import alerts, anomalies, health, ingest, versions
 
@@ -118,6 +119,21 @@ def test_health_stream_job_matches_batch_over_realtime(spark, data_dir):
     assert got == want
 
 
+def test_parsing_is_planned_once_for_all_batches(spark, tmp_path, monkeypatch):
+    # Made-up landed files for the test; every second line has no valid time.
+    planned, split = [], landed_lines._split_fields
+    monkeypatch.setattr(landed_lines, "_split_fields", lambda text: planned.append(1) or split(text))
+    landing, target, bad, ckpt = (str(tmp_path / p) for p in ("landing", "rt", "bad", "ck"))
+    for k in range(3):
+        _land(landing, f"{k}.csv", [f"r{k},E1,2024-01-01 11:30:00,1.0,20,8,10,100", f"q{k},E1,never,1.0,20,8,10,100"],
+              dt.datetime(2024, 1, 1, 12, k))
+    ingest.ingest_stream(spark, f"{landing}/realtime", target, bad, ckpt, trigger="available_now",
+                         max_files_per_trigger=1).awaitTermination()
+    assert len(planned) == 1 and len([f for f in os.listdir(target) if f.startswith("batch_id=")]) == 3
+    assert sorted(r.reading_id for r in ingest.read_ingested(spark, target).collect()) == ["r0", "r1", "r2"]
+    assert ingest.read_quarantine(spark, bad).count() == 3
+
+
 def test_batch_parse_of_landing_counts(spark, data_dir):
     t = curated.Tables(spark, os.path.join(data_dir, "sf0.01"))
     good, bad = load_sensor_lines(t.sensor_landing)
